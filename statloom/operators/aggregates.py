@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.functions import sqltext as _q
 from statloom.functions.columns import (col, double_columns, norm_key, safe_div,
                                         threshold_label, valid_year)
 from statloom.functions.ranks import exact_quantiles, gini_by
@@ -321,3 +322,135 @@ def distribution_summary(panel: DataFrame, keys: Sequence[str] = ("country_code"
         F.lit(None).cast("double").alias("q3"), F.lit(None).cast("long").alias("outliers"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
     return box.unionByName(hist)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the panel queries above return, used by tests.
+
+TEMPORAL_AGGREGATE_SQL = f"""
+SELECT year, variable, avg(value) AS mean, count(value) AS count FROM
+{_q.unpivot_all(f"(SELECT * FROM commune_panel WHERE {_q.VALID_YEAR})")}
+GROUP BY year, variable
+"""
+
+SPATIAL_AGGREGATE_SQL = f"""
+SELECT country_code, region, variable, coalesce(sum(value), 0) AS sum FROM
+{_q.unpivot_all(f"(SELECT * REPLACE ({_q.key('region')} AS region) FROM commune_panel)")}
+WHERE region IS NOT NULL GROUP BY ALL
+"""
+
+SPATIAL_DISTRIBUTION_SQL = f"""
+SELECT country_code, region, variable, count(value) AS count, avg(value) AS mean,
+       quantile_cont(value, 0.5) AS median, stddev_samp(value) AS std, min(value) AS min,
+       max(value) AS max, sum(value) AS sum,
+       CASE WHEN avg(value) <> 0 AND stddev_samp(value) <> 0
+            THEN 100 * stddev_samp(value) / avg(value) END AS cv
+FROM (UNPIVOT (SELECT * REPLACE ({_q.key('region')} AS region) FROM commune_panel)
+      ON {', '.join(_q.PANEL_MEASURES)} INTO NAME variable VALUE value)
+WHERE region IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+"""
+
+GINI_SQL = f"""
+WITH r AS (
+  SELECT country_code, year, total_population AS x,
+         row_number() OVER (PARTITION BY country_code, year ORDER BY total_population) AS i
+  FROM commune_panel WHERE {_q.VALID_YEAR} AND total_population IS NOT NULL
+)
+SELECT g.country_code, g.year,
+       CASE WHEN sum(x) <> 0 THEN 2 * sum(i * x) / (count(x) * sum(x)) - (count(x) + 1) / count(x)
+       END AS gini,
+       count(x) AS n
+FROM (SELECT DISTINCT country_code, year FROM commune_panel WHERE {_q.VALID_YEAR}) g
+LEFT JOIN r ON g.country_code = r.country_code AND g.year = r.year
+GROUP BY ALL
+"""
+
+REGIONAL_DISPARITIES_SQL = f"""
+WITH m AS (
+  SELECT country_code, region, variable, avg(value) AS mean, stddev_samp(value) AS std
+  FROM (UNPIVOT (SELECT * REPLACE ({_q.key('region')} AS region) FROM commune_panel)
+        ON {', '.join(_q.PANEL_MEASURES)} INTO NAME variable VALUE value)
+  WHERE region IS NOT NULL GROUP BY ALL
+), g AS (
+  SELECT country_code, variable AS indicator,
+         100 * avg(std) / nullif(avg(mean), 0) AS coefficient_variation,
+         CASE WHEN min(mean) > 0 THEN max(mean) / min(mean) END AS max_min_ratio,
+         arg_min(region, (-mean, region)) AS best_region, max(mean) AS best_value,
+         arg_min(region, (mean, region)) AS worst_region, min(mean) AS worst_value,
+         count(*) AS areas
+  FROM m GROUP BY ALL
+)
+SELECT country_code, indicator, coefficient_variation, max_min_ratio, best_region, best_value,
+       worst_region, worst_value,
+       CASE WHEN coefficient_variation IS NULL THEN NULL
+            WHEN coefficient_variation > 30 THEN 'high'
+            WHEN coefficient_variation > 15 THEN 'moderate' ELSE 'low' END AS disparity_level
+FROM g WHERE areas >= 2
+"""
+
+KEY_TRENDS_SQL = f"""
+WITH y AS (
+  SELECT country_code, variable, year, avg(value) AS v FROM
+  (UNPIVOT (SELECT * FROM commune_panel WHERE {_q.VALID_YEAR})
+   ON {', '.join(_q.PANEL_MEASURES)} INTO NAME variable VALUE value)
+  GROUP BY ALL
+), e AS (
+  SELECT country_code, variable, arg_min(v, year) AS v0, arg_max(v, year) AS v1,
+         count(*) AS periods FROM y GROUP BY ALL
+), g AS (
+  SELECT *, 100 * (v1 - v0) / v0 AS total, 100 * (v1 - v0) / v0 / (periods - 1) AS annual
+  FROM e WHERE periods >= 2 AND v0 <> 0
+)
+SELECT country_code, variable AS indicator,
+       CASE WHEN annual > 5 THEN 'strong_rise' WHEN annual > 1 THEN 'moderate_rise'
+            WHEN annual > -1 THEN 'stable' WHEN annual > -5 THEN 'moderate_fall'
+            ELSE 'strong_fall' END AS trend_direction,
+       annual AS avg_annual_growth, total AS total_growth, v0 AS start_value, v1 AS end_value,
+       periods
+FROM g
+"""
+
+HEADLINE_MEASURES_SQL = f"""
+WITH y AS (
+  SELECT country_code, year, coalesce(sum(total_population), 0) AS p, coalesce(sum(gdp), 0) AS g
+  FROM commune_panel WHERE {_q.VALID_YEAR} GROUP BY ALL
+), l AS (SELECT country_code, max(year) AS current_year FROM y GROUP BY ALL)
+SELECT l.country_code, l.current_year::INT AS current_year, (l.current_year - 1)::INT AS previous_year,
+       p AS total_population, g AS total_gdp, coalesce({_q.div('g', 'p')}, 0) AS gdp_per_capita
+FROM l JOIN y ON l.country_code = y.country_code AND l.current_year = y.year
+"""
+
+MULTI_LEVEL_AGGREGATE_SQL = "\n".join(
+    (" UNION ALL " if i else "") + f"""
+SELECT '{'_'.join(('country_code', 'region', 'department', 'commune')[:d])}' AS level,
+       {', '.join(f"{_q.key(k)} AS {k}" if j < d else f"NULL::VARCHAR AS {k}"
+                  for j, k in enumerate(('country_code', 'region', 'department', 'commune')))},
+       variable, coalesce(sum(value), 0) AS sum, avg(value) AS mean, count(value) AS count
+FROM {_q.unpivot_all('commune_panel', ('total_population', 'gdp'))}
+WHERE {' AND '.join(f"{_q.key(k)} IS NOT NULL"
+                    for k in ('country_code', 'region', 'department', 'commune')[:d])}
+GROUP BY ALL"""
+    for i, d in enumerate(range(1, 5)))
+
+TEMPORAL_TRENDS_SQL = f"""
+WITH d AS (
+  SELECT variable, year, count(value) AS count, avg(value) AS mean,
+         quantile_cont(value, 0.5) AS median, stddev_samp(value) AS std, min(value) AS min,
+         max(value) AS max
+  FROM (UNPIVOT (SELECT * FROM commune_panel WHERE {_q.VALID_YEAR})
+        ON {', '.join(_q.PANEL_MEASURES)} INTO NAME variable VALUE value)
+  WHERE NOT isnan(value) GROUP BY ALL
+)
+SELECT *, 100 * (mean - lag(mean) OVER w) / nullif(lag(mean) OVER w, 0) AS pct_change,
+       100 * (mean - first_value(mean) OVER w) / nullif(first_value(mean) OVER w, 0)
+         AS pct_from_first
+FROM d WINDOW w AS (PARTITION BY variable ORDER BY year)
+"""
+
+TREND_BAND_SQL = f"""
+SELECT variable, year, avg(value) AS mean, avg(value) - stddev_samp(value) AS lower,
+       avg(value) + stddev_samp(value) AS upper
+FROM (UNPIVOT (SELECT * FROM commune_panel WHERE {_q.VALID_YEAR})
+      ON total_population, population_0_14, population_65_plus INTO NAME variable VALUE value)
+GROUP BY ALL
+"""

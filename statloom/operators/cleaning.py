@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statloom.functions import sqltext as _q
 from statloom.functions.columns import (ISO_DATETIME_PATTERN, MAX_FILTER_YEAR, MIN_YEAR,
                                         NUMBER_PATTERN, clean_str, col, double_columns,
                                         first_match, is_temporal_type, nan_to_null, trim_ws)
@@ -396,3 +397,53 @@ def clean_panel(panel: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     measures = double_columns(kept)
     masked, counts = mask_columns(kept, measures)
     return masked, counts, dropped
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the steps above return, used by tests.
+
+PLACE_COLUMNS = ("osm_id", "name", "latitude", "longitude", "data_type", "source", "place_type",
+                 "population", "admin_level", "wikidata", "country_code")
+PLACE_TEXT = ("name", "data_type", "source", "place_type", "admin_level", "wikidata",
+              "country_code")
+
+DROP_DUPLICATE_ROWS_SQL = (f"SELECT {', '.join(PLACE_COLUMNS)}, count(*) AS copies "
+                           f"FROM places GROUP BY ALL")
+CLEAN_TEXT_SQL = "SELECT " + ", ".join(
+    _q.clean(c) + f" AS {c}" if c in PLACE_TEXT else c for c in PLACE_COLUMNS) + " FROM places"
+FILTER_INDICATOR_ROWS_SQL = """
+SELECT obs_id, source, indicator_code, country_code, area_code, year, value, collected_at
+FROM observations
+WHERE value IS NOT NULL AND NOT isnan(value) AND value >= 0 AND year BETWEEN 1900 AND 2026
+"""
+FILTER_GEO_ROWS_SQL = f"""
+SELECT osm_id, name, latitude, longitude, data_type, place_type, population, country_code
+FROM places WHERE {_q.clean('name')} IS NOT NULL AND latitude BETWEEN -90 AND 90
+ AND longitude BETWEEN -180 AND 180
+"""
+MASK_OUTLIERS_SQL = """
+WITH v AS (SELECT obs_id, indicator_code, CASE WHEN NOT isnan(value) THEN value END AS value
+           FROM observations),
+f AS (SELECT indicator_code, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+      FROM v WHERE value IS NOT NULL GROUP BY ALL HAVING count(*) >= 10),
+m AS (SELECT v.*, coalesce(value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1), false)
+        AS masked FROM v LEFT JOIN f ON v.indicator_code IS NOT DISTINCT FROM f.indicator_code)
+SELECT obs_id, indicator_code, CASE WHEN NOT masked THEN value END AS value, masked FROM m
+"""
+DROP_SPARSE_COLUMNS_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name,
+       CASE WHEN count(*) > 0 THEN (count(*) - count("{c}")) / count(*) END AS null_share,
+       coalesce((count(*) - count("{c}")) / nullif(count(*), 0) > 0.7, false) AS dropped
+FROM commune_panel""" for c in ("country_code", "year", "region", "department", "commune",
+                               "commune_code", *_q.PANEL_MEASURES))
+FILTER_VALID_URLS_SQL = """
+SELECT page_id, url FROM web_pages WHERE regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#\\s]+')
+"""
+SELECT_BY_ROLE_SQL = """
+SELECT column_name,
+       CASE WHEN regexp_matches(lower(column_name), 'year|année|date|time') THEN 'temporal'
+            WHEN regexp_matches(lower(column_name),
+              'région|region|département|department|commune|ville|city|localité|locality|latitude|longitude|admin')
+              THEN 'spatial' ELSE 'other' END AS role
+FROM (DESCRIBE commune_panel)
+"""

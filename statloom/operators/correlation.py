@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.functions import sqltext as _q
 from statloom.functions.columns import col, double_columns, nan_to_null
 from statloom.functions.ranks import value_ranks
 from statloom.functions.stats import pair_correlation, pair_moments
@@ -112,3 +113,47 @@ def strong_correlations(matrix: DataFrame, threshold: float | None = None) -> Da
         w.alias("rank"), "variable_1", "variable_2",
         (F.rint(r * 1000.0) / 1000.0).alias("correlation"),
         F.when(F.abs(r) >= STRONG_LEVEL, "strong").otherwise("moderate").alias("strength"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the matrices above return, used by tests.
+
+def _pair_sql(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL AND NOT isnan({x}) AND NOT isnan({y})"
+    return f"""
+SELECT '{x}' AS variable_1, '{y}' AS variable_2,
+       CASE WHEN count(*) >= 2 AND min({x}) < max({x}) AND min({y}) < max({y})
+            THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END
+         AS correlation,
+       count(*) AS n
+FROM commune_panel WHERE {both}"""
+
+
+PEARSON_MATRIX_SQL = " UNION ALL ".join(_pair_sql(a, b) for a, b in measure_pairs(_q.PANEL_MEASURES))
+
+
+def _spearman_pair_sql(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL AND NOT isnan({x}) AND NOT isnan({y})"
+    return f"""
+SELECT '{x}' AS variable_1, '{y}' AS variable_2,
+       CASE WHEN count(*) >= 2 AND min(rx) < max(rx) AND min(ry) < max(ry)
+            THEN regr_sxy(ry, rx) / sqrt(regr_sxx(ry, rx) * regr_syy(ry, rx)) END AS correlation,
+       count(*) AS n
+FROM (SELECT (rank() OVER (ORDER BY {x}) + count(*) OVER (PARTITION BY {x}) / 2.0 - 0.5) AS rx,
+             (rank() OVER (ORDER BY {y}) + count(*) OVER (PARTITION BY {y}) / 2.0 - 0.5) AS ry
+      FROM commune_panel WHERE {both})"""
+
+
+SPEARMAN_MATRIX_SQL = " UNION ALL ".join(_spearman_pair_sql(a, b)
+                                         for a, b in measure_pairs(_q.PANEL_MEASURES))
+
+CROSS_DATASET_CORRELATION_SQL = " UNION ALL ".join(f"""
+SELECT indicator_code, '{m}' AS measure,
+       CASE WHEN count(CASE WHEN v IS NOT NULL AND {m} IS NOT NULL THEN 1 END) >= 2
+             AND min(CASE WHEN {m} IS NOT NULL THEN v END) < max(CASE WHEN {m} IS NOT NULL THEN v END)
+             AND min(CASE WHEN v IS NOT NULL THEN {m} END) < max(CASE WHEN v IS NOT NULL THEN {m} END)
+            THEN regr_sxy({m}, v) / sqrt(regr_sxx({m}, v) * regr_syy({m}, v)) END AS correlation,
+       count(CASE WHEN v IS NOT NULL AND {m} IS NOT NULL THEN 1 END) AS n
+FROM (SELECT o.indicator_code, CASE WHEN NOT isnan(o.value) THEN o.value END AS v, p.*
+      FROM observations o JOIN commune_panel p ON o.area_code = p.commune_code AND o.year = p.year)
+GROUP BY indicator_code""" for m in _q.PANEL_MEASURES)

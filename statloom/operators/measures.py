@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.functions import sqltext as _q
 from statloom.functions.columns import col, pct_change, safe_div, threshold_label
 from statloom.functions.stats import stacked
 from statloom.operators.aggregates import (DISPARITY_BANDS, DISPARITY_LAST, with_region_key,
@@ -131,3 +132,58 @@ def priority_zones(panel: DataFrame, group: str = "country_code", area: str = "r
             .where((F.col("latest_value") < F.col("country_mean"))
                    & (F.col("latest_value") < F.col("value_3y_before")))
             .select(group, area, "variable", "latest_value", "country_mean", "value_3y_before"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the measures above return, used by tests.
+
+_YEARLY = f"""
+  SELECT country_code, variable, year, coalesce(sum(value), 0) AS sum
+  FROM {_q.unpivot_all(f"(SELECT * FROM commune_panel WHERE {_q.VALID_YEAR})",
+                       ('total_population', 'gdp'))}
+  GROUP BY ALL"""
+
+_REGION_SUMS = f"""
+  SELECT country_code, region, variable, coalesce(sum(value), 0) AS sum
+  FROM {_q.unpivot_all(f"(SELECT * REPLACE ({_q.key('region')} AS region) FROM commune_panel)",
+                       ('total_population', 'gdp'))}
+  WHERE region IS NOT NULL GROUP BY ALL"""
+
+YOY_GROWTH_SQL = f"""
+WITH s AS ({_YEARLY})
+SELECT a.country_code, a.variable, a.year, a.sum,
+       100 * (a.sum - b.sum) / nullif(b.sum, 0) AS yoy_growth
+FROM s a LEFT JOIN s b ON a.country_code = b.country_code AND a.variable = b.variable
+ AND b.year = a.year - 1
+"""
+
+CUMULATIVE_GROWTH_SQL = f"""
+WITH s AS ({_YEARLY})
+SELECT country_code, variable, year, sum,
+       CASE WHEN first_value(sum) OVER w = 0 THEN 0
+            ELSE 100 * (sum - first_value(sum) OVER w) / first_value(sum) OVER w END
+         AS cumulative_growth
+FROM s WINDOW w AS (PARTITION BY country_code, variable ORDER BY year)
+"""
+
+DEVIATION_FROM_NATIONAL_SQL = f"""
+WITH s AS ({_REGION_SUMS}),
+n AS (SELECT country_code, variable, avg(value) AS national_average
+      FROM {_q.unpivot_all('commune_panel', ('total_population', 'gdp'))} GROUP BY ALL)
+SELECT s.country_code, region, s.variable, sum AS value, national_average,
+       sum - national_average AS deviation
+FROM s LEFT JOIN n ON s.country_code = n.country_code AND s.variable = n.variable
+"""
+
+REGIONAL_RANK_SQL = f"""
+WITH s AS ({_REGION_SUMS})
+SELECT *, dense_rank() OVER (PARTITION BY country_code, variable ORDER BY sum DESC)::INT AS rank
+FROM s
+"""
+
+SHARE_OF_TOTAL_SQL = f"""
+WITH s AS ({_REGION_SUMS})
+SELECT *, CASE WHEN sum(sum) OVER w = 0 THEN 0 ELSE 100 * sum / sum(sum) OVER w END
+  AS pct_of_total
+FROM s WINDOW w AS (PARTITION BY country_code, variable)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statloom.functions import sqltext as _q
 from statloom.functions.columns import (col, double_columns, first_match, is_floating_type,
                                         is_numeric_type, is_temporal_type, nan_to_null,
                                         round_half_even, valid_year)
@@ -330,3 +331,58 @@ def metrics_output(agg: DataFrame, by: str = "operation") -> DataFrame:
         .otherwise(F.lit(0.0))
     return agg.select(by, "runs", "successes", "failures", "total_seconds", "mean_seconds",
                       "items", thr.alias("throughput"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the checks above return, used by tests.
+
+ZSCORE_ANOMALIES_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  SELECT '{m}' AS variable,
+         count(CASE WHEN k AND abs(({m} - mu) / sd) > 3 + 1e-9 THEN 1 END) AS count,
+         round_even(100.0 * count(CASE WHEN k AND abs(({m} - mu) / sd) > 3 + 1e-9 THEN 1 END)
+                    / count(*) * 100, 0) / 100 AS percentage,
+         any_value(mu) AS mean, any_value(sd) AS std
+  FROM (SELECT CASE WHEN NOT isnan({m}) THEN {m} END AS {m} FROM commune_panel),
+       (SELECT avg({m}) AS mu, stddev_pop({m}) AS sd,
+               count({m}) >= 3 AND min({m}) < max({m}) AS k
+        FROM (SELECT CASE WHEN NOT isnan({m}) THEN {m} END AS {m} FROM commune_panel)))
+WHERE count > 0""" for m in _q.PANEL_MEASURES)
+
+IQR_ANOMALIES_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  SELECT '{m}' AS variable,
+         count(CASE WHEN {m} < q1 - 1.5 * (q3 - q1) OR {m} > q3 + 1.5 * (q3 - q1) THEN 1 END)
+           AS count,
+         round_even(100.0 * count(CASE WHEN {m} < q1 - 1.5 * (q3 - q1)
+                                        OR {m} > q3 + 1.5 * (q3 - q1) THEN 1 END)
+                    / (SELECT count(*) FROM commune_panel) * 100, 0) / 100 AS percentage,
+         any_value(q1) AS q1, any_value(q3) AS q3,
+         any_value(q1 - 1.5 * (q3 - q1)) AS lower_bound, any_value(q3 + 1.5 * (q3 - q1)) AS upper_bound
+  FROM (SELECT {m} FROM commune_panel WHERE {m} IS NOT NULL AND NOT isnan({m})),
+       (SELECT quantile_cont({m}, 0.25) AS q1, quantile_cont({m}, 0.75) AS q3, count({m}) AS n
+        FROM commune_panel WHERE NOT isnan({m}))
+  WHERE n >= 4)
+WHERE count > 0""" for m in _q.PANEL_MEASURES)
+
+RUN_METRICS_SQL = """
+WITH r AS (
+  SELECT operation, success, items,
+         CASE WHEN "end" >= start THEN epoch_us("end") / 1e6 - epoch_us(start) / 1e6 END AS d
+  FROM run_log
+)
+SELECT operation, count(*) AS runs, count(CASE WHEN success THEN 1 END) AS successes,
+       count(CASE WHEN NOT success THEN 1 END) AS failures, sum(d) AS total_seconds,
+       avg(d) AS mean_seconds, coalesce(sum(items), 0)::BIGINT AS items,
+       CASE WHEN sum(d) > 0 THEN coalesce(sum(items), 0) / sum(d) ELSE 0 END AS throughput
+FROM r GROUP BY ROLLUP (operation)
+"""
+
+
+def _completeness_sql(table: str, columns: Sequence[str]) -> str:
+    nulls = " + ".join(f'count(*) - count("{c}")' for c in columns)
+    n = len(columns)
+    return f"""
+SELECT '{table}' AS dataset, count(*) AS rows, {n} AS columns, ({nulls}) AS null_cells,
+       CASE WHEN count(*) > 0 THEN 100 * (1 - ({nulls}) / (count(*) * {n})) END AS completeness
+FROM {table}"""

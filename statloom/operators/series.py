@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statloom.functions import sqltext as _q
 from statloom.functions.columns import col, nan_to_null, pct_change, trim_ws
 from statloom.operators.cleaning import filter_indicator_rows
 
@@ -186,3 +187,75 @@ def pivot_indicators(store: DataFrame, codes: Sequence[str], keys=("iso3", "year
     return national.groupBy(*keys).agg(*[
         F.max(F.when(col("indicator_code") == c, col("value"))).cast("double")
         .alias(indicator_column(c)) for c in codes])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the series operators above return, used by tests.
+
+_LOOKUP = """(SELECT upper(iso3) AS code, iso3, country_name FROM country_codes
+  UNION ALL SELECT upper(iso2), iso3, country_name FROM country_codes)"""
+
+HARMONIZE_COUNTRY_CODES_SQL = f"""
+SELECT o.obs_id, o.country_code AS code_in, l.iso3, l.country_name
+FROM observations o LEFT JOIN {_LOOKUP} l ON upper({_q.trim('o.country_code')}) = l.code
+"""
+
+CURRENT_VALUES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM observations),
+h AS (SELECT d.*, l.iso3 FROM d JOIN {_LOOKUP} l ON upper({_q.trim('d.country_code')}) = l.code
+      WHERE d.year IS NOT NULL)
+SELECT indicator_code, iso3, area_code, year,
+       arg_max_null(CASE WHEN NOT isnan(value) THEN value END, (collected_at, obs_id)) AS value,
+       arg_max(obs_id, (collected_at, obs_id)) AS obs_id,
+       max(collected_at) AS collected_at, count(DISTINCT obs_id) - 1 AS revisions
+FROM h GROUP BY ALL
+"""
+
+SERIES_BREAKS_SQL = f"""
+WITH s AS ({CURRENT_VALUES_SQL}),
+l AS (SELECT indicator_code, iso3, area_code, year,
+             lag(year) OVER w AS previous_year, value, lag(value) OVER w AS previous_value
+      FROM s WHERE value IS NOT NULL
+      WINDOW w AS (PARTITION BY indicator_code, iso3, area_code ORDER BY year))
+SELECT *, 100 * (value - previous_value) / nullif(previous_value, 0) AS change FROM l
+WHERE abs(100 * (value - previous_value) / nullif(previous_value, 0)) > 50
+"""
+
+GROWTH_RATES_SQL = f"""
+WITH r AS (SELECT DISTINCT * REPLACE (upper({_q.trim('country_code')}) AS country_code)
+           FROM (SELECT DISTINCT * FROM observations)
+           WHERE value IS NOT NULL AND NOT isnan(value) AND value >= 0
+             AND year BETWEEN 1900 AND 2026)
+SELECT obs_id, indicator_code, country_code, area_code, year, value,
+       100 * (value - lag(value) OVER w) / nullif(lag(value) OVER w, 0) AS growth,
+       CASE WHEN count(*) OVER a >= 2 AND first_value(value) OVER a > 0
+             AND last_value(value) OVER a > 0
+            THEN 100 * (pow(last_value(value) OVER a / first_value(value) OVER a,
+                            1.0 / (count(*) OVER a - 1)) - 1) END AS cagr
+FROM r WINDOW w AS (PARTITION BY indicator_code, country_code, area_code
+                    ORDER BY year, collected_at, obs_id),
+  a AS (PARTITION BY indicator_code, country_code, area_code ORDER BY year, collected_at, obs_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+SERIES_COMPLETENESS_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT l.iso3, indicator_code, year FROM observations ob
+  JOIN {_LOOKUP} l ON upper({_q.trim('ob.country_code')}) = l.code
+  WHERE area_code IS NULL AND value IS NOT NULL AND NOT isnan(value) AND value >= 0
+    AND year BETWEEN 2015 AND 2024),
+c AS (SELECT iso3, indicator_code, count(*) AS observed FROM o GROUP BY ALL)
+SELECT k.iso3, i.indicator_code, 10 AS expected, coalesce(observed, 0) AS observed,
+       100.0 * coalesce(observed, 0) / 10 AS completeness
+FROM country_codes k CROSS JOIN indicator_catalog i
+LEFT JOIN c ON c.iso3 = k.iso3 AND c.indicator_code = i.indicator_code
+"""
+
+CONSOLIDATE_THEMES_SQL = """
+SELECT obs_id,
+       CASE WHEN source IN ('wb_api', 'imf_api') THEN 'economic'
+            WHEN source = 'who_api' THEN 'health' END AS theme,
+       CASE WHEN source IN ('wb_api', 'imf_api', 'who_api') THEN source END AS data_source,
+       source, indicator_code, country_code, year, value
+FROM observations
+"""

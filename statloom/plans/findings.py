@@ -112,3 +112,24 @@ def priority_regions(disparities: DataFrame, k: int = 5) -> DataFrame:
     w = Window.orderBy(F.desc("times_worst"), "country_code", "region")
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("rank", "country_code", "region", "times_worst"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the findings above return, used by tests.
+
+def top_areas_sql(distribution_sql: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY mean DESC, variable, country_code, region)::INT AS rank,
+         country_code, region, variable, mean
+  FROM ({distribution_sql}) WHERE mean IS NOT NULL)
+WHERE rank <= 20"""
+
+
+def priority_regions_sql(disparities_sql: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY times_worst DESC, country_code, region)::INT AS rank, *
+  FROM (SELECT country_code, worst_region AS region, count(*) AS times_worst
+        FROM ({disparities_sql}) GROUP BY ALL))
+WHERE rank <= 5"""
