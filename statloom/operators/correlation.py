@@ -28,32 +28,47 @@ def measure_pairs(measures: Sequence[str]) -> list[tuple[str, str]]:
     return [(ms[i], ms[j]) for i in range(len(ms)) for j in range(i + 1, len(ms))]
 
 
+def _pair_rows(df: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, list]:
+    """One row per input row and pair whose two values are both present:
+    ``(pair, x, y)``, with NaN counted as missing."""
+    pairs = measure_pairs(measures)
+    clean = df.select(*[nan_to_null(col(m).cast("double")).alias(m) for m in measures])
+    per_pair = clean.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for k, (a, b) in enumerate(pairs)]))).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    return per_pair, pairs
+
+
+def _with_pair_names(df: DataFrame, got: DataFrame, pairs) -> DataFrame:
+    """All pairs in column order, a pair without complete rows having n = 0."""
+    names = df.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)],
+        "pair int, variable_1 string, variable_2 string")
+    return (names.join(got, "pair", "left")
+            .select("variable_1", "variable_2", "correlation",
+                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+
+
 def pearson_matrix(df: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
-    """Pearson coefficient and pair count for every pair, in column order."""
+    """Pearson coefficient and pair count for every pair, in column order.
+
+    Rows are expanded to one row per pair and aggregated by pair: the partial
+    aggregate leaves one row per pair and task, so only those are shuffled,
+    and the plan stays a small, fully code-generated aggregate however many
+    measures there are.
+    """
     ms = list(measures) if measures else double_columns(df)
-    pairs = measure_pairs(ms)
-    clean = df.select(*[nan_to_null(col(m).cast("double")).alias(m) for m in ms])
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        aggs += pair_moments(F.col(a), F.col(b), f"p{k}_")
-    moments = clean.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("variable_1"), F.lit(b).alias("variable_2"),
-                              pair_correlation(f"p{k}_").alias("correlation"),
-                              F.col(f"p{k}_n").alias("n"))
-                     for k, (a, b) in enumerate(pairs)])
-    return moments.select(F.inline(rows))
+    per_pair, pairs = _pair_rows(df, ms)
+    got = per_pair.groupBy("pair").agg(*pair_moments(F.col("x"), F.col("y"), "p_")).select(
+        "pair", pair_correlation("p_").alias("correlation"), F.col("p_n").alias("n"))
+    return _with_pair_names(df, got, pairs)
 
 
 def spearman_matrix(df: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """Pearson over average ranks, ranked within each pair's complete rows."""
     ms = list(measures) if measures else double_columns(df)
-    pairs = measure_pairs(ms)
-    clean = df.select(*[nan_to_null(col(m).cast("double")).alias(m) for m in ms])
-    # One row per input row and pair whose two values are present.
-    per_pair = clean.select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for k, (a, b) in enumerate(pairs)]))).where(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
+    per_pair, pairs = _pair_rows(df, ms)
     avg_rank = F.col("below") + (F.col("copies") + 1) / 2.0
     rx = value_ranks(per_pair, ["pair"], "x").select(
         F.col("pair").alias("_px"), F.col("value").alias("_vx"), avg_rank.alias("rx"))
@@ -64,11 +79,7 @@ def spearman_matrix(df: DataFrame, measures: Sequence[str] | None = None) -> Dat
               .join(ry, (F.col("pair") == F.col("_py")) & (F.col("y") == F.col("_vy")), "inner"))
     got = ranked.groupBy("pair").agg(*pair_moments(F.col("rx"), F.col("ry"), "s_")).select(
         "pair", pair_correlation("s_").alias("correlation"), F.col("s_n").alias("n"))
-    names = df.sparkSession.createDataFrame(
-        [(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, variable_1 string, variable_2 string")
-    return (names.join(got, "pair", "left")
-            .select("variable_1", "variable_2", "correlation",
-                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+    return _with_pair_names(df, got, pairs)
 
 
 def cross_dataset_correlation(long_obs: DataFrame, panel: DataFrame,
