@@ -15,6 +15,12 @@ the data. The functions here instead
 
 The result is exact: a boundary only decides which task a value goes to, never
 its rank.
+
+That plan costs several shuffles. When a cheap HyperLogLog pass shows that the
+largest group holds few enough distinct values for one task, the functions
+take the one-task plans instead: Spark's exact ``percentile`` (a map-side
+combined value-to-count buffer) for quantiles, and one window over each
+group's distinct values for ranks. Both are exact as well.
 """
 
 from __future__ import annotations
@@ -27,25 +33,62 @@ from pyspark.sql import functions as F
 DEFAULT_SPLITS = 64
 # Constant group used when a statistic runs over the whole table.
 ALL = "__all_rows"
+# Most distinct values one group may hold for the one-task plans, which keep a
+# group's distinct values with their counts (about 16 bytes each) in one task.
+ONE_TASK_DISTINCT = 2_000_000
+# Relative error of the distinct count behind that decision, and its margin.
+DISTINCT_RSD = 0.05
+DISTINCT_MARGIN = 1.2
 
 
 def _keys(group_cols: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in group_cols]
 
 
+def _values(df: DataFrame, g: Sequence[str], value_col: str) -> DataFrame:
+    return (df.select(*_keys(g), F.col(value_col).cast("double").alias("value"))
+              .where(F.col("value").isNotNull() & ~F.isnan("value")))
+
+
+def largest_group_distinct(vals: DataFrame, g: Sequence[str], value: str = "value") -> int:
+    """Approximate count of distinct values in the largest group.
+
+    One aggregate with a HyperLogLog sketch per group, merged map-side; only
+    one number reaches the driver.
+    """
+    row = (vals.groupBy(*_keys(g))
+           .agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_d"))
+           .agg(F.max("_d")).first())
+    return int(row[0] or 0) if row else 0
+
+
+def fits_one_task(vals: DataFrame, g: Sequence[str], limit: int) -> bool:
+    """Whether every group's distinct values fit the one-task plans."""
+    return limit > 0 and largest_group_distinct(vals, g) * DISTINCT_MARGIN <= limit
+
+
 def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                splits: int = DEFAULT_SPLITS) -> DataFrame:
+                splits: int = DEFAULT_SPLITS, one_task_limit: int = ONE_TASK_DISTINCT
+                ) -> DataFrame:
     """One row per group and distinct non-null value.
 
     Columns: the group columns, ``value``, ``copies`` (rows holding the value),
     ``below`` (rows of the group with a smaller value), ``n`` (non-null rows of
-    the group) and ``range_id``. NaN counts as missing.
+    the group) and ``range_id``. NaN counts as missing. ``one_task_limit`` = 0
+    always takes the range-split plan.
     """
     g = list(group_cols)
     if not g:
         df, g = df.withColumn(ALL, F.lit(0)), [ALL]
-    vals = (df.select(*_keys(g), F.col(value_col).cast("double").alias("value"))
-              .where(F.col("value").isNotNull() & ~F.isnan("value")))
+    vals = _values(df, g, value_col)
+    if fits_one_task(vals, g, one_task_limit):
+        counted = vals.groupBy(*_keys(g), "value").agg(F.count(F.lit(1)).alias("copies"))
+        w_all = Window.partitionBy(*g)
+        w_below = w_all.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+        return counted.select(
+            *_keys(g), F.lit(0).alias("range_id"), "value", "copies",
+            F.sum("copies").over(w_all).alias("n"),
+            F.coalesce(F.sum("copies").over(w_below), F.lit(0)).alias("below"))
     probs = [i / splits for i in range(1, splits)]
     bounds = vals.groupBy(*g).agg(
         F.count("value").alias("n"),
@@ -73,7 +116,8 @@ def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], names: Sequence[str] | None = None,
-                    splits: int = DEFAULT_SPLITS) -> DataFrame:
+                    splits: int = DEFAULT_SPLITS, one_task_limit: int = ONE_TASK_DISTINCT
+                    ) -> DataFrame:
     """Quantiles by linear interpolation between order statistics.
 
     Same definition as NumPy's default and SQL ``percentile``/``quantile_cont``:
@@ -86,7 +130,14 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     if drop_all:
         df, g = df.withColumn(ALL, F.lit(0)), [ALL]
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    ranked = value_ranks(df, g, value_col, splits)
+    vals = _values(df, g, value_col)
+    if fits_one_task(vals, g, one_task_limit):
+        q = vals.groupBy(*_keys(g)).agg(
+            F.count("value").alias("n"),
+            F.percentile("value", [float(p) for p in probs]).alias("_q"))
+        out = q.select(*_keys(g), "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+        return out.drop(ALL) if drop_all else out
+    ranked = value_ranks(df, g, value_col, splits, one_task_limit=0)
     groups = ranked.groupBy(*g).agg(F.first("n").alias("n"))
     # Target order statistics per group: lower and upper neighbour of each position.
     targets = groups.select(*_keys(g), "n", F.explode(F.array(*[
@@ -132,7 +183,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 
 def gini_by(df: DataFrame, group_cols: Sequence[str], value_col: str,
-            splits: int = DEFAULT_SPLITS) -> DataFrame:
+            splits: int = DEFAULT_SPLITS, one_task_limit: int = ONE_TASK_DISTINCT) -> DataFrame:
     """Gini coefficient per group over non-null values sorted ascending.
 
     gini = 2 * sum(i * x_i) / (n * sum(x)) - (n + 1) / n with i = 1..n. Tied
@@ -143,7 +194,7 @@ def gini_by(df: DataFrame, group_cols: Sequence[str], value_col: str,
     drop_all = not g
     if drop_all:
         df, g = df.withColumn(ALL, F.lit(0)), [ALL]
-    ranked = value_ranks(df, g, value_col, splits)
+    ranked = value_ranks(df, g, value_col, splits, one_task_limit)
     # Ranks below+1 .. below+copies hold the same value: their rank sum is
     # copies * below + copies * (copies + 1) / 2.
     rank_sum = (F.col("copies") * F.col("below")

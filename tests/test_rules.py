@@ -361,3 +361,32 @@ def test_digest_limits(spark, small_dir):
     assert sum(r.type == "trend" for r in actions) <= 5
     assert sum(r.type == "disparity" for r in actions) <= 5
     assert all(r.priority == "high" for r in actions)
+
+
+# ------------------------------------------------------------------ exact order statistics
+
+def test_quantile_plans_agree(spark, odd_dir):
+    from statloom.functions import ranks
+    from statloom.functions.stats import long_values
+
+    df = spark.read.parquet(f"{odd_dir}/commune_panel.parquet")
+    longv = long_values(agg.with_region_key(df), ["country_code"], ["gdp", "total_population"])
+    keys = ["country_code", "variable"]
+    probs, names = [0.0, 0.25, 0.5, 0.9, 1.0], ["a", "b", "c", "d", "e"]
+    one = by_key(ranks.exact_quantiles(longv, keys, "value", probs, names), *keys)
+    split = by_key(ranks.exact_quantiles(longv, keys, "value", probs, names, splits=4,
+                                         one_task_limit=0), *keys)
+    assert one.keys() == split.keys()
+    for k, row in one.items():
+        for nm in ["n", *names]:
+            assert row[nm] == pytest.approx(split[k][nm]), (k, nm)
+
+    r1 = ranks.value_ranks(longv, keys, "value").select(*keys, "value", "copies", "below", "n")
+    r2 = ranks.value_ranks(longv, keys, "value", splits=4, one_task_limit=0).select(
+        *keys, "value", "copies", "below", "n")
+    assert sorted(map(str, r1.collect())) == sorted(map(str, r2.collect()))
+
+    g1 = by_key(ranks.gini_by(longv, keys, "value"), *keys)
+    g2 = by_key(ranks.gini_by(longv, keys, "value", splits=4, one_task_limit=0), *keys)
+    for k, row in g1.items():
+        assert row["gini"] == pytest.approx(g2[k]["gini"]), k
