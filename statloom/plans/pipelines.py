@@ -22,7 +22,8 @@ from statloom.session import new_run_dir
 from statloom.sources import payloads as pl
 from statloom.sources import web
 from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, OBSERVATIONS, PLACES, RUN_LOG,
-                                     WEB_PAGES, export_csv_with_bom, read_table, write_table)
+                                     WEB_PAGES, export_csv_with_bom, read_bodies, read_table,
+                                     write_table)
 from statloom.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ def ingest_run(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     """Parse all landed sources, validate, clean, filter, summarise and consolidate."""
     started = _now()
     out = out or new_run_dir(spark, "ingest")
-    payloads = read_table(spark, base, API_PAYLOADS)
+    payloads = read_bodies(spark, base, API_PAYLOADS)
     logs = []
 
     # Raw parsed tables, one folder per source.
@@ -96,7 +97,7 @@ def _ingest_places(spark, payloads, out) -> int:
 
 
 def _ingest_web(spark, base, out, started) -> int:
-    cells, rejects = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), started)
+    cells, rejects = web.scrape_web_tables(read_bodies(spark, base, WEB_PAGES), started)
     write_table(cells, f"{out}/raw/web_tables")
     write_table(rejects, f"{out}/rejects/web_tables")
     return spark.read.parquet(f"{out}/raw/web_tables").count()

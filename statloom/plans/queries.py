@@ -22,7 +22,7 @@ from statloom.sources import payloads as pl
 from statloom.sources import web
 from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, COUNTRY_CODES,
                                      INDICATOR_CATALOG, OBSERVATIONS, PLACES, RUN_LOG, WEB_PAGES,
-                                     read_table, write_table)
+                                     read_bodies, read_table, write_table)
 
 PROFILE_TABLES = (OBSERVATIONS, PLACES, COMMUNE_PANEL)
 ALL_TABLES = (OBSERVATIONS, PLACES, COMMUNE_PANEL, RUN_LOG, API_PAYLOADS, WEB_PAGES)
@@ -488,11 +488,11 @@ def fact_coverage(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ sources
 
 def classify_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return pl.classify_payloads(read_table(spark, base, API_PAYLOADS))
+    return pl.classify_payloads(read_bodies(spark, base, API_PAYLOADS))
 
 
 def flatten_json_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return pl.flatten_json(read_table(spark, base, API_PAYLOADS))
+    return pl.flatten_json(read_bodies(spark, base, API_PAYLOADS))
 
 
 def _log_rows(spark, rows: DataFrame, sources, started, operation_prefix: str) -> DataFrame:
@@ -515,7 +515,7 @@ def ingest_indicator_payloads(spark: SparkSession, base: str, out: str | None =
     """Parse landed indicator responses; writes rows, rejects and run-log rows."""
     started = _now()
     out = out or new_run_dir(spark, "indicator_payloads")
-    rows, rejects = pl.parse_indicator_payloads(read_table(spark, base, API_PAYLOADS))
+    rows, rejects = pl.parse_indicator_payloads(read_bodies(spark, base, API_PAYLOADS))
     write_table(rows.select(*pl.INDICATOR_COLUMNS), f"{out}/indicators")
     write_table(rejects, f"{out}/rejects")
     written = spark.read.parquet(f"{out}/indicators")
@@ -527,7 +527,7 @@ def ingest_indicator_payloads(spark: SparkSession, base: str, out: str | None =
 def ingest_places(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Parse landed map responses; writes places, one table per admin level, rejects."""
     out = out or new_run_dir(spark, "places")
-    rows, rejects = pl.parse_place_payloads(read_table(spark, base, API_PAYLOADS))
+    rows, rejects = pl.parse_place_payloads(read_bodies(spark, base, API_PAYLOADS))
     write_table(rows.select(*pl.PLACE_COLUMNS), f"{out}/all_places")
     written = spark.read.parquet(f"{out}/all_places")
     write_table(written.where(F.col("data_type") == "place"), f"{out}/places")
@@ -541,14 +541,14 @@ def scrape_web_tables(spark: SparkSession, base: str, out: str | None = None,
                       started: dt.datetime | None = None) -> DataFrame:
     """Extract page tables as long cells; writes the cells and failed pages."""
     out = out or new_run_dir(spark, "web_tables")
-    cells, rejects = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), started or _now())
+    cells, rejects = web.scrape_web_tables(read_bodies(spark, base, WEB_PAGES), started or _now())
     write_table(cells, f"{out}/cells")
     write_table(rejects, f"{out}/rejects")
     return spark.read.parquet(f"{out}/cells")
 
 
 def _header_cells(spark, base):
-    cells, _ = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), _now())
+    cells, _ = web.scrape_web_tables(read_bodies(spark, base, WEB_PAGES), _now())
     return cells
 
 
@@ -564,4 +564,4 @@ def infer_scraped_column_types(spark: SparkSession, base: str) -> DataFrame:
 
 
 def collect_data_links(spark: SparkSession, base: str) -> DataFrame:
-    return web.collect_data_links(read_table(spark, base, WEB_PAGES))
+    return web.collect_data_links(read_bodies(spark, base, WEB_PAGES))

@@ -33,16 +33,14 @@ def _get(v: Column, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(v, path, typ)
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _is_object(v: Column) -> Column:
-    return F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
+    """Whether a variant is a JSON object; a shallow cast, unlike
+    ``schema_of_variant``, which walks the whole value."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def _is_array(v: Column) -> Column:
-    return F.coalesce(_kind(v).startswith("ARRAY"), F.lit(False))
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def content_class(body: Column) -> Column:
@@ -153,9 +151,14 @@ def parse_indicator_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]
     numbers or numeric texts; anything else gives null.
     """
     parsed = with_parsed_body(payloads.where(F.col("source_name").isin(*INDICATOR_SOURCES)))
-    usable = parsed.where(F.col("_reason").isNull())
+    # A payload of the wrong shape yields no rows by itself: the typed lookup
+    # of its entries is null and exploding null emits nothing. Filtering on
+    # the reject reason here would only make Catalyst parse each body again
+    # inside the pushed-down filter.
+    bodies = payloads.where(F.col("source_name").isin(*INDICATOR_SOURCES)).select(
+        "payload_id", "source_name", F.try_parse_json(F.col("body")).alias("_v"))
     rows = reduce(lambda a, b: a.unionByName(b),
-                  [_paged_rows(usable), _keyed_rows(usable), _odata_rows(usable)])
+                  [_paged_rows(bodies), _keyed_rows(bodies), _odata_rows(bodies)])
     return rows, payload_rejects(parsed)
 
 
@@ -172,7 +175,8 @@ def parse_place_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid coordinates.
     """
     parsed = with_parsed_body(payloads.where(F.col("source_name").isin(*PLACE_SOURCES)))
-    usable = parsed.where(F.col("_reason").isNull())
+    usable = payloads.where(F.col("source_name").isin(*PLACE_SOURCES)).select(
+        "payload_id", "source_name", F.try_parse_json(F.col("body")).alias("_v"))
     e = usable.select("payload_id", "source_name",
                       F.explode(F.try_variant_get("_v", "$.elements", "array<variant>"))
                       .alias("e"))

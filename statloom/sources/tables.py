@@ -29,6 +29,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a table that arrives in fewer partitions than the session
+    runs tasks at once.
+
+    Parsing JSON or HTML bodies costs far more than reading them, and a small
+    file of large bodies is read as a single partition. A table already split
+    at least that widely is returned unchanged, so large inputs are never
+    shuffled for this.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+
+
+def read_bodies(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table of landed bodies (payloads or pages), spread for parsing."""
+    return spread(read_table(spark, base, name))
+
+
 def read_tables(spark: SparkSession, base: str, names) -> dict[str, DataFrame]:
     return {n: read_table(spark, base, n) for n in names}
 
