@@ -207,3 +207,33 @@ def gini_by(df: DataFrame, group_cols: Sequence[str], value_col: str,
             - (F.col("n") + 1) / F.col("n"))
     out = agg.select(*_keys(g), gini.alias("gini"), F.col("n").cast("long").alias("n"))
     return out.drop(ALL) if drop_all else out
+
+
+# Bits of ``monotonically_increasing_id`` that hold the row's place in its partition.
+_LOCAL_BITS = 33
+
+
+def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
+    """1-based position of every row in a total order, with no task holding all rows.
+
+    Rows are range-partitioned by ``order`` and sorted within each partition,
+    so partitions hold consecutive stretches of the order. A row's position is
+    its place inside its partition (from ``monotonically_increasing_id``,
+    which counts rows in partition order) plus the rows of all earlier
+    partitions, taken from a table with one row per partition. ``order`` must
+    be total for the positions to be reproducible.
+    """
+    order = list(order)
+    mid = F.monotonically_increasing_id()
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_mid", mid)
+              .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: bounded by the partition count, so broadcast.
+    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0))
+                       .alias("_offset")))
+    return (ranged.join(F.broadcast(offsets), "_part", "inner")
+            .withColumn(name, F.col("_offset") + F.col("_local") + 1)
+            .drop("_mid", "_part", "_local", "_offset"))

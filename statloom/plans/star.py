@@ -1,9 +1,10 @@
 """Star schema for BI tools: a sparse fact table and its time, geography and
 indicator dimensions, plus slicing through them.
 
-Dimensions are small (distinct years, areas and column names), so they are
-numbered with ordered windows over distinct keys and joined back; Spark's
-size-checked broadcast picks them up when they fit.
+Dimensions hold distinct keys (years, areas, column names). Years and column
+names are few and are numbered with one ordered window; areas grow with the
+data and are numbered by a range-partitioned sort, so no task holds them all.
+Joins with dimensions are left to Spark's size-checked broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions.columns import col, first_match, is_numeric_type, norm_key
+from statloom.functions.ranks import ordered_positions
 
 # Exact column names mapped to the fact table's key names.
 KEY_ALIASES = {"annee": "year", "année": "year", "région": "region",
@@ -110,8 +112,7 @@ def geo_nodes_with_path(panel: DataFrame, path: Sequence[str] = GEO_PATH) -> Dat
             *p[:depth], *[F.lit(None).cast("string").alias(c) for c in p[depth:]],
             F.lit(depth).alias("depth")).distinct())
     nodes = reduce(lambda a, b: a.unionByName(b), prefixes)
-    w = Window.orderBy(*[F.asc_nulls_first(c) for c in p])
-    return nodes.withColumn("geo_id", F.row_number().over(w).cast("long"))
+    return ordered_positions(nodes, [F.asc_nulls_first(c) for c in p], "geo_id")
 
 
 def indicator_rules(name):
