@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.columns import clean_str, parse_number, parse_whole, trim_ws
+from statloom.functions.columns import WS_CLASS, clean_str, parse_number, parse_whole
 
 WB, IMF, WHO = "wb_api", "imf_api", "who_api"
 OSM_PLACES, OSM_ADMIN = "osm_places", "osm_admin"
@@ -43,6 +43,12 @@ def _is_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
+def is_blank(text: Column) -> Column:
+    """Null or only white space; an anchored match stops at the first other
+    character instead of copying a trimmed body."""
+    return text.isNull() | text.rlike(f"^{WS_CLASS}*$")
+
+
 def content_class(body: Column) -> Column:
     """empty, json, html, csv or unknown, judged on the whole body.
 
@@ -54,7 +60,7 @@ def content_class(body: Column) -> Column:
     commas = F.transform(lines, lambda l: F.size(F.split(l, ",", -1)) - 1)
     csv_like = ((F.size(lines) >= 2) & (F.size(F.array_distinct(commas)) == 1)
                 & (F.element_at(commas, 1) > 0))
-    return (F.when(body.isNull() | (trim_ws(body) == ""), "empty")
+    return (F.when(is_blank(body), "empty")
             .when(F.try_parse_json(body).isNotNull(), "json")
             .when(stripped.startswith("<") & F.lower(body).rlike(r"<(html|body)[\s>/]"), "html")
             .when(csv_like, "csv")
@@ -76,19 +82,22 @@ def _shape_ok(source: Column, v: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def with_parsed_body(payloads: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed body) and ``_reason`` (null for a usable payload)."""
-    v = F.try_parse_json(F.col("body"))
-    df = payloads.withColumn("_v", v)
-    reason = (F.when(F.col("body").isNull() | (trim_ws(F.col("body")) == ""), "empty body")
-              .when(F.col("_v").isNull(), "not json")
-              .when(~_shape_ok(F.col("source_name"), F.col("_v")), "unexpected shape"))
-    return df.withColumn("_reason", reason)
+def payload_rejects(payloads: DataFrame) -> DataFrame:
+    """Payloads that cannot be used, with the reason: empty body, not JSON, or
+    a shape other than the one its source promises.
 
-
-def payload_rejects(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("_reason").isNotNull()).select(
-        "payload_id", "source_name", F.col("_reason").alias("reason"))
+    The body is parsed once per payload. A parsed column referenced several
+    times would be inlined into every reference (and into a filter pushed
+    below the spread of bodies over tasks), so the shape checks run inside a
+    lambda over the one parsed value, and the reason comes out of a generator,
+    which a filter on it cannot move below.
+    """
+    body, source = F.col("body"), F.col("source_name")
+    checked = F.transform(F.array(F.try_parse_json(body)), lambda v: (
+        F.when(v.isNull(), "not json").when(~_shape_ok(source, v), "unexpected shape")))[0]
+    reason = F.when(is_blank(body), F.lit("empty body")).otherwise(checked)
+    return (payloads.select("payload_id", "source_name", F.explode(F.array(reason)).alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def _indicator_row(code: Column, name: Column, ccode: Column, cname: Column, year: Column,
@@ -150,7 +159,6 @@ def parse_indicator_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]
     ``{"value": [...]}``. Years are whole-number texts or numbers, values
     numbers or numeric texts; anything else gives null.
     """
-    parsed = with_parsed_body(payloads.where(F.col("source_name").isin(*INDICATOR_SOURCES)))
     # A payload of the wrong shape yields no rows by itself: the typed lookup
     # of its entries is null and exploding null emits nothing. Filtering on
     # the reject reason here would only make Catalyst parse each body again
@@ -159,7 +167,7 @@ def parse_indicator_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]
         "payload_id", "source_name", F.try_parse_json(F.col("body")).alias("_v"))
     rows = reduce(lambda a, b: a.unionByName(b),
                   [_paged_rows(bodies), _keyed_rows(bodies), _odata_rows(bodies)])
-    return rows, payload_rejects(parsed)
+    return rows, payload_rejects(payloads.where(F.col("source_name").isin(*INDICATOR_SOURCES)))
 
 
 PLACE_COLUMNS = ["payload_id", "osm_id", "name", "latitude", "longitude", "data_type", "source",
@@ -174,7 +182,6 @@ def parse_place_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     responses keep only administrative boundaries. Rows need a name and
     valid coordinates.
     """
-    parsed = with_parsed_body(payloads.where(F.col("source_name").isin(*PLACE_SOURCES)))
     usable = payloads.where(F.col("source_name").isin(*PLACE_SOURCES)).select(
         "payload_id", "source_name", F.try_parse_json(F.col("body")).alias("_v"))
     e = usable.select("payload_id", "source_name",
@@ -199,7 +206,7 @@ def parse_place_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = rows.where((F.col("source") == OSM_PLACES) | (F.col("_boundary") == "administrative"))
     rows = rows.where(F.col("name").isNotNull() & F.col("latitude").between(-90.0, 90.0)
                       & F.col("longitude").between(-180.0, 180.0)).drop("_boundary")
-    return rows, payload_rejects(parsed)
+    return rows, payload_rejects(payloads.where(F.col("source_name").isin(*PLACE_SOURCES)))
 
 
 def flatten_json(payloads: DataFrame, id_col: str = "payload_id", body: str = "body",
