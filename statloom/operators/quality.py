@@ -120,11 +120,16 @@ def quality_issues(tables: Mapping[str, DataFrame], year_col: str = "year",
     return _union(frames).where(F.col("count") > 0)
 
 
+def _numeric_names(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if is_numeric_type(f.dataType, with_boolean=True)]
+
+
 def _profile(name: str, df: DataFrame, approx: bool = False, with_std: bool = False,
              mean_places: int = 2) -> DataFrame:
-    """Per-column profile of one table as rows (dataset, column, ...)."""
+    """Per-column profile of one table as rows (dataset, column, ...), without
+    the exact median, which ``_exact_medians`` adds for several tables at once."""
     fields = df.schema.fields
-    numeric = [f.name for f in fields if is_numeric_type(f.dataType, with_boolean=True)]
+    numeric = _numeric_names(df)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = col(f.name)
@@ -158,30 +163,54 @@ def _profile(name: str, df: DataFrame, approx: bool = False, with_std: bool = Fa
         if with_std:
             parts.append((round_half_even(F.col(f"c{i}_std"), mean_places) if isnum else none)
                          .alias("std"))
-        if approx:
-            parts.append((F.col(f"c{i}_med") if isnum else none).alias("median"))
+        parts.append((F.col(f"c{i}_med") if approx and isnum else none).alias("median"))
         rows.append(F.struct(*parts))
     prof = wide.select(F.col("_rows"), F.inline(F.array(*rows)))
     prof = prof.withColumn("null_pct", F.when(F.col("_rows") > 0, F.lit(100.0) * F.col("nulls")
                                               / F.col("_rows")))
-    if not approx:
-        if numeric:
-            vals = df.select(*[(nan_to_null(col(n).cast("double"))).alias(n) for n in numeric])
-            longv = long_values(vals, [], numeric, variable="column")
-            med = exact_quantiles(longv, ["column"], "value", [0.5], ["median"]).drop("n")
-            prof = prof.join(med, "column", "left")
-        else:
-            prof = prof.withColumn("median", none)
     return prof.select(F.lit(name).alias("dataset"), "column", "data_type", "non_null", "nulls",
                        "null_pct", "distinct", "min", "max", "mean",
                        *(["std"] if with_std else []), "median")
 
 
+def _exact_medians(tables: Mapping[str, DataFrame]) -> DataFrame | None:
+    """Exact median of every numeric column of every table, in one plan.
+
+    The numeric columns of all tables are stacked into one long table keyed by
+    (dataset, column), so the size check and the quantile step run once
+    however many tables are profiled. None when no table has a number column.
+    """
+    parts = []
+    for name, df in tables.items():
+        numeric = _numeric_names(df)
+        if numeric:
+            vals = df.select(*[(nan_to_null(col(n).cast("double"))).alias(n) for n in numeric])
+            parts.append(long_values(vals, [], numeric, variable="column")
+                         .select(F.lit(name).alias("dataset"), "column", "value"))
+    if not parts:
+        return None
+    return exact_quantiles(_union(parts), ["dataset", "column"], "value", [0.5],
+                           ["_median"]).drop("n")
+
+
+def _profiles(tables: Mapping[str, DataFrame], approx: bool = False, with_std: bool = False,
+              mean_places: int = 2) -> DataFrame:
+    prof = _union([_profile(n, df, approx, with_std, mean_places) for n, df in tables.items()])
+    if approx:
+        return prof
+    med = _exact_medians(tables)
+    if med is None:
+        return prof
+    cols = prof.columns
+    return (prof.join(med, ["dataset", "column"], "left")
+            .withColumn("median", F.col("_median")).select(*cols))
+
+
 def data_dictionary(tables: Mapping[str, DataFrame], approx: bool = False) -> DataFrame:
     """Per table and column: type, null counts, distinct count and, for numbers,
     min, max, mean (2 places) and median. ``approx`` trades exact distinct
     counts and medians for bounded-memory sketches."""
-    return _union([_profile(n, df, approx=approx) for n, df in tables.items()])
+    return _profiles(tables, approx=approx)
 
 
 def column_profile(df: DataFrame, name: str = "table") -> DataFrame:
@@ -194,7 +223,7 @@ def column_profile(df: DataFrame, name: str = "table") -> DataFrame:
     for t, n in counts.items():
         cond = F.col("data_type") == t
         type_count = F.when(cond, F.lit(n)) if type_count is None else type_count.when(cond, F.lit(n))
-    prof = _profile(name, df, with_std=True, mean_places=3)
+    prof = _profiles({name: df}, with_std=True, mean_places=3)
     return prof.drop("dataset").withColumn("type_count", type_count)
 
 
