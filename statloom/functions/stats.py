@@ -48,6 +48,19 @@ def long_values(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     return out.where(F.col(value).isNotNull()) if drop_null else out
 
 
+def sample_std(c) -> Column:
+    """Sample standard deviation (n - 1) of an aggregate group; null under two
+    values and exactly 0 when every value is equal.
+
+    Partial moments merged from several tasks leave residues near 1e-14 for a
+    constant group, and the merge order decides them; testing min = max makes
+    the zero exact however the rows are partitioned, so ratios over the std
+    (such as a coefficient of variation) stay null for constant groups.
+    """
+    return F.when(F.min(c) == F.max(c), F.when(F.count(c) >= 2, F.lit(0.0))) \
+        .otherwise(F.stddev_samp(c))
+
+
 def pearson(sxy: Column, sxx: Column, syy: Column, n: Column, x_const: Column,
             y_const: Column) -> Column:
     """Pearson coefficient from co-moments; null for n < 2 or a constant side.

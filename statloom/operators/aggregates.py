@@ -18,7 +18,7 @@ from statloom.functions import sqltext as _q
 from statloom.functions.columns import (col, double_columns, norm_key, safe_div,
                                         threshold_label, valid_year)
 from statloom.functions.ranks import exact_quantiles, gini_by
-from statloom.functions.stats import long_values, stacked
+from statloom.functions.stats import long_values, sample_std, stacked
 
 # Trend direction labels by average annual growth in percent, highest band first.
 TREND_BANDS = [(5.0, "strong_rise"), (1.0, "moderate_rise"), (-1.0, "stable"),
@@ -104,7 +104,7 @@ def _describe_long(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """count, mean, median, sample std, min, max and sum of ``value`` per key."""
     basic = long_df.groupBy(*keys).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+        sample_std("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"), F.sum("value").alias("sum"))
     med = exact_quantiles(long_df, keys, "value", [0.5], ["median"]).drop("n")
     return basic.join(med, list(keys), "left")
@@ -124,7 +124,7 @@ def spatial_distribution(panel: DataFrame, keys: Sequence[str] = ("country_code"
 
 def area_means(panel: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Mean and sample std of each measure per area, one row per area and measure."""
-    return stacked(panel, keys, measures, {"mean": F.avg, "std": F.stddev_samp})
+    return stacked(panel, keys, measures, {"mean": F.avg, "std": sample_std})
 
 
 def disparity_metrics(panel: DataFrame, group: Sequence[str] = ("country_code",),
@@ -140,7 +140,7 @@ def disparity_metrics(panel: DataFrame, group: Sequence[str] = ("country_code",)
              .where(F.col("mean").isNotNull()))
     keys = g + ["variable"]
     stats = means.groupBy(*keys).agg(
-        F.stddev_samp("mean").alias("_sd"), F.avg("mean").alias("mean"),
+        sample_std("mean").alias("_sd"), F.avg("mean").alias("mean"),
         F.max("mean").alias("max"), F.min("mean").alias("min"),
         F.count("mean").alias("regions"))
     gini = gini_by(means, keys, "mean").drop("n")
@@ -264,7 +264,7 @@ def trend_band(panel: DataFrame, time_col: str = "year", measures: Sequence[str]
     """Mean and a one-std band per period for the first ``first_k`` measures."""
     ms = measures_of(panel, measures)[:first_k]
     s = stacked(with_valid_year(panel, time_col), [time_col], ms,
-                {"mean": F.avg, "std": F.stddev_samp, "count": F.count})
+                {"mean": F.avg, "std": sample_std, "count": F.count})
     return (s.where(F.col("count") > 0)
             .select("variable", time_col, "mean",
                     (F.col("mean") - F.col("std")).alias("lower"),

@@ -20,7 +20,7 @@ from statloom.functions.columns import (col, double_columns, first_match, is_flo
                                         is_numeric_type, is_temporal_type, nan_to_null,
                                         round_half_even, valid_year)
 from statloom.functions.ranks import exact_quantiles
-from statloom.functions.stats import iqr_fences, long_values
+from statloom.functions.stats import iqr_fences, long_values, sample_std
 
 # Share of null cells above which a column is reported as mostly empty.
 HIGH_NULL_SHARE = 0.5
@@ -143,7 +143,7 @@ def _profile(name: str, df: DataFrame, approx: bool = False, with_std: bool = Fa
             aggs += [F.min(v).alias(f"c{i}_min"), F.max(v).alias(f"c{i}_max"),
                      F.avg(v).alias(f"c{i}_mean")]
             if with_std:
-                aggs.append(F.stddev_samp(v).alias(f"c{i}_std"))
+                aggs.append(sample_std(v).alias(f"c{i}_std"))
             if approx:
                 aggs.append(F.percentile_approx(v, 0.5, 10000).cast("double")
                             .alias(f"c{i}_med"))

@@ -22,7 +22,7 @@ from statloom.session import new_run_dir
 from statloom.sources import payloads as pl
 from statloom.sources import web
 from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, OBSERVATIONS, PLACES, RUN_LOG,
-                                     WEB_PAGES, export_csv_with_bom, read_bodies, read_table,
+                                     WEB_PAGES, export_csv_with_bom, read_bodies, read_rows,
                                      write_table)
 from statloom.streaming import jobs as streams
 
@@ -155,7 +155,7 @@ def publish_star(spark: SparkSession, base: str, out: str | None = None) -> Data
     out = out or new_run_dir(spark, "star")
     write_table(queries.fact_table(spark, base), f"{out}/fact_table")
     fact = spark.read.parquet(f"{out}/fact_table")
-    panel = read_table(spark, base, COMMUNE_PANEL)
+    panel = read_rows(spark, base, COMMUNE_PANEL)
     tables = {
         "dim_time": star.dim_time(fact),
         "dim_geography": star.dim_geography(panel),

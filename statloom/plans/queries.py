@@ -22,7 +22,7 @@ from statloom.sources import payloads as pl
 from statloom.sources import web
 from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, COUNTRY_CODES,
                                      INDICATOR_CATALOG, OBSERVATIONS, PLACES, RUN_LOG, WEB_PAGES,
-                                     read_bodies, read_table, write_table)
+                                     read_bodies, read_rows, read_table, write_table)
 
 PROFILE_TABLES = (OBSERVATIONS, PLACES, COMMUNE_PANEL)
 ALL_TABLES = (OBSERVATIONS, PLACES, COMMUNE_PANEL, RUN_LOG, API_PAYLOADS, WEB_PAGES)
@@ -33,19 +33,19 @@ def _now() -> dt.datetime:
 
 
 def panel(spark, base) -> DataFrame:
-    return read_table(spark, base, COMMUNE_PANEL)
+    return read_rows(spark, base, COMMUNE_PANEL)
 
 
 def observations(spark, base) -> DataFrame:
-    return read_table(spark, base, OBSERVATIONS)
+    return read_rows(spark, base, OBSERVATIONS)
 
 
 def places(spark, base) -> DataFrame:
-    return read_table(spark, base, PLACES)
+    return read_rows(spark, base, PLACES)
 
 
 def _tables(spark, base, names):
-    return {n: read_table(spark, base, n) for n in names}
+    return {n: read_rows(spark, base, n) for n in names}
 
 
 # ------------------------------------------------------------------ aggregates
@@ -367,7 +367,7 @@ def methodology_log(spark: SparkSession, base: str, started: dt.datetime | None
 
 
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return quality.run_metrics(read_table(spark, base, RUN_LOG))
+    return quality.run_metrics(read_rows(spark, base, RUN_LOG))
 
 
 # ------------------------------------------------------------------ series

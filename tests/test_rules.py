@@ -79,6 +79,21 @@ def test_disparity_metrics_example(spark):
     assert r["regions"] == 2
 
 
+def test_constant_group_std_is_exact_over_partitions(spark):
+    # A value that is not exact in binary, spread over several tasks so the
+    # partial moments are merged in some order.
+    rows = [{"country_code": "X", "year": 2000 + i, "region": "A", "commune_code": f"c{i}",
+             "surface_area_km2": 81.05} for i in range(12)]
+    rows.append({"country_code": "X", "year": 2000, "region": "B", "commune_code": "b",
+                 "surface_area_km2": 5.0})
+    spread_panel = panel(spark, rows).repartition(6)
+    out = by_key(agg.spatial_distribution(spread_panel), "country_code", "region", "variable")
+    a = out[("X", "a", "surface_area_km2")]
+    assert a["std"] == 0.0 and a["cv"] is None and a["count"] == 12
+    b = out[("X", "b", "surface_area_km2")]
+    assert b["std"] is None and b["cv"] is None
+
+
 def test_zscore_example(spark):
     rows = [{"country_code": "X", "commune_code": "c", "gdp": 0.0}] * 10
     rows += [{"country_code": "X", "commune_code": "c", "gdp": 11.0}]
