@@ -239,6 +239,29 @@ def mask_columns(df: DataFrame, columns: Sequence[str], min_count: int = OUTLIER
     return masked.drop(*[f"_m{i}" for i in range(len(flags))]), counts
 
 
+def masked_cell_counts(before: DataFrame, after: DataFrame, columns: Sequence[str]
+                       ) -> DataFrame:
+    """Cells that masking nulled, per column, from a table before and after it.
+
+    Masking keeps every row and only turns values (and NaN) into null, so the
+    masked cells of a column are its values present before (not null, not
+    NaN) minus those present after. One aggregate over each table.
+    """
+    cols = list(columns)
+    if not cols:
+        return before.sparkSession.createDataFrame([], "column string, masked_cells bigint")
+
+    def present(df: DataFrame, prefix: str) -> DataFrame:
+        return df.agg(*[F.count(nan_to_null(col(c))).alias(f"{prefix}{i}")
+                        for i, c in enumerate(cols)])
+
+    both = present(before, "_b").join(present(after, "_a"), how="inner", on=F.lit(True))
+    return both.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"),
+                 (F.col(f"_b{i}") - F.col(f"_a{i}")).alias("masked_cells"))
+        for i, c in enumerate(cols)])))
+
+
 # ---------------------------------------------------------------- filters
 
 def filter_indicator_rows(df: DataFrame, value: str = "value", year: str = "year",
@@ -344,21 +367,35 @@ class CleaningReport:
     types_converted: dict[str, str] = field(default_factory=dict)
 
 
-def clean_observations(obs: DataFrame, by: Sequence[str] = ("indicator_code",)) -> DataFrame:
-    """Dedupe, trim text, mask outliers per indicator, keep valid values and years.
+def dedupe_text(df: DataFrame) -> DataFrame:
+    """Exact repeated rows once, then text trimmed (blank becomes null)."""
+    return clean_text(df.distinct())
 
-    Returns the cleaned rows plus two flag columns used by the report:
-    ``_masked`` (the value was nulled as an outlier) and ``_kept`` (the row
-    passes the value and year rule). ``cleaned_rows`` drops them.
+
+def flag_observations(trimmed: DataFrame, by: Sequence[str] = ("indicator_code",)
+                      ) -> DataFrame:
+    """Mask outliers per indicator and flag the rows that keep a valid value and year.
+
+    Adds ``_masked`` (the value was nulled as an outlier) and ``_kept`` (the
+    row passes the value and year rule); ``cleaned_rows`` drops them. Jobs
+    pass a written ``dedupe_text`` table, so the fences and the masking read
+    it instead of repeating the full-table ``distinct``.
     """
-    deduped = obs.distinct()
-    trimmed = clean_text(deduped)
     masked = mask_outliers(trimmed, "value", by, flag="_masked")
     v, y = F.col("value"), F.col("year")
     keep = (v.isNotNull() & (v >= 0) & y.isNotNull() & y.between(MIN_YEAR, MAX_FILTER_YEAR))
     return masked.withColumn("_kept", F.coalesce(keep, F.lit(False)))
 
 
+def clean_observations(obs: DataFrame, by: Sequence[str] = ("indicator_code",)) -> DataFrame:
+    """Dedupe, trim text, mask outliers per indicator, keep valid values and years.
+
+    Returns the cleaned rows plus the ``_masked`` and ``_kept`` flags of
+    ``flag_observations``.
+    """
+    return flag_observations(dedupe_text(obs), by)
+
+
 def cleaned_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where("_kept").drop("_masked", "_kept")
 

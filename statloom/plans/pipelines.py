@@ -62,7 +62,9 @@ def ingest_run(spark: SparkSession, base: str, out: str | None = None) -> DataFr
             logs.append(_log_row(spark, f"ingest:{name}", t0, 0, False, str(exc)[:2000]))
 
     write_table(quality.quality_issues({"indicators": raw}), f"{out}/quality/before")
-    write_table(cleaning.clean_observations(raw), f"{out}/_flagged")
+    write_table(cleaning.dedupe_text(raw), f"{out}/_deduped")
+    write_table(cleaning.flag_observations(spark.read.parquet(f"{out}/_deduped")),
+                f"{out}/_flagged")
     flagged = spark.read.parquet(f"{out}/_flagged")
     cleaned = cleaning.cleaned_rows(flagged)
     themed = series.consolidate_themes(cleaned).select(*INGEST_COLUMNS)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.columns import clean_str, col, norm_key
+from statloom.functions.columns import clean_str, col, double_columns, norm_key
 from statloom.operators import aggregates as agg
 from statloom.operators import cleaning, correlation, indicators, measures, quality, series
 from statloom.plans import findings, star
@@ -283,11 +283,16 @@ def compact_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_observations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Clean the long indicator rows; writes the cleaned table and a per-source report."""
+    """Clean the long indicator rows; writes the cleaned table and a per-source report.
+
+    The deduplicated, trimmed rows are written first, so the outlier fences
+    and the masking read them rather than each repeating the ``distinct``.
+    """
     out = out or new_run_dir(spark, "clean_observations")
     raw = observations(spark, base)
+    write_table(cleaning.dedupe_text(raw), f"{out}/_deduped")
     flagged_path = f"{out}/_flagged"
-    write_table(cleaning.clean_observations(raw), flagged_path)
+    write_table(cleaning.flag_observations(spark.read.parquet(f"{out}/_deduped")), flagged_path)
     flagged = spark.read.parquet(flagged_path)
     write_table(cleaning.cleaned_rows(flagged), f"{out}/observations")
     write_table(cleaning.cleaning_summary(raw, flagged), f"{out}/cleaning_report")
@@ -300,21 +305,33 @@ def cleaning_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_commune_panel(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Standard cleaning of the panel; writes the panel and its cleaning report."""
+    """Standard cleaning of the panel; writes the panel and its cleaning report.
+
+    The deduplicated, trimmed panel is written once and every later step
+    reads it: the sparse-column shares, the outlier fences and the report
+    would otherwise each repeat the full-table ``distinct``. Masked cells are
+    counted as values present before masking (not null, not NaN) minus values
+    present after it, from two scans, so the fences are computed only once.
+    """
     out = out or new_run_dir(spark, "clean_commune_panel")
     p = panel(spark, base)
-    cleaned, counts, dropped = cleaning.clean_panel(p)
-    write_table(cleaned, f"{out}/commune_panel")
-    report = counts.select(F.lit("masked_cells").alias("item"), "column",
-                           F.col("masked_cells").alias("count"))
-    dups = p.agg((F.count(F.lit(1)) - F.lit(0)).alias("_n")).join(
-        quality.distinct_row_count(p), how="inner", on=F.lit(True)).select(
+    write_table(cleaning.clean_text(p.distinct()), f"{out}/_deduped")
+    deduped = spark.read.parquet(f"{out}/_deduped")
+    kept, dropped = cleaning.drop_sparse_columns(deduped)
+    measures = double_columns(kept)
+    masked, _ = cleaning.mask_columns(kept, measures)
+    write_table(masked, f"{out}/commune_panel")
+    cleaned = spark.read.parquet(f"{out}/commune_panel")
+    report = cleaning.masked_cell_counts(kept, cleaned, measures).select(
+        F.lit("masked_cells").alias("item"), "column", F.col("masked_cells").alias("count"))
+    dups = p.agg(F.count(F.lit(1)).alias("_n")).join(
+        deduped.agg(F.count(F.lit(1)).alias("_d")), how="inner", on=F.lit(True)).select(
         F.lit("duplicates_removed").alias("item"), F.lit(None).cast("string").alias("column"),
-        (F.col("_n") - F.col("distinct_rows")).alias("count"))
+        (F.col("_n") - F.col("_d")).alias("count"))
     drops = spark.createDataFrame([("column_dropped", c, 1) for c in dropped],
                                   "item string, column string, count bigint")
     write_table(dups.unionByName(report).unionByName(drops), f"{out}/cleaning_report")
-    return spark.read.parquet(f"{out}/commune_panel")
+    return cleaned
 
 
 # ------------------------------------------------------------------ quality

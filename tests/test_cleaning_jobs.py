@@ -1,0 +1,93 @@
+"""The panel cleaning job checked against a brute-force version in plain Python.
+
+The job runs over the odd-rows tables (repeated rows, padded names, nulls and
+outliers) and writes its panel and report into a scratch folder. Rows are
+compared as multisets; None and NaN stay distinct, as they do in Spark.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import numpy as np
+
+from statloom.functions.columns import WHITESPACE
+from statloom.operators import cleaning
+from statloom.operators.cleaning import OUTLIER_MIN_VALUES, SPARSE_SHARE
+from statloom.plans import queries as q
+
+
+def _is_nan(v) -> bool:
+    return isinstance(v, float) and math.isnan(v)
+
+
+def _brute_force(rows, columns, types):
+    # 1. exact repeats once, NaN equal to NaN as in a grouping
+    seen, deduped = set(), []
+    for r in rows:
+        key = tuple("NaN" if _is_nan(v) else v for v in r)
+        if key not in seen:
+            seen.add(key)
+            deduped.append(list(r))
+    # 2. trim text, blank to null
+    for r in deduped:
+        for i, c in enumerate(columns):
+            if types[c] == "string" and r[i] is not None:
+                r[i] = r[i].strip(WHITESPACE) or None
+    # 3. drop columns more than 70% null (NaN is a value)
+    n = len(deduped)
+    dropped = [c for i, c in enumerate(columns)
+               if n and sum(r[i] is None for r in deduped) / n > SPARSE_SHARE]
+    keep = [i for i, c in enumerate(columns) if c not in dropped]
+    # 4. fences per double column over all rows; NaN becomes null
+    masked = {}
+    for i in keep:
+        c = columns[i]
+        if types[c] != "double":
+            continue
+        vals = [r[i] for r in deduped if r[i] is not None and not _is_nan(r[i])]
+        lo = hi = None
+        if len(vals) >= OUTLIER_MIN_VALUES:
+            q1, q3 = np.percentile(vals, [25, 75])
+            lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        hits = 0
+        for r in deduped:
+            v = r[i]
+            if v is None or _is_nan(v):
+                r[i] = None
+            elif lo is not None and (v < lo or v > hi):
+                r[i] = None
+                hits += 1
+        masked[c] = hits
+    cleaned = [tuple(r[i] for i in keep) for r in deduped]
+    return cleaned, [columns[i] for i in keep], len(rows) - n, dropped, masked
+
+
+def test_clean_commune_panel_matches_brute_force(spark, odd_dir, scratch):
+    raw = spark.read.parquet(f"{odd_dir}/commune_panel.parquet")
+    types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
+    want_rows, want_cols, dups, dropped, masked = _brute_force(
+        [tuple(r) for r in raw.collect()], raw.columns, types)
+
+    got = q.clean_commune_panel(spark, odd_dir, scratch)
+    assert got.columns == want_cols
+    assert Counter(tuple(r) for r in got.collect()) == Counter(want_rows)
+
+    report = spark.read.parquet(f"{scratch}/cleaning_report").collect()
+    items = {(r.item, r.column): r["count"] for r in report}
+    assert items[("duplicates_removed", None)] == dups
+    assert {c for (i, c) in items if i == "column_dropped"} == set(dropped)
+    assert {c: n for (i, c), n in items.items() if i == "masked_cells"} == masked
+    assert dups > 0 and sum(masked.values()) > 0
+
+
+def test_clean_observations_job_equals_one_plan(spark, odd_dir, scratch):
+    raw = spark.read.parquet(f"{odd_dir}/observations.parquet")
+    flagged = cleaning.clean_observations(raw)
+    want = Counter(tuple(r) for r in cleaning.cleaned_rows(flagged).collect())
+    got = q.clean_observations(spark, odd_dir, scratch)
+    assert Counter(tuple(r) for r in got.collect()) == want
+    report = spark.read.parquet(f"{scratch}/cleaning_report")
+    assert Counter(tuple(r) for r in report.collect()) == Counter(
+        tuple(r) for r in cleaning.cleaning_summary(raw, flagged).collect())
