@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,9 +51,23 @@ def _row_key(df: DataFrame):
     return out
 
 
-def distinct_row_count(df: DataFrame) -> DataFrame:
-    """One row with the number of distinct rows, nulls equal to nulls."""
-    return df.select(*_row_key(df)).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+COPIES = "_copies"
+
+
+def row_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows with how many times each occurs, nulls equal to nulls.
+
+    Statistics that need both per-row facts and the duplicate count are sums
+    over this table weighted by the copies, so the input is scanned once and
+    shuffled once; the map side of the grouping already merges repeats.
+    """
+    return df.select(*_row_key(df)).groupBy(*[col(c) for c in df.columns]).agg(
+        F.count(F.lit(1)).alias(COPIES))
+
+
+def _weighted(cond) -> Column:
+    """Rows of the original table meeting ``cond``, summed over ``row_copies``."""
+    return F.sum(F.when(cond, F.col(COPIES)).otherwise(F.lit(0))).cast("long")
 
 
 def null_cells_expr(df: DataFrame):
@@ -61,15 +75,28 @@ def null_cells_expr(df: DataFrame):
                   [F.count_if(col(c).isNull()) for c in df.columns], F.lit(0).cast("long"))
 
 
+def _weighted_null_cells(columns) -> Column:
+    per_row = reduce(lambda a, b: a + b,
+                     [F.when(col(c).isNull(), F.lit(1)).otherwise(F.lit(0)) for c in columns],
+                     F.lit(0))
+    return F.sum(per_row * F.col(COPIES)).cast("long")
+
+
 def dataset_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per non-empty table: rows, columns, nulls, type counts and duplicate rows."""
+    """Per non-empty table: rows, columns, nulls, type counts and duplicate rows.
+
+    One pass per table over ``row_copies``: rows are the summed copies,
+    distinct rows the groups, null cells the copies-weighted nulls per row.
+    """
     frames = []
     for name, df in tables.items():
         ncols = len(df.columns)
         numeric = sum(1 for f in df.schema.fields if is_numeric_type(f.dataType))
         dates = sum(1 for f in df.schema.fields if is_temporal_type(f.dataType))
-        stats = df.agg(F.count(F.lit(1)).alias("rows"), null_cells_expr(df).alias("_nulls"))
-        frames.append(stats.join(distinct_row_count(df), how="inner", on=F.lit(True)).select(
+        stats = row_copies(df).agg(F.sum(COPIES).cast("long").alias("rows"),
+                                   F.count(F.lit(1)).alias("distinct_rows"),
+                                   _weighted_null_cells(df.columns).alias("_nulls"))
+        frames.append(stats.where(F.col("rows").isNotNull()).select(
             F.lit(name).alias("dataset"), "rows", F.lit(ncols).alias("columns"),
             (F.col("_nulls") > 0).alias("has_nulls"),
             (F.lit(100.0) * F.col("_nulls") / (F.col("rows") * F.lit(ncols))).alias("null_pct"),
@@ -94,17 +121,21 @@ def completeness_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def quality_issues(tables: Mapping[str, DataFrame], year_col: str = "year",
                    lo: int = 1900, hi: int = 2025) -> DataFrame:
-    """Duplicate rows, mostly empty columns and implausible years, one row each."""
+    """Duplicate rows, mostly empty columns and implausible years, one row each.
+
+    One pass per table over ``row_copies``, every count weighted by copies.
+    """
     frames = []
     for name, df in tables.items():
         cols = df.columns
-        checks = [F.count(F.lit(1)).alias("_rows")]
-        checks += [F.count_if(col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
+        checks = [F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("_rows"),
+                  F.count(F.lit(1)).alias("distinct_rows")]
+        checks += [_weighted(col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
         has_year = year_col in cols
         if has_year:
             y = col(year_col)
-            checks.append(F.count_if(y.isNotNull() & ~y.between(lo, hi)).alias("_bad_year"))
-        stats = df.agg(*checks).join(distinct_row_count(df), how="inner", on=F.lit(True))
+            checks.append(_weighted(y.isNotNull() & ~y.between(lo, hi)).alias("_bad_year"))
+        stats = row_copies(df).agg(*checks)
         issues = [F.struct(F.lit("duplicate_rows").alias("issue"),
                            F.lit(None).cast("string").alias("column"),
                            (F.col("_rows") - F.col("distinct_rows")).alias("count"))]

@@ -117,3 +117,44 @@ def test_empty_table_profile(spark):
     rows = quality.data_dictionary({"none": empty}).collect()
     assert {r.column for r in rows} == {"v", "t"}
     assert all(r.non_null == 0 and r.null_pct is None and r.median is None for r in rows)
+
+
+def _row_key(r):
+    return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r)
+
+
+def test_dataset_summary_and_issues_match_brute_force(spark):
+    years = [("a", 1850, 1.0), ("a", 1850, 1.0), ("b", None, None), ("c", 2031, float("nan")),
+             ("c", 2031, float("nan")), (None, 2000, None), ("d", 2010, None)]
+    schema = "name string, year int, amount double"
+    tables = {"facts": spark.createDataFrame(ROWS, SCHEMA),
+              "years": spark.createDataFrame(years, schema),
+              "none": spark.createDataFrame([], schema)}
+    raw = {"facts": ROWS, "years": years, "none": []}
+    summary = {r.dataset: r for r in quality.dataset_summary(tables).collect()}
+    assert set(summary) == {"facts", "years"}
+    issues = {(r.dataset, r.issue, r.column): r["count"]
+              for r in quality.quality_issues(tables).collect()}
+    want_issues = {}
+    for name, rows in raw.items():
+        ncols = len(tables[name].columns)
+        nulls = sum(v is None for r in rows for v in r)
+        dups = len(rows) - len({_row_key(r) for r in rows})
+        if rows:
+            s = summary[name]
+            assert (s.rows, s.columns, s.has_nulls, s.duplicate_rows) == (
+                len(rows), ncols, nulls > 0, dups)
+            assert s.null_pct == pytest.approx(100.0 * nulls / (len(rows) * ncols))
+        if dups:
+            want_issues[(name, "duplicate_rows", None)] = dups
+        for i, c in enumerate(tables[name].columns):
+            n = sum(r[i] is None for r in rows)
+            if rows and n > 0.5 * len(rows):
+                want_issues[(name, "high_nulls", c)] = n
+        if "year" in tables[name].columns:
+            i = tables[name].columns.index("year")
+            bad = sum(r[i] is not None and not 1900 <= r[i] <= 2025 for r in rows)
+            if bad:
+                want_issues[(name, "year_out_of_range", "year")] = bad
+    assert issues == want_issues
+    assert summary["facts"].numeric_columns == 3 and summary["facts"].date_columns == 0
