@@ -50,15 +50,25 @@ def _winner_fields(df: DataFrame):
 
 def current_values(obs: DataFrame, countries: DataFrame) -> DataFrame:
     """One current value per series-year; the latest collected row wins, a tie
-    going to the largest obs_id. ``revisions`` counts the other obs_ids."""
-    h = harmonize_country_codes(obs.distinct(), countries)
+    going to the largest obs_id. ``revisions`` counts the other obs_ids.
+
+    Two aggregates instead of a full-row ``distinct``: per series-year and
+    obs_id, copies collapse to one row; per series-year, the winner is picked
+    and the obs_ids counted. The narrow rows are hashed once by series-year,
+    which already groups both aggregates, so the plan has a single shuffle. A
+    series-year holds only its restatements and copies, and a country with
+    many series spreads over many tasks.
+    """
+    h = harmonize_country_codes(obs, countries)
     rows = h.where(F.col("iso3").isNotNull() & F.col("year").isNotNull()).select(
         *[col(k) for k in SERIES_KEYS], nan_to_null(col("value")).alias("value"),
         "obs_id", "collected_at")
-    return rows.groupBy(*SERIES_KEYS).agg(
-        F.max_by(F.struct("value", "obs_id", "collected_at"),
-                 F.struct("collected_at", "obs_id")).alias("_w"),
-        F.count_distinct("obs_id").alias("_ids")).select(
+    cand = F.struct("value", "obs_id", "collected_at")
+    rank = F.struct("collected_at", "obs_id")
+    per_id = rows.repartition(*SERIES_KEYS).groupBy(*SERIES_KEYS, "obs_id").agg(F.max_by(cand, rank).alias("_c"))
+    return per_id.groupBy(*SERIES_KEYS).agg(
+        F.max_by(F.col("_c"), F.struct("_c.collected_at", "_c.obs_id")).alias("_w"),
+        F.count("obs_id").alias("_ids")).select(
         *SERIES_KEYS, "_w.value", "_w.obs_id", "_w.collected_at",
         (F.col("_ids") - 1).cast("long").alias("revisions"))
 
