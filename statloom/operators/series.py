@@ -115,8 +115,14 @@ def growth_rates(obs: DataFrame) -> DataFrame:
     area_code), rows ordered by year, collected_at and obs_id. ``cagr`` counts
     rows, not years, and is null unless both ends are positive.
     """
-    rows = filter_indicator_rows(obs).distinct().withColumn(
-        "country_code", F.upper(trim_ws(col("country_code"))))
+    # The series key is added before the distinct: as a function of
+    # country_code it leaves the distinct rows unchanged, and hashing by the
+    # series once then serves both the distinct and the window.
+    keys = ["indicator_code", "_series_cc", "area_code"]
+    rows = (filter_indicator_rows(obs)
+            .withColumn("_series_cc", F.upper(trim_ws(col("country_code"))))
+            .repartition(*keys).distinct()
+            .drop("country_code").withColumnRenamed("_series_cc", "country_code"))
     keys = ["indicator_code", "country_code", "area_code"]
     w = Window.partitionBy(*keys).orderBy("year", "collected_at", "obs_id")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
