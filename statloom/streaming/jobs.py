@@ -22,11 +22,15 @@ GEO_COLUMNS = ["osm_id", "name", "latitude", "longitude", "data_type", "place_ty
                "population", "country_code"]
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
+def _base_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _is_single_file(batch: DataFrame, path: str) -> bool:
+    """Whether a table path names one file rather than a folder of parts:
+    a single file is the only input file and carries the path's own name."""
+    files = batch.inputFiles()
+    return len(files) == 1 and _base_name(files[0]) == _base_name(path)
 
 
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -35,11 +39,11 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     A table folder is watched for new files. A table stored as a single file
     is watched through its parent folder, filtered to that file name.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _is_dir(spark, path):
+    if not _is_single_file(batch, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
