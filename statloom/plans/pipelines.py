@@ -171,10 +171,17 @@ def publish_star(spark: SparkSession, base: str, out: str | None = None) -> Data
     disp = spark.read.parquet(f"{out}/regional_disparities")
     write_table(findings.priority_actions(trends, disp).drop("_order"),
                 f"{out}/priority_actions")
-    for name in ["fact_table", *tables, "priority_actions"]:
-        df = spark.read.parquet(f"{out}/{name}")
-        if df.limit(1).count() > 0:
-            export_csv_with_bom(df, f"{out}/export/{name}")
+    names = ["fact_table", *tables, "priority_actions"]
+    written = {n: spark.read.parquet(f"{out}/{n}") for n in names}
+    # One job finds the non-empty tables: each contributes at most one row.
+    probes = [df.limit(1).select(F.lit(n).alias("name")) for n, df in written.items()]
+    probe = probes[0]
+    for p in probes[1:]:
+        probe = probe.unionByName(p)
+    non_empty = {r.name for r in probe.collect()}
+    for name in names:
+        if name in non_empty:
+            export_csv_with_bom(written[name], f"{out}/export/{name}")
     return fact
 
 

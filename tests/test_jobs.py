@@ -1,13 +1,16 @@
-"""The panel cleaning job checked against a brute-force version in plain Python.
+"""Jobs that write tables, run over the odd-rows tables into a scratch folder.
 
-The job runs over the odd-rows tables (repeated rows, padded names, nulls and
-outliers) and writes its panel and report into a scratch folder. Rows are
-compared as multisets; None and NaN stay distinct, as they do in Spark.
+The panel cleaning job is checked against a brute-force version in plain
+Python (repeated rows, padded names, nulls and outliers; None and NaN stay
+distinct, as they do in Spark), the observation cleaning job against the same
+steps as one plan, and the publish job by its exported files.
 """
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -15,6 +18,7 @@ import numpy as np
 from statloom.functions.columns import WHITESPACE
 from statloom.operators import cleaning
 from statloom.operators.cleaning import OUTLIER_MIN_VALUES, SPARSE_SHARE
+from statloom.plans import pipelines
 from statloom.plans import queries as q
 
 
@@ -91,3 +95,21 @@ def test_clean_observations_job_equals_one_plan(spark, odd_dir, scratch):
     report = spark.read.parquet(f"{scratch}/cleaning_report")
     assert Counter(tuple(r) for r in report.collect()) == Counter(
         tuple(r) for r in cleaning.cleaning_summary(raw, flagged).collect())
+
+
+def test_publish_star_exports_non_empty_tables(spark, odd_dir, scratch):
+    fact = pipelines.publish_star(spark, odd_dir, scratch)
+    written = {n: spark.read.parquet(f"{scratch}/{n}").count()
+               for n in ("fact_table", "dim_time", "dim_geography", "dim_indicators",
+                         "key_trends", "regional_disparities", "priority_actions")}
+    assert written["fact_table"] == fact.count() > 0
+    assert set(os.listdir(f"{scratch}/export")) == {n for n, rows in written.items() if rows}
+    for name, rows in written.items():
+        if not rows:
+            continue
+        parts = sorted(glob.glob(f"{scratch}/export/{name}/part-*.csv"))
+        with open(parts[0], encoding="utf-8") as fh:
+            assert fh.read(1) == "\ufeff"
+        back = spark.read.option("header", True).option("multiLine", True) \
+            .csv(f"{scratch}/export/{name}")
+        assert back.count() == rows
