@@ -67,21 +67,38 @@ def fits_one_task(vals: DataFrame, g: Sequence[str], limit: int) -> bool:
     return limit > 0 and largest_group_distinct(vals, g) * DISTINCT_MARGIN <= limit
 
 
+def columns_fit_one_task(df: DataFrame, g: Sequence[str], value_cols: Sequence[str],
+                         limit: int = ONE_TASK_DISTINCT) -> bool:
+    """``fits_one_task`` for several value columns of the same groups, in one
+    aggregate: the largest distinct count of any column in any group decides."""
+    if limit <= 0:
+        return False
+    per_group = df.groupBy(*_keys(g)).agg(*[
+        F.approx_count_distinct(c, DISTINCT_RSD).alias(f"_d{i}")
+        for i, c in enumerate(value_cols)])
+    row = per_group.agg(F.greatest(*[F.max(f"_d{i}") for i in range(len(value_cols))],
+                                   F.lit(0))).first()
+    return int(row[0] or 0 if row else 0) * DISTINCT_MARGIN <= limit
+
+
 def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                splits: int = DEFAULT_SPLITS, one_task_limit: int = ONE_TASK_DISTINCT
-                ) -> DataFrame:
+                splits: int = DEFAULT_SPLITS, one_task_limit: int = ONE_TASK_DISTINCT,
+                fits: bool | None = None) -> DataFrame:
     """One row per group and distinct non-null value.
 
     Columns: the group columns, ``value``, ``copies`` (rows holding the value),
     ``below`` (rows of the group with a smaller value), ``n`` (non-null rows of
     the group) and ``range_id``. NaN counts as missing. ``one_task_limit`` = 0
-    always takes the range-split plan.
+    always takes the range-split plan. ``fits`` passes a size decision already
+    made for these groups (as by ``fits_one_task``), skipping the check.
     """
     g = list(group_cols)
     if not g:
         df, g = df.withColumn(ALL, F.lit(0)), [ALL]
     vals = _values(df, g, value_col)
-    if fits_one_task(vals, g, one_task_limit):
+    if fits is None:
+        fits = fits_one_task(vals, g, one_task_limit)
+    if fits:
         counted = vals.groupBy(*_keys(g), "value").agg(F.count(F.lit(1)).alias("copies"))
         w_all = Window.partitionBy(*g)
         w_below = w_all.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions import sqltext as _q
 from statloom.functions.columns import col, double_columns, nan_to_null
-from statloom.functions.ranks import value_ranks
+from statloom.functions.ranks import columns_fit_one_task, value_ranks
 from statloom.functions.stats import pair_correlation, pair_moments
 
 # Default threshold and the level from which a correlation counts as strong.
@@ -70,9 +70,11 @@ def spearman_matrix(df: DataFrame, measures: Sequence[str] | None = None) -> Dat
     ms = list(measures) if measures else double_columns(df)
     per_pair, pairs = _pair_rows(df, ms)
     avg_rank = F.col("below") + (F.col("copies") + 1) / 2.0
-    rx = value_ranks(per_pair, ["pair"], "x").select(
+    # One size check for both sides: per_pair is the widest table of the plan.
+    fits = columns_fit_one_task(per_pair, ["pair"], ["x", "y"])
+    rx = value_ranks(per_pair, ["pair"], "x", fits=fits).select(
         F.col("pair").alias("_px"), F.col("value").alias("_vx"), avg_rank.alias("rx"))
-    ry = value_ranks(per_pair, ["pair"], "y").select(
+    ry = value_ranks(per_pair, ["pair"], "y", fits=fits).select(
         F.col("pair").alias("_py"), F.col("value").alias("_vy"), avg_rank.alias("ry"))
     ranked = (per_pair
               .join(rx, (F.col("pair") == F.col("_px")) & (F.col("x") == F.col("_vx")), "inner")

@@ -405,3 +405,25 @@ def test_quantile_plans_agree(spark, odd_dir):
     g2 = by_key(ranks.gini_by(longv, keys, "value", splits=4, one_task_limit=0), *keys)
     for k, row in g1.items():
         assert row["gini"] == pytest.approx(g2[k]["gini"]), k
+
+
+def test_spearman_plans_agree(spark, odd_dir, monkeypatch):
+    from statloom.functions import ranks
+    from statloom.operators import correlation
+
+    df = spark.read.parquet(f"{odd_dir}/commune_panel.parquet")
+    ms = ["total_population", "gdp", "life_expectancy"]
+    one = by_key(correlation.spearman_matrix(df, ms), "variable_1", "variable_2")
+    monkeypatch.setattr(correlation, "columns_fit_one_task", lambda *a, **k: False)
+    split = by_key(correlation.spearman_matrix(df, ms), "variable_1", "variable_2")
+    assert one.keys() == split.keys()
+    for k, row in one.items():
+        assert row["n"] == split[k]["n"]
+        assert (row["correlation"] is None) == (split[k]["correlation"] is None)
+        if row["correlation"] is not None:
+            assert row["correlation"] == pytest.approx(split[k]["correlation"]), k
+    pairs = spark.createDataFrame([(0, 1.0, 2.0), (0, 3.0, 2.0), (1, 5.0, None)],
+                                  "pair int, x double, y double")
+    assert ranks.columns_fit_one_task(pairs, ["pair"], ["x", "y"], limit=10)
+    assert not ranks.columns_fit_one_task(pairs, ["pair"], ["x", "y"], limit=2)
+    assert not ranks.columns_fit_one_task(pairs, ["pair"], ["x", "y"], limit=0)
