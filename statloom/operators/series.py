@@ -78,7 +78,10 @@ def merge_store(store: DataFrame, batch: DataFrame, countries: DataFrame) -> Dat
 
     The batch is reduced to its own current values first; then per series-year
     the later of the two winners is kept and revisions add up, counting a
-    batch winner that is the store's own obs_id once.
+    batch winner that is the store's own obs_id once. The store and the
+    batch's current values each hold one row per series-year, so a
+    series-year has at most two parts, and min = max of their obs_ids tells
+    whether they share one; no distinct count doubles the store's rows.
     """
     new = current_values(batch, countries)
     both = store.select(*SERIES_KEYS, "value", "obs_id", "collected_at", "revisions",
@@ -89,9 +92,10 @@ def merge_store(store: DataFrame, batch: DataFrame, countries: DataFrame) -> Dat
         F.max_by(F.struct("value", "obs_id", "collected_at"),
                  F.struct("collected_at", "obs_id")).alias("_w"),
         F.sum(F.col("revisions") + 1).alias("_ids"),
-        F.count_distinct("obs_id").alias("_winners"), F.count(F.lit(1)).alias("_parts"))
+        (F.min("obs_id") == F.max("obs_id")).alias("_same"), F.count(F.lit(1)).alias("_parts"))
     # Two parts whose winners share an obs_id counted it twice.
-    ids = F.col("_ids") - (F.col("_parts") - F.col("_winners"))
+    shared = F.when((F.col("_parts") == 2) & F.col("_same"), F.lit(1)).otherwise(F.lit(0))
+    ids = F.col("_ids") - shared
     return merged.select(*SERIES_KEYS, "_w.value", "_w.obs_id", "_w.collected_at",
                          (ids - 1).cast("long").alias("revisions"))
 

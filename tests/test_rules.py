@@ -427,3 +427,21 @@ def test_spearman_plans_agree(spark, odd_dir, monkeypatch):
     assert ranks.columns_fit_one_task(pairs, ["pair"], ["x", "y"], limit=10)
     assert not ranks.columns_fit_one_task(pairs, ["pair"], ["x", "y"], limit=2)
     assert not ranks.columns_fit_one_task(pairs, ["pair"], ["x", "y"], limit=0)
+
+
+def test_store_merge_counts_a_resent_winner_once(spark):
+    countries = spark.createDataFrame([("QAA", "QA", "Qaland", "zone", "low")],
+                                      "iso3 string, iso2 string, country_name string, "
+                                      "zone string, income_group string")
+
+    def obs(rows):
+        return spark.createDataFrame(
+            [(i, "wb_api", "EC.GDP.CUR", None, "qa", None, None, None, 2020, v,
+              T0 + dt.timedelta(days=d)) for i, v, d in rows], OBS_SCHEMA)
+
+    store = series.current_values(obs([(1, 10.0, 0), (2, 11.0, 5)]), countries)
+    assert [(r.obs_id, r.revisions) for r in store.collect()] == [(2, 1)]
+    resent = series.merge_store(store, obs([(2, 11.0, 5)]), countries).collect()
+    assert [(r.obs_id, r.value, r.revisions) for r in resent] == [(2, 11.0, 1)]
+    later = series.merge_store(store, obs([(3, 12.0, 9), (3, 12.0, 9)]), countries).collect()
+    assert [(r.obs_id, r.value, r.revisions) for r in later] == [(3, 12.0, 2)]
