@@ -222,7 +222,9 @@ def flatten_json(payloads: DataFrame, id_col: str = "payload_id", body: str = "b
     """
     keep = [k for k in keep if k in payloads.columns]
     v = F.try_parse_json(F.col(body))
-    parsed = payloads.select(id_col, *keep, v.alias("_v")).where(F.col("_v").isNotNull())
+    # A body that is not JSON gives one null node and so no leaf; filtering
+    # on the parsed value instead would be pushed down and parse it twice.
+    parsed = payloads.select(id_col, *keep, v.alias("_v"))
     top = parsed.select(id_col, *keep, F.posexplode(F.when(
         _is_array(F.col("_v")), F.try_variant_get("_v", "$", "array<variant>"))
         .otherwise(F.array(F.col("_v")))).alias("row_index", "node"))

@@ -445,3 +445,55 @@ def test_store_merge_counts_a_resent_winner_once(spark):
     assert [(r.obs_id, r.value, r.revisions) for r in resent] == [(2, 11.0, 1)]
     later = series.merge_store(store, obs([(3, 12.0, 9), (3, 12.0, 9)]), countries).collect()
     assert [(r.obs_id, r.value, r.revisions) for r in later] == [(3, 12.0, 2)]
+
+
+def _flatten_by_hand(body):
+    """(row_index, dotted column, parsed value) leaves of one JSON body."""
+    import json
+    try:
+        doc = json.loads(body)
+    except (TypeError, ValueError):
+        return []
+    rows = doc if isinstance(doc, list) else [doc]
+    out = []
+
+    def walk(i, node, path):
+        if isinstance(node, dict):
+            for k, v in node.items():
+                walk(i, v, k if path is None else f"{path}.{k}")
+        elif path is not None or node is not None:
+            out.append((i, path, node))
+    for i, node in enumerate(rows):
+        walk(i, node, None)
+    return out
+
+
+def test_flatten_json_matches_hand_flattening(spark):
+    import json
+    bodies = [
+        '[{"a": 1, "b": {"c": "x", "d": [1, 2]}}, {"a": 2.5, "e": null}]',
+        '{"values": {"QAA": {"2020": 3}}, "flag": true, "empty": {}}',
+        '7',
+        'not json {',
+        '',
+        None,
+    ]
+    df = spark.createDataFrame([(i, "src", b) for i, b in enumerate(bodies)],
+                               "payload_id bigint, source_name string, body string")
+    got = {}
+    for r in pl.flatten_json(df).collect():
+        got[(r.payload_id, r.row_index, r.column)] = r.value
+    want = {(pid, i, c): v for pid, b in enumerate(bodies) for i, c, v in _flatten_by_hand(b)}
+    assert set(got) == set(want)
+    for key, v in want.items():
+        g = got[key]
+        if v is None:
+            assert g is None, key
+        elif isinstance(v, (list, dict)):
+            assert json.loads(g) == v, key
+        elif isinstance(v, bool):
+            assert g == str(v).lower(), key
+        elif isinstance(v, (int, float)):
+            assert float(g) == v, key
+        else:
+            assert g == v, key
