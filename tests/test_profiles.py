@@ -158,3 +158,35 @@ def test_dataset_summary_and_issues_match_brute_force(spark):
                 want_issues[(name, "year_out_of_range", "year")] = bad
     assert issues == want_issues
     assert summary["facts"].numeric_columns == 3 and summary["facts"].date_columns == 0
+
+
+def test_completeness_and_inconsistencies_match_brute_force(spark, odd_dir):
+    panel = spark.read.parquet(f"{odd_dir}/commune_panel.parquet")
+    rows = [tuple(r) for r in panel.collect()]
+    cols = panel.columns
+    tables = {"commune_panel": panel, "none": spark.createDataFrame([], "v double")}
+    got = {r.dataset: r for r in quality.completeness_summary(tables).collect()}
+    nulls = sum(v is None for r in rows for v in r)
+    c = got["commune_panel"]
+    assert (c.rows, c.columns, c.null_cells) == (len(rows), len(cols), nulls)
+    assert c.completeness == pytest.approx(100.0 * (1 - nulls / (len(rows) * len(cols))))
+    assert got["none"].rows == 0 and got["none"].completeness is None
+
+    found = {(r.variable, r.issue): r["count"]
+             for r in quality.inconsistencies(panel, "commune_panel").collect()}
+    want = {}
+    numeric = {f.name for f in panel.schema.fields if f.dataType.simpleString() in
+               ("int", "bigint", "double")}
+    for i, name in enumerate(cols):
+        low = name.lower()
+        if name not in numeric:
+            continue
+        if any(w in low for w in ("population", "count", "nombre", "effectif")):
+            n = sum(r[i] is not None and r[i] < 0 for r in rows)
+            if n:
+                want[(name, "negative_values")] = n
+        if any(w in low for w in ("year", "année")):
+            n = sum(r[i] is not None and not 1900 <= r[i] <= 2025 for r in rows)
+            if n:
+                want[(name, "invalid_years")] = n
+    assert found == want and want
