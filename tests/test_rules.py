@@ -497,3 +497,20 @@ def test_flatten_json_matches_hand_flattening(spark):
             assert float(g) == v, key
         else:
             assert g == v, key
+
+
+def test_strong_correlations_threshold_rounding_and_rank(spark):
+    from statloom.operators import correlation
+
+    matrix = spark.createDataFrame(
+        [("a", "b", 0.69999), ("a", "c", -0.8), ("b", "c", 0.79996), ("a", "d", None),
+         ("c", "d", 0.8), ("b", "d", 0.0)],
+        "variable_1 string, variable_2 string, correlation double")
+    got = [tuple(r) for r in correlation.strong_correlations(matrix).collect()]
+    # -0.8 and 0.8 tie on |r|, so names decide; 0.79996 rounds to 0.8 only
+    # after the strength test, so it stays moderate.
+    assert sorted(got) == [(1, "a", "c", -0.8, "strong"), (2, "c", "d", 0.8, "strong"),
+                           (3, "b", "c", 0.8, "moderate")]
+    everything = correlation.strong_correlations(matrix, threshold=0.0).collect()
+    assert sorted(r.rank for r in everything) == [1, 2, 3, 4, 5]
+    assert {r.variable_2 for r in everything if r.rank == 5} == {"d"}
