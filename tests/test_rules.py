@@ -514,3 +514,15 @@ def test_strong_correlations_threshold_rounding_and_rank(spark):
     everything = correlation.strong_correlations(matrix, threshold=0.0).collect()
     assert sorted(r.rank for r in everything) == [1, 2, 3, 4, 5]
     assert {r.variable_2 for r in everything if r.rank == 5} == {"d"}
+
+
+def test_union_sources_aligns_by_name(spark):
+    left = spark.createDataFrame([(1, "x", 2.0), (1, "x", 2.0)], "id bigint, code string, v double")
+    right = spark.createDataFrame([("y", "9", True)], "code string, v string, flag boolean")
+    out = series.union_sources({"left": left, "right": right})
+    assert out.columns == ["table_name", "id", "code", "v", "flag"]
+    # v is a double on one side and text on the other, so both sides become text.
+    assert dict(out.dtypes)["v"] == "string" and dict(out.dtypes)["id"] == "bigint"
+    rows = sorted(tuple(r) for r in out.collect())
+    assert rows == [("left", 1, "x", "2.0", None), ("left", 1, "x", "2.0", None),
+                    ("right", None, "y", "9", True)]
