@@ -526,3 +526,15 @@ def test_union_sources_aligns_by_name(spark):
     rows = sorted(tuple(r) for r in out.collect())
     assert rows == [("left", 1, "x", "2.0", None), ("left", 1, "x", "2.0", None),
                     ("right", None, "y", "9", True)]
+
+
+def test_fact_coverage_counts(spark):
+    fact = star.fact_table({
+        "panel": spark.createDataFrame([("QAA", 2001, 1.0), ("QAA", None, 2.0)],
+                                       "country_code string, `Année` int, gdp double"),
+        "national": spark.createDataFrame([("QAA", 1999, 5.0)],
+                                          "country_code string, year int, ec_gdp_cur double")})
+    assert fact.columns == ["data_source", "country_code", "year", "gdp", "ec_gdp_cur"]
+    r = star.fact_coverage(fact).first()
+    # year counts among the numeric columns as it does in the fact table.
+    assert (r.rows, r.first_year, r.last_year, r.numeric_columns) == (3, 1999, 2001, 3)
