@@ -1,9 +1,9 @@
 """Url verdicts from an editor's rules and from association rules mined with them.
 
-Urls are taken apart into tokens. Where an editor's rule decides, its verdict is
-a label; FP-growth finds the token combinations that go with blocked urls, and
-those that are frequent and reliable enough judge the urls no rule covers. All
-of it is DataFrame and Spark ML operations.
+Urls are taken apart into tokens. Urls that an editor's rule blocks are labelled
+as blocked; FP-growth finds token combinations that nearly only blocked urls
+have, and those that are frequent enough judge the urls no rule covers. All of
+it is DataFrame and Spark ML operations.
 """
 
 from __future__ import annotations
@@ -58,7 +58,9 @@ def best_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]])
 def mine_rules(tokens: DataFrame, support: float, confidence: float) -> DataFrame:
     """Token combinations (``antecedent``) that go with blocked urls, with their ``confidence``.
 
-    ``tokens`` has ``tokens`` and ``verdict`` of the labelled urls.
+    ``tokens`` has ``tokens`` and ``verdict`` of all urls. Those without a verdict
+    count as not blocked, so that a host is not blocked for the few of its urls
+    that are labelled.
     """
     baskets = tokens.select(F.when(F.col("verdict") == "block", F.array_append("tokens", F.lit(BLOCKED)))
                             .otherwise(F.col("tokens")).alias("items"))
@@ -68,13 +70,13 @@ def mine_rules(tokens: DataFrame, support: float, confidence: float) -> DataFram
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]], support: float = 0.005,
-          confidence: float = 0.9) -> DataFrame:
+          confidence: float = 0.8) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to pages with a ``url``.
 
     The longest fitting rule of ``rules`` decides. Other urls are blocked if they
-    have all tokens of a combination that at least the share ``support`` of the
-    labelled urls have and of which at least ``confidence`` are blocked, else
-    allowed; ``rule`` is then null. Null urls and urls without ``://`` have
+    have all tokens of a combination that is found blocked in at least the share
+    ``support`` of all urls and of whose urls at least ``confidence`` are blocked,
+    else allowed; ``rule`` is then null. Null urls and urls without ``://`` have
     neither host nor path and are allowed. Columns of these names are replaced.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
@@ -83,8 +85,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]], support: floa
         {"rule": F.col("_best.rule"), "_given": F.col("_best.verdict"),
          "_tokens": F.array_sort(url_tokens(F.col("host"), F.col("path")))})
 
-    labelled = ruled.where("_given IS NOT NULL").select(F.col("_tokens").alias("tokens"), F.col("_given").alias("verdict"))
-    mined = staged(mine_rules(labelled, support, confidence).withColumn("rule_id", F.monotonically_increasing_id()),
+    tokens = ruled.select(F.col("_tokens").alias("tokens"), F.col("_given").alias("verdict"))
+    mined = staged(mine_rules(tokens, support, confidence).withColumn("rule_id", F.monotonically_increasing_id()),
                    "url-rules")
     # Inverted index: each rule under its tokens; a url matches if it has as many as the rule.
     index = mined.select("rule_id", F.size("antecedent").alias("size"), F.explode("antecedent").alias("token"))
