@@ -2,8 +2,8 @@
 
 A text's features are the character n-grams it has, hashed to a fixed number of
 slots. Naive Bayes log-count ratios, taken over all labelled texts, scale the
-features; slots whose ratio is within the noise are dropped. A logistic model on
-the scaled features is then fitted on a bounded sample of labelled texts.
+features; only the slots with the largest ratios beyond the noise are used. A
+logistic model on them is then fitted on a bounded sample of labelled texts.
 """
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ def _slot_batches(batches: Iterator[pa.RecordBatch], used: np.ndarray) -> Iterat
                                          ["slots", "label"])
 
 
-def _log_ratios(labelled: DataFrame, least_errors: float) -> np.ndarray:
-    """Log ratio of a slot's share among toxic and clean texts; 0 where it may be chance.
+def _log_ratios(labelled: DataFrame, features: int, least_errors: float) -> np.ndarray:
+    """Log ratio of a slot's share among toxic and clean texts; 0 for slots not used.
 
     At most one row per slot reaches the driver.
     """
@@ -81,22 +81,24 @@ def _log_ratios(labelled: DataFrame, least_errors: float) -> np.ndarray:
     clean[counts["slot"]] += counts["clean"]
     ratios = np.log(toxic / (totals.get(1, 0) + 2)) - np.log(clean / (totals.get(0, 0) + 2))
     ratios[np.abs(ratios) < least_errors * np.sqrt(1 / toxic + 1 / clean)] = 0
+    ratios[np.argsort(-np.abs(ratios), kind="stable")[features:]] = 0
     return ratios
 
 
-def _fit(slots: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, rounds: int,
+def _fit(slots: np.ndarray, sizes: np.ndarray, labels: np.ndarray, ratios: np.ndarray, rounds: int,
          ridge: float) -> tuple[np.ndarray, float]:
-    """Logistic regression on ratio-scaled features by full gradients with adaptive steps."""
-    flat = np.concatenate([*slots, np.empty(0, int)]).astype(int)
-    row = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    scale = ratios[flat]
+    """Logistic regression on ratio-scaled features by full gradients with adaptive steps.
+
+    ``slots`` holds the texts' slots one after the other, ``sizes`` their numbers.
+    """
+    row, scale = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), ratios[slots]
     share = (labels.sum() + 1) / (len(labels) + 2)
     weights, intercept = np.zeros(SLOTS), float(np.log(share / (1 - share)))
     seen, seen_intercept = np.full(SLOTS, 1e-8), 1e-8
     for _ in range(rounds if len(labels) else 0):
-        margin = np.bincount(row, weights[flat] * scale, minlength=len(slots)) + intercept
+        margin = np.bincount(row, weights[slots] * scale, minlength=len(sizes)) + intercept
         error = (_sigmoid(margin) - labels) / len(labels)
-        slope = np.bincount(flat, error[row] * scale, minlength=SLOTS) + ridge * weights
+        slope = np.bincount(slots, error[row] * scale, minlength=SLOTS) + ridge * weights
         seen += slope ** 2
         weights -= 0.3 * slope / np.sqrt(seen)
         seen_intercept += error.sum() ** 2
@@ -108,26 +110,27 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, rounds: int = 80,
-          ridge: float = 1e-5, least_errors: float = 3.0) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, features: int = 4096,
+          least_errors: float = 4.0, rounds: int = 60, ridge: float = 1e-5) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
 
     The log-count ratios use every labelled text. The logistic model is fitted on
     the driver with about ``sample_rows`` of them at most, picked by a hash of doc_id,
-    each as the few slots whose ratio is at least ``least_errors`` standard
-    errors from zero. Without labelled texts every text scores one half.
+    each as those of its slots that are among the ``features`` with the largest
+    ratios, of those at least ``least_errors`` standard errors from zero. Without labelled texts every text scores one half.
     """
     known = labels.where("toxic IN (0, 1)").select(F.col("doc_id").alias("_labelled"),
                                                    F.col("toxic").cast("int").alias("label"))
     labelled = staged(docs.join(known, docs.doc_id == known._labelled)
                       .select("text", "label", "_labelled"), "labelled-texts")
-    ratios = _log_ratios(labelled, least_errors)
+    ratios = _log_ratios(labelled, features, least_errors)
     share = min(1.0, sample_rows / max(1, labelled.count()))
     picked = labelled.where(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 20)) < share * (1 << 20))
     rows = picked.select("text", "label").mapInArrow(
         partial(_slot_batches, used=ratios != 0), "slots array<int>, label int").toArrow()
-    slots = [np.array(s, int) for s in rows.column("slots").to_pylist()]
-    return ToxicityModel(*_fit(slots, rows.column("label").to_numpy().astype(float), ratios, rounds, ridge))
+    slots = rows.column("slots").combine_chunks()
+    return ToxicityModel(*_fit(slots.flatten().to_numpy(), slots.value_lengths().to_numpy(),
+                               rows.column("label").to_numpy(), ratios, rounds, ridge))
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
