@@ -134,11 +134,11 @@ def repeated_windows(docs: DataFrame, length: int = 50, short: int = 24) -> Data
               .where("least < most AND (whole OR differs)")
               .select("doc_id", "start", "windows", "whole"))
     shared = staged(shared, "shared-runs")
-    release_shuffles(docs.sparkSession)
 
     # Runs that share a chosen name but are not alike: compare their windows one by one.
-    unlike = (shared.where("NOT whole").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("start", "windows")).alias("found")))
+    unlike = staged(shared.where("NOT whole").groupBy("doc_id")
+                    .agg(F.collect_list(F.struct("start", "windows")).alias("found")), "unlike-runs")
+    release_shuffles(docs.sparkSession)
     windows = (long_enough.join(unlike, "doc_id").select("doc_id", "text", "found")
                .mapInArrow(partial(_window_batches, short=short, wanted=length),
                            "name long, doc_id long, start int"))
@@ -148,7 +148,6 @@ def repeated_windows(docs: DataFrame, length: int = 50, short: int = 24) -> Data
               .where("doc_id > first_doc")
               .select("doc_id", "start", F.lit(1).alias("windows")))
     single = staged(single, "shared-windows")
-    release_shuffles(docs.sparkSession)
     return shared.where("whole").select("doc_id", "start", "windows").union(single)
 
 
@@ -195,8 +194,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, short: int = 24, as_text:
     """
     text = F.col("text").cast("binary").alias("text")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    found = (repeated_windows(rows, length, short).groupBy(F.col("doc_id").alias("_found_in"))
-             .agg(F.collect_list(F.struct("start", "windows")).alias("found")))
+    found = staged(repeated_windows(rows, length, short).groupBy(F.col("doc_id").alias("_found_in"))
+                   .agg(F.collect_list(F.struct("start", "windows")).alias("found")), "repeats")
+    release_shuffles(docs.sparkSession)
     others = [c for c in docs.columns if c != "text"]
     joined = docs.join(found, docs.doc_id == found._found_in, "left").select(
         *[docs[c] for c in others], text, "found")

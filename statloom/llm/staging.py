@@ -27,6 +27,7 @@ def release_shuffles(spark: SparkSession) -> None:
     Spark removes a shuffle's files when the driver has garbage collected the
     plan that made them. A job with several large shuffles asks for that between
     stages, so that its disk use is that of the largest stage and not their sum.
+    The plan of the very last job is still in use and keeps its files.
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
