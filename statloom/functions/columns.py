@@ -29,7 +29,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
 # ISO dates and date-times (2020-01-31, 2020-01-31T10:00, 2020-01-31 10:00:05.5).
 ISO_DATETIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 )
 
 # Year bounds used by the validity rules.
@@ -87,10 +88,6 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_number_text(c: Column) -> Column:
-    return trim_ws(c).rlike(NUMBER_PATTERN)
-
-
 def parse_number(c: Column) -> Column:
     """The number a text states, else null (so 'n/a', '12d' and '3,5' give null)."""
     t = trim_ws(c)
@@ -132,11 +129,6 @@ def double_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [n for n in columns_of(df, is_floating_type) if n not in skip]
 
 
-def null_cell(c: Column) -> Column:
-    """1 when the cell is SQL null (a NaN is a value, not a null)."""
-    return F.when(c.isNull(), 1).otherwise(0)
-
-
 def first_match(name_col: Column, rules: Sequence[tuple[str, Sequence[str]]],
                 default: str | None) -> Column:
     """Label of the first rule with a keyword contained in the lower-cased name."""

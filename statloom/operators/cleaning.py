@@ -35,18 +35,9 @@ SPATIAL_WORDS = ("région", "region", "département", "department", "commune", "
 
 # ---------------------------------------------------------------- names
 
-def standard_name(label: str | None) -> str:
-    """Lower-case, drop punctuation, white space runs to ``_``, collapse and strip ``_``."""
-    s = (label or "").lower()
-    s = "".join(ch for ch in s if ch.isalnum() or ch == "_" or ch.isspace()
-                or unicodedata.category(ch).startswith("M"))
-    s = re.sub(r"\s+", "_", s)
-    s = re.sub(r"_+", "_", s)
-    return s.strip("_")
-
 
 def standard_name_expr(c):
-    """Column version of ``standard_name`` built from Spark regex functions."""
+    """Lower-case, drop punctuation, white space runs to ``_``, collapse and strip ``_``."""
     s = F.lower(c)
     s = F.regexp_replace(s, r"(?U)[^\p{L}\p{N}\p{M}_\s]", "")
     s = F.regexp_replace(s, r"(?U)\s+", "_")
@@ -54,34 +45,26 @@ def standard_name_expr(c):
     return F.regexp_replace(s, r"^_+|_+$", "")
 
 
-def unique_names(names: Sequence[str]) -> list[str]:
-    """Empty names become ``col_<position>``; repeats get ``_2``, ``_3`` ..."""
-    seen: dict[str, int] = {}
-    out = []
-    for i, n in enumerate(names):
-        n = n or f"col_{i}"
-        seen[n] = seen.get(n, 0) + 1
-        out.append(n if seen[n] == 1 else f"{n}_{seen[n]}")
-    return out
-
-
-def standardize_names(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Rename every column to its standard, unique form."""
-    names = unique_names([standard_name(c) for c in df.columns])
-    return df.toDF(*names), names
-
-
 def standardize_table_headers(headers: DataFrame, table_keys=("page_id", "table_index"),
                               position: str = "column_index", label: str = "header") -> DataFrame:
     """Standard column names for header cells, unique within each table."""
     keys = list(table_keys)
-    named = headers.select(*keys, position, label, standard_name_expr(col(label)).alias("_n"))
-    named = named.withColumn("_n", F.when(F.col("_n") == "", F.concat(
-        F.lit("col_"), F.col(position).cast("string"))).otherwise(F.col("_n")))
-    w = Window.partitionBy(*keys, "_n").orderBy(position)
-    k = F.row_number().over(w)
-    return named.select(*keys, position, label, F.when(k == 1, F.col("_n")).otherwise(
-        F.concat(F.col("_n"), F.lit("_"), k.cast("string"))).alias("column_name"))
+    standard = F.coalesce(standard_name_expr(col(label)), F.lit(""))
+    name = F.when(standard == "", F.concat(F.lit("col_"), F.col(position).cast("string"))).otherwise(standard)
+    tables = headers.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
+        F.col(position), F.col(label), name.alias("_n")))).alias("_h"))
+
+    def next_name(used, own):
+        """The name itself, or with the first suffix from _2 that the table does not have yet."""
+        suffixed = F.transform(F.sequence(F.lit(2), F.size(used) + 2),
+                               lambda k: F.concat(own, F.lit("_"), k.cast("string")))
+        free = F.filter(F.concat(F.array(own), suffixed), lambda c: ~F.array_contains(used, c))
+        return F.array_append(used, F.get(free, F.lit(0)))
+
+    names = F.aggregate("_h._n", F.array().cast("array<string>"), next_name)
+    rows = F.transform("_h", lambda h, i: F.struct(
+        h[position].alias(position), h[label].alias(label), F.get("_names", i).alias("column_name")))
+    return tables.withColumn("_names", names).withColumn("_rows", rows).select(*keys, F.inline("_rows"))
 
 
 # ---------------------------------------------------------------- rows and text
@@ -127,6 +110,11 @@ def drop_sparse_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 # ---------------------------------------------------------------- types
 
+def parse_iso(text):
+    """An ISO date or date-time, with or without zone, as a timestamp; null if it is none."""
+    return F.when(text.rlike(ISO_DATETIME_PATTERN), text.try_cast("timestamp"))
+
+
 def infer_column_types(cells: DataFrame, keys: Sequence[str], value: str = "value"
                        ) -> DataFrame:
     """Per column of text cells: numeric, datetime or text.
@@ -139,7 +127,7 @@ def infer_column_types(cells: DataFrame, keys: Sequence[str], value: str = "valu
     agg = cells.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(t.rlike(NUMBER_PATTERN)).alias("_num"),
-        F.count_if(t.rlike(ISO_DATETIME_PATTERN)).alias("_dt"))
+        F.count_if(parse_iso(t).isNotNull()).alias("_dt"))
     is_num = F.col("_num") > F.lit(NUMERIC_SHARE) * F.col("n")
     is_dt = F.col("_dt") > F.lit(NUMERIC_SHARE) * F.col("n")
     kind = F.when(is_num, "numeric").when(is_dt, "datetime").otherwise("text")
@@ -163,9 +151,7 @@ def infer_types(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         if k == "numeric":
             out.append(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")).alias(c))
         elif k == "datetime":
-            out.append(F.when(t.rlike(ISO_DATETIME_PATTERN),
-                              F.try_to_timestamp(F.replace(t, F.lit("T"), F.lit(" ")))
-                              .cast("timestamp_ntz")).alias(c))
+            out.append(parse_iso(t).cast("timestamp_ntz").alias(c))
         else:
             out.append(col(c))
     return df.select(*out), {c: k for c, k in kinds.items() if k != "text"}
@@ -358,14 +344,6 @@ def compact_table(df: DataFrame, sort_keys: Sequence[str] = ("year", "region", "
 
 # ---------------------------------------------------------------- cleaning sequence
 
-@dataclass
-class CleaningReport:
-    """What the cleaning sequence did to one table."""
-    source: str
-    columns_standardized: list[str] = field(default_factory=list)
-    columns_dropped: list[str] = field(default_factory=list)
-    types_converted: dict[str, str] = field(default_factory=dict)
-
 
 def dedupe_text(df: DataFrame) -> DataFrame:
     """Exact repeated rows once, then text trimmed (blank becomes null)."""
@@ -420,22 +398,6 @@ def cleaning_summary(raw: DataFrame, flagged: DataFrame, by: str = "source") ->
                     "masked_cells", "rows_filtered")
 
 
-def clean_panel(panel: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The standard sequence over a wide panel.
-
-    Dedupe, trim text, drop columns more than 70% null, then null the outliers
-    of every remaining floating column against that column's fences over all
-    rows. Returns the cleaned panel, masked cells per column and the dropped
-    column names.
-    """
-    deduped = panel.distinct()
-    trimmed = clean_text(deduped)
-    kept, dropped = drop_sparse_columns(trimmed)
-    measures = double_columns(kept)
-    masked, counts = mask_columns(kept, measures)
-    return masked, counts, dropped
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the steps above return, used by tests.
 

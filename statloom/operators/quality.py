@@ -437,12 +437,3 @@ SELECT operation, count(*) AS runs, count(CASE WHEN success THEN 1 END) AS succe
        CASE WHEN sum(d) > 0 THEN coalesce(sum(items), 0) / sum(d) ELSE 0 END AS throughput
 FROM r GROUP BY ROLLUP (operation)
 """
-
-
-def _completeness_sql(table: str, columns: Sequence[str]) -> str:
-    nulls = " + ".join(f'count(*) - count("{c}")' for c in columns)
-    n = len(columns)
-    return f"""
-SELECT '{table}' AS dataset, count(*) AS rows, {n} AS columns, ({nulls}) AS null_cells,
-       CASE WHEN count(*) > 0 THEN 100 * (1 - ({nulls}) / (count(*) * {n})) END AS completeness
-FROM {table}"""

@@ -18,6 +18,7 @@ from statloom.operators.cleaning import filter_indicator_rows
 # Themes of indicator rows by source.
 THEME_SOURCES = {"economic": ("wb_api", "imf_api"), "health": ("who_api",)}
 SERIES_KEYS = ("indicator_code", "iso3", "area_code", "year")
+STORE_COLUMNS = [*SERIES_KEYS, "value", "obs_id", "collected_at", "revisions"]
 BREAK_PCT = 50.0
 
 
@@ -44,60 +45,62 @@ def harmonize_country_codes(df: DataFrame, countries: DataFrame, code_col: str =
     return joined.drop("_code").withColumnsRenamed({"_iso3": "iso3", "_cname": "lookup_name"})
 
 
-def _winner_fields(df: DataFrame):
-    return F.struct(F.col("collected_at"), F.col("obs_id"))
+def store_state(obs: DataFrame, countries: DataFrame) -> DataFrame:
+    """``current_values`` with what merging later batches needs.
 
-
-def current_values(obs: DataFrame, countries: DataFrame) -> DataFrame:
-    """One current value per series-year; the latest collected row wins, a tie
-    going to the largest obs_id. ``revisions`` counts the other obs_ids.
-
-    Two aggregates instead of a full-row ``distinct``: per series-year and
-    obs_id, copies collapse to one row; per series-year, the winner is picked
-    and the obs_ids counted. The narrow rows are hashed once by series-year,
-    which already groups both aggregates, so the plan has a single shuffle. A
-    series-year holds only its restatements and copies, and a country with
-    many series spreads over many tasks.
+    ``latest_ids`` are the obs_ids that share the winner's collected_at;
+    ``first_at`` and ``first_ids`` are the earliest collected_at and its obs_ids.
+    Copies collapse to one row per series-year and obs_id before the winner is
+    picked. The narrow rows are hashed once by series-year, which serves both
+    aggregates; a series-year holds only its restatements and copies.
     """
     h = harmonize_country_codes(obs, countries)
     rows = h.where(F.col("iso3").isNotNull() & F.col("year").isNotNull()).select(
         *[col(k) for k in SERIES_KEYS], nan_to_null(col("value")).alias("value"),
         "obs_id", "collected_at")
-    cand = F.struct("value", "obs_id", "collected_at")
-    rank = F.struct("collected_at", "obs_id")
-    per_id = rows.repartition(*SERIES_KEYS).groupBy(*SERIES_KEYS, "obs_id").agg(F.max_by(cand, rank).alias("_c"))
-    return per_id.groupBy(*SERIES_KEYS).agg(
-        F.max_by(F.col("_c"), F.struct("_c.collected_at", "_c.obs_id")).alias("_w"),
-        F.count("obs_id").alias("_ids")).select(
-        *SERIES_KEYS, "_w.value", "_w.obs_id", "_w.collected_at",
-        (F.col("_ids") - 1).cast("long").alias("revisions"))
+    per_id = rows.repartition(*SERIES_KEYS).groupBy(*SERIES_KEYS, "obs_id").agg(
+        F.max_by(F.struct("collected_at", "value"), "collected_at").alias("_c"))
+    seen = F.array_sort(F.collect_list(F.struct("_c.collected_at", "obs_id", "_c.value")))
+
+    def ids_at(time):
+        return F.transform(F.filter("_seen", lambda s: s["collected_at"] == time), lambda s: s["obs_id"])
+
+    last, first = F.element_at("_seen", -1), F.element_at("_seen", 1)
+    return per_id.groupBy(*SERIES_KEYS).agg(seen.alias("_seen")).select(
+        *SERIES_KEYS, last["value"].alias("value"), last["obs_id"].alias("obs_id"),
+        last["collected_at"].alias("collected_at"), (F.size("_seen") - 1).cast("long").alias("revisions"),
+        ids_at(last["collected_at"]).alias("latest_ids"), first["collected_at"].alias("first_at"),
+        ids_at(first["collected_at"]).alias("first_ids"))
+
+
+def current_values(obs: DataFrame, countries: DataFrame) -> DataFrame:
+    """One current value per series-year; the latest collected row wins, a tie
+    going to the largest obs_id. ``revisions`` counts the other obs_ids."""
+    return store_state(obs, countries).select(*STORE_COLUMNS)
 
 
 def merge_store(store: DataFrame, batch: DataFrame, countries: DataFrame) -> DataFrame:
-    """Merge a batch of observations into an existing current-value store.
-
-    The batch is reduced to its own current values first; then per series-year
-    the later of the two winners is kept and revisions add up, counting a
-    batch winner that is the store's own obs_id once. The store and the
-    batch's current values each hold one row per series-year, so a
-    series-year has at most two parts, and min = max of their obs_ids tells
-    whether they share one; no distinct count doubles the store's rows.
+    """Merge a batch of observations, collected no earlier, into a ``store_state``.
+
+    Copies of one obs_id can fall into two batches only if they share the
+    collected_at at which the first batch ended; those are counted once.
     """
-    new = current_values(batch, countries)
-    both = store.select(*SERIES_KEYS, "value", "obs_id", "collected_at", "revisions",
-                        F.lit(0).alias("_src")).unionByName(
-        new.select(*SERIES_KEYS, "value", "obs_id", "collected_at", "revisions",
-                   F.lit(1).alias("_src")))
-    merged = both.groupBy(*SERIES_KEYS).agg(
-        F.max_by(F.struct("value", "obs_id", "collected_at"),
-                 F.struct("collected_at", "obs_id")).alias("_w"),
-        F.sum(F.col("revisions") + 1).alias("_ids"),
-        (F.min("obs_id") == F.max("obs_id")).alias("_same"), F.count(F.lit(1)).alias("_parts"))
-    # Two parts whose winners share an obs_id counted it twice.
-    shared = F.when((F.col("_parts") == 2) & F.col("_same"), F.lit(1)).otherwise(F.lit(0))
-    ids = F.col("_ids") - shared
-    return merged.select(*SERIES_KEYS, "_w.value", "_w.obs_id", "_w.collected_at",
-                         (ids - 1).cast("long").alias("revisions"))
+    both = store.withColumn("_new", F.lit(False)).unionByName(
+        store_state(batch, countries).withColumn("_new", F.lit(True)))
+    part = F.struct("collected_at", "obs_id", "value", "revisions", "latest_ids", "first_at", "first_ids")
+    merged = both.groupBy(*SERIES_KEYS).agg(F.max(F.when(~F.col("_new"), part)).alias("o"),
+                                            F.max(F.when(F.col("_new"), part)).alias("n"))
+    twice = F.when(F.col("o.collected_at") == F.col("n.first_at"),
+                   F.size(F.array_intersect("o.latest_ids", "n.first_ids"))).otherwise(0)
+    latest = (F.when(F.col("o.collected_at") == F.col("n.collected_at"),
+                     F.array_union("o.latest_ids", "n.latest_ids"))
+              .otherwise(F.col("w.latest_ids")))
+    ids = F.coalesce(F.col("o.revisions") + 1, F.lit(0)) + F.coalesce(F.col("n.revisions") + 1, F.lit(0))
+    return merged.withColumn("w", F.greatest("o", "n")).select(
+        *SERIES_KEYS, "w.value", "w.obs_id", "w.collected_at",
+        (ids - F.coalesce(twice, F.lit(0)) - 1).cast("long").alias("revisions"), latest.alias("latest_ids"),
+        F.coalesce("o.first_at", "n.first_at").alias("first_at"),
+        F.coalesce("o.first_ids", "n.first_ids").alias("first_ids"))
 
 
 def series_breaks(store: DataFrame, threshold: float = BREAK_PCT) -> DataFrame:

@@ -22,8 +22,7 @@ from statloom.session import new_run_dir
 from statloom.sources import payloads as pl
 from statloom.sources import web
 from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, OBSERVATIONS, PLACES, RUN_LOG,
-                                     WEB_PAGES, export_csv_with_bom, read_bodies, read_rows,
-                                     write_table)
+                                    WEB_PAGES, export_csv_with_bom, read_table, write_table)
 from statloom.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
@@ -40,16 +39,21 @@ def ingest_run(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     """Parse all landed sources, validate, clean, filter, summarise and consolidate."""
     started = _now()
     out = out or new_run_dir(spark, "ingest")
-    payloads = read_bodies(spark, base, API_PAYLOADS)
+    payloads = read_table(spark, base, API_PAYLOADS)
     logs = []
 
-    # Raw parsed tables, one folder per source.
     rows, rejects = pl.parse_indicator_payloads(payloads)
-    rows.select(*pl.INDICATOR_COLUMNS).write.mode("overwrite").partitionBy("source") \
-        .parquet(f"{out}/raw/indicators")
-    write_table(rejects, f"{out}/rejects/indicators")
-    raw = spark.read.parquet(f"{out}/raw/indicators").select(*pl.INDICATOR_COLUMNS)
-    logs.append(queries._log_rows(spark, raw, pl.INDICATOR_SOURCES, started, "ingest:"))
+    rows = rows.select(*pl.INDICATOR_COLUMNS)
+    try:
+        # Raw parsed tables, one folder per source; none if no payload is usable.
+        rows.write.mode("overwrite").partitionBy("source").parquet(f"{out}/raw/indicators")
+        write_table(rejects, f"{out}/rejects/indicators")
+        raw = spark.read.schema(rows.schema).parquet(f"{out}/raw/indicators").select(*rows.columns)
+        logs.append(queries._log_rows(spark, raw, pl.INDICATOR_SOURCES, started, "ingest:"))
+    except Exception as exc:  # places and web tables are still read
+        log.warning("indicator sources failed: %s", exc)
+        raw = spark.createDataFrame([], rows.schema)
+        logs += [_log_row(spark, f"ingest:{s}", started, 0, False, str(exc)) for s in pl.INDICATOR_SOURCES]
 
     for name, step in (("places", lambda: _ingest_places(spark, payloads, out)),
                        ("web_tables", lambda: _ingest_web(spark, base, out, started))):
@@ -59,7 +63,7 @@ def ingest_run(spark: SparkSession, base: str, out: str | None = None) -> DataFr
             logs.append(_log_row(spark, f"ingest:{name}", t0, items, True, None))
         except Exception as exc:  # one failing source must not stop the run
             log.warning("source %s failed: %s", name, exc)
-            logs.append(_log_row(spark, f"ingest:{name}", t0, 0, False, str(exc)[:2000]))
+            logs.append(_log_row(spark, f"ingest:{name}", t0, 0, False, str(exc)))
 
     write_table(quality.quality_issues({"indicators": raw}), f"{out}/quality/before")
     write_table(cleaning.dedupe_text(raw), f"{out}/_deduped")
@@ -99,7 +103,7 @@ def _ingest_places(spark, payloads, out) -> int:
 
 
 def _ingest_web(spark, base, out, started) -> int:
-    cells, rejects = web.scrape_web_tables(read_bodies(spark, base, WEB_PAGES), started)
+    cells, rejects = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), started)
     write_table(cells, f"{out}/raw/web_tables")
     write_table(rejects, f"{out}/rejects/web_tables")
     return spark.read.parquet(f"{out}/raw/web_tables").count()
@@ -157,7 +161,7 @@ def publish_star(spark: SparkSession, base: str, out: str | None = None) -> Data
     out = out or new_run_dir(spark, "star")
     write_table(queries.fact_table(spark, base), f"{out}/fact_table")
     fact = spark.read.parquet(f"{out}/fact_table")
-    panel = read_rows(spark, base, COMMUNE_PANEL)
+    panel = read_table(spark, base, COMMUNE_PANEL)
     tables = {
         "dim_time": star.dim_time(fact),
         "dim_geography": star.dim_geography(panel),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from statloom.session import new_run_dir
 from statloom.sources import payloads as pl
 from statloom.sources import web
 from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, COUNTRY_CODES,
-                                     INDICATOR_CATALOG, OBSERVATIONS, PLACES, RUN_LOG, WEB_PAGES,
-                                     read_bodies, read_rows, read_table, write_table)
+                                    INDICATOR_CATALOG, OBSERVATIONS, PLACES, RUN_LOG, WEB_PAGES,
+                                    read_table, write_table)
 
 PROFILE_TABLES = (OBSERVATIONS, PLACES, COMMUNE_PANEL)
 ALL_TABLES = (OBSERVATIONS, PLACES, COMMUNE_PANEL, RUN_LOG, API_PAYLOADS, WEB_PAGES)
@@ -33,19 +34,19 @@ def _now() -> dt.datetime:
 
 
 def panel(spark, base) -> DataFrame:
-    return read_rows(spark, base, COMMUNE_PANEL)
+    return read_table(spark, base, COMMUNE_PANEL)
 
 
 def observations(spark, base) -> DataFrame:
-    return read_rows(spark, base, OBSERVATIONS)
+    return read_table(spark, base, OBSERVATIONS)
 
 
 def places(spark, base) -> DataFrame:
-    return read_rows(spark, base, PLACES)
+    return read_table(spark, base, PLACES)
 
 
 def _tables(spark, base, names):
-    return {n: read_rows(spark, base, n) for n in names}
+    return {n: read_table(spark, base, n) for n in names}
 
 
 # ------------------------------------------------------------------ aggregates
@@ -384,7 +385,7 @@ def methodology_log(spark: SparkSession, base: str, started: dt.datetime | None
 
 
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return quality.run_metrics(read_rows(spark, base, RUN_LOG))
+    return quality.run_metrics(read_table(spark, base, RUN_LOG))
 
 
 # ------------------------------------------------------------------ series
@@ -402,26 +403,27 @@ def current_values(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_indicator_store(spark: SparkSession, base: str, store: str | None = None
                             ) -> DataFrame:
-    """Merge the observations into the current-value store and write it.
+    """Merge the observations into the current-value store and return it.
 
-    An existing store at ``store`` is merged with; otherwise a new one is
-    built. The store is written as a new version folder and read back.
+    ``store`` is a folder that holds one sub-folder per version. Each call reads
+    the newest version and writes the next, so batches given in collected_at
+    order add up to one call over all of them. Without ``store`` a new one is
+    built in the run's own folder.
     """
-    countries = read_table(spark, base, COUNTRY_CODES)
-    obs = observations(spark, base)
-    if store:
-        try:
-            old = spark.read.parquet(store)
-        except Exception:  # no store yet at that path
-            old = None
-        merged = series.merge_store(old, obs, countries) if old is not None else \
-            series.current_values(obs, countries)
-        target = f"{store.rstrip('/')}_next"
+    countries, obs = read_table(spark, base, COUNTRY_CODES), observations(spark, base)
+    store = (store or f"{new_run_dir(spark, 'indicator_store')}/store").rstrip("/")
+    try:
+        versions = spark.read.parquet(store)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        version, merged = 1, series.store_state(obs, countries)
     else:
-        merged = series.current_values(obs, countries)
-        target = f"{new_run_dir(spark, 'indicator_store')}/store"
-    write_table(merged, target)
-    return spark.read.parquet(target)
+        newest = versions.agg(F.max("version")).first()[0]
+        version = newest + 1
+        merged = series.merge_store(versions.where(F.col("version") == newest).drop("version"), obs, countries)
+    target = write_table(merged, f"{store}/version={version}")
+    return spark.read.parquet(target).select(*series.STORE_COLUMNS)
 
 
 def series_breaks(spark: SparkSession, base: str) -> DataFrame:
@@ -505,11 +507,11 @@ def fact_coverage(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ sources
 
 def classify_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return pl.classify_payloads(read_bodies(spark, base, API_PAYLOADS))
+    return pl.classify_payloads(read_table(spark, base, API_PAYLOADS))
 
 
 def flatten_json_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return pl.flatten_json(read_bodies(spark, base, API_PAYLOADS))
+    return pl.flatten_json(read_table(spark, base, API_PAYLOADS))
 
 
 def _log_rows(spark, rows: DataFrame, sources, started, operation_prefix: str) -> DataFrame:
@@ -532,7 +534,7 @@ def ingest_indicator_payloads(spark: SparkSession, base: str, out: str | None =
     """Parse landed indicator responses; writes rows, rejects and run-log rows."""
     started = _now()
     out = out or new_run_dir(spark, "indicator_payloads")
-    rows, rejects = pl.parse_indicator_payloads(read_bodies(spark, base, API_PAYLOADS))
+    rows, rejects = pl.parse_indicator_payloads(read_table(spark, base, API_PAYLOADS))
     write_table(rows.select(*pl.INDICATOR_COLUMNS), f"{out}/indicators")
     write_table(rejects, f"{out}/rejects")
     written = spark.read.parquet(f"{out}/indicators")
@@ -544,7 +546,7 @@ def ingest_indicator_payloads(spark: SparkSession, base: str, out: str | None =
 def ingest_places(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Parse landed map responses; writes places, one table per admin level, rejects."""
     out = out or new_run_dir(spark, "places")
-    rows, rejects = pl.parse_place_payloads(read_bodies(spark, base, API_PAYLOADS))
+    rows, rejects = pl.parse_place_payloads(read_table(spark, base, API_PAYLOADS))
     write_table(rows.select(*pl.PLACE_COLUMNS), f"{out}/all_places")
     written = spark.read.parquet(f"{out}/all_places")
     write_table(written.where(F.col("data_type") == "place"), f"{out}/places")
@@ -558,14 +560,14 @@ def scrape_web_tables(spark: SparkSession, base: str, out: str | None = None,
                       started: dt.datetime | None = None) -> DataFrame:
     """Extract page tables as long cells; writes the cells and failed pages."""
     out = out or new_run_dir(spark, "web_tables")
-    cells, rejects = web.scrape_web_tables(read_bodies(spark, base, WEB_PAGES), started or _now())
+    cells, rejects = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), started or _now())
     write_table(cells, f"{out}/cells")
     write_table(rejects, f"{out}/rejects")
     return spark.read.parquet(f"{out}/cells")
 
 
 def _header_cells(spark, base):
-    cells, _ = web.scrape_web_tables(read_bodies(spark, base, WEB_PAGES), _now())
+    cells, _ = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), _now())
     return cells
 
 
@@ -581,4 +583,4 @@ def infer_scraped_column_types(spark: SparkSession, base: str) -> DataFrame:
 
 
 def collect_data_links(spark: SparkSession, base: str) -> DataFrame:
-    return web.collect_data_links(read_bodies(spark, base, WEB_PAGES))
+    return web.collect_data_links(read_table(spark, base, WEB_PAGES))

@@ -3,7 +3,7 @@ indicator dimensions, plus slicing through them.
 
 Dimensions hold distinct keys (years, areas, column names). Years and column
 names are few and are numbered with one ordered window; areas grow with the
-data and are numbered by a range-partitioned sort, so no task holds them all.
+data and are numbered from the sizes of their subtrees, so no task holds them all.
 Joins with dimensions are left to Spark's size-checked broadcast.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions.columns import col, first_match, is_numeric_type, norm_key
-from statloom.functions.ranks import ordered_positions
 
 # Exact column names mapped to the fact table's key names.
 KEY_ALIASES = {"annee": "year", "année": "year", "région": "region",
@@ -84,35 +83,46 @@ def dim_geography(panel: DataFrame, path: Sequence[str] = GEO_PATH) -> DataFrame
     """Area nodes numbered depth-first from 1, children in name order.
 
     A node exists for each distinct path prefix whose parts are all present;
-    the same name under different parents gives different nodes. Sorting the
-    prefixes with nulls first lists every parent right before its subtree.
+    the same name under different parents gives different nodes.
     """
     p = list(path)
-    nodes = geo_nodes_with_path(panel, p)
     level = F.element_at(F.array(*[F.lit(x) for x in GEO_LEVELS[:len(p)]]), F.col("depth"))
     name = F.element_at(F.array(*[F.col(c) for c in p]), F.col("depth"))
-    parents = nodes.select(*[F.col(c).alias(f"_p{i}") for i, c in enumerate(p)],
-                           F.col("depth").alias("_pd"), F.col("geo_id").alias("parent_id"))
-    cond = (F.col("_pd") == F.col("depth") - 1)
-    for i, c in enumerate(p):
-        cond = cond & F.col(f"_p{i}").eqNullSafe(
-            F.when(F.lit(i) < F.col("depth") - 1, F.col(c)))
-    return (nodes.join(parents, cond, "left")
-            .select("geo_id", level.alias("level"), name.alias("name"), "parent_id"))
+    return geo_nodes_with_path(panel, p).select("geo_id", level.alias("level"), name.alias("name"),
+                                                "parent_id")
 
 
 def geo_nodes_with_path(panel: DataFrame, path: Sequence[str] = GEO_PATH) -> DataFrame:
-    """``dim_geography`` with each node's full path, for joins and slicing."""
+    """``dim_geography`` with each node's full path, for joins and slicing.
+
+    A node's id is its parent's plus one plus the nodes under its earlier
+    siblings. Subtree sizes are summed from the deepest level up and ids given
+    from the top level down, so only siblings are ever ordered together.
+    """
     p = list(path)
     paths = geo_paths(panel, p).distinct()
-    prefixes = []
-    for depth in range(1, len(p) + 1):
+    sizes: dict[int, DataFrame] = {}
+    for depth in range(len(p), 0, -1):
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in p[:depth]])
-        prefixes.append(paths.where(present).select(
+        own = paths.where(present).select(*p[:depth]).distinct().withColumn("size", F.lit(1).cast("long"))
+        below = [sizes[depth + 1].select(*p[:depth], "size")] if depth < len(p) else []
+        sizes[depth] = reduce(DataFrame.unionByName, below, own).groupBy(*p[:depth]).agg(
+            F.sum("size").alias("size"))
+    levels: list[DataFrame] = []
+    for depth in range(1, len(p) + 1):
+        siblings = Window.partitionBy(*p[:depth - 1]).orderBy(p[depth - 1]).rowsBetween(
+            Window.unboundedPreceding, -1)
+        placed = sizes[depth].withColumn("_earlier", F.coalesce(F.sum("size").over(siblings), F.lit(0)))
+        if depth == 1:
+            placed = placed.withColumn("parent_id", F.lit(None).cast("long"))
+        else:
+            placed = placed.join(levels[-1].select(*p[:depth - 1], F.col("geo_id").alias("parent_id")),
+                                 p[:depth - 1])
+        levels.append(placed.select(
             *p[:depth], *[F.lit(None).cast("string").alias(c) for c in p[depth:]],
-            F.lit(depth).alias("depth")).distinct())
-    nodes = reduce(lambda a, b: a.unionByName(b), prefixes)
-    return ordered_positions(nodes, [F.asc_nulls_first(c) for c in p], "geo_id")
+            F.lit(depth).alias("depth"), "parent_id",
+            (F.coalesce("parent_id", F.lit(0)) + 1 + F.col("_earlier")).alias("geo_id")))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def indicator_rules(name):

@@ -49,19 +49,39 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(f"^{WS_CLASS}*$")
 
 
+def whole_json(body: Column) -> Column:
+    """Whether nothing but one JSON value stands in the body.
+
+    Parsers stop after the first value. As the only element of a list and as the
+    only member of an object, the body must be followed by the closing bracket,
+    and no text can close both.
+    """
+    return F.coalesce((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+                      & (F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))) == F.array(F.lit("v"))),
+                      F.lit(False))
+
+
+def parsed_json(body: Column) -> Column:
+    """The body as a variant; null unless the whole of it is one JSON value."""
+    return F.when(whole_json(body), F.try_parse_json(body))
+
+
 def content_class(body: Column) -> Column:
     """empty, json, html, csv or unknown, judged on the whole body.
 
     CSV-like means at least two lines (a final line break does not start a
     new one) that all hold the same positive number of commas.
     """
+    # The variant parser refuses repeated keys, which JSON allows.
+    strict = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    is_json = whole_json(body) & (F.try_parse_json(body).isNotNull() | (F.size(strict) == 1))
     stripped = F.regexp_replace(body, r"^\s+", "")
     lines = F.split(F.regexp_replace(body, r"\r?\n$", ""), r"\r?\n")
     commas = F.transform(lines, lambda l: F.size(F.split(l, ",", -1)) - 1)
     csv_like = ((F.size(lines) >= 2) & (F.size(F.array_distinct(commas)) == 1)
                 & (F.element_at(commas, 1) > 0))
     return (F.when(is_blank(body), "empty")
-            .when(F.try_parse_json(body).isNotNull(), "json")
+            .when(is_json, "json")
             .when(stripped.startswith("<") & F.lower(body).rlike(r"<(html|body)[\s>/]"), "html")
             .when(csv_like, "csv")
             .otherwise("unknown"))
@@ -93,7 +113,7 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
     which a filter on it cannot move below.
     """
     body, source = F.col("body"), F.col("source_name")
-    checked = F.transform(F.array(F.try_parse_json(body)), lambda v: (
+    checked = F.transform(F.array(parsed_json(body)), lambda v: (
         F.when(v.isNull(), "not json").when(~_shape_ok(source, v), "unexpected shape")))[0]
     reason = F.when(is_blank(body), F.lit("empty body")).otherwise(checked)
     return (payloads.select("payload_id", "source_name", F.explode(F.array(reason)).alias("reason"))
@@ -164,7 +184,7 @@ def parse_indicator_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]
     # the reject reason here would only make Catalyst parse each body again
     # inside the pushed-down filter.
     bodies = payloads.where(F.col("source_name").isin(*INDICATOR_SOURCES)).select(
-        "payload_id", "source_name", F.try_parse_json(F.col("body")).alias("_v"))
+        "payload_id", "source_name", parsed_json(F.col("body")).alias("_v"))
     rows = reduce(lambda a, b: a.unionByName(b),
                   [_paged_rows(bodies), _keyed_rows(bodies), _odata_rows(bodies)])
     return rows, payload_rejects(payloads.where(F.col("source_name").isin(*INDICATOR_SOURCES)))
@@ -183,7 +203,7 @@ def parse_place_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid coordinates.
     """
     usable = payloads.where(F.col("source_name").isin(*PLACE_SOURCES)).select(
-        "payload_id", "source_name", F.try_parse_json(F.col("body")).alias("_v"))
+        "payload_id", "source_name", parsed_json(F.col("body")).alias("_v"))
     e = usable.select("payload_id", "source_name",
                       F.explode(F.try_variant_get("_v", "$.elements", "array<variant>"))
                       .alias("e"))
@@ -221,7 +241,7 @@ def flatten_json(payloads: DataFrame, id_col: str = "payload_id", body: str = "b
     JSON text.
     """
     keep = [k for k in keep if k in payloads.columns]
-    v = F.try_parse_json(F.col(body))
+    v = parsed_json(F.col(body))
     # A body that is not JSON gives one null node and so no leaf; filtering
     # on the parsed value instead would be pushed down and parse it twice.
     parsed = payloads.select(id_col, *keep, v.alias("_v"))

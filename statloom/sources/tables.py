@@ -29,53 +29,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a table that arrives in fewer partitions than the session
-    runs tasks at once.
-
-    Parsing JSON or HTML bodies costs far more than reading them, and a small
-    file of large bodies is read as a single partition. A table already split
-    at least that widely is returned unchanged, so large inputs are never
-    shuffled for this.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
-
-
-# Most splits a table may be read in and still count as small enough to spread
-# over all cores: with the default 128 MB split size, about 1 GB.
-SMALL_INPUT_SPLITS = 8
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """``spread`` a table only when it is small as well as narrow.
-
-    A file written as one large row group is read by one task, however many
-    cores the session has, and every step fused into the scan (cleaning
-    expressions, the map side of aggregates) runs in that task. Reshuffling
-    such a table is cheap because it is small; a table read in more splits
-    than ``SMALL_INPUT_SPLITS`` is returned unchanged, so a large input is
-    never shuffled for this, whatever the cluster's core count.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    n = df.rdd.getNumPartitions()
-    return df.repartition(want) if n < want and n <= SMALL_INPUT_SPLITS else df
-
-
-def read_rows(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A table of rows to analyse, spread over the cores when it is small."""
-    return spread_small(read_table(spark, base, name))
-
-
-def read_bodies(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A table of landed bodies (payloads or pages), spread for parsing."""
-    return spread(read_table(spark, base, name))
-
-
-def read_tables(spark: SparkSession, base: str, names) -> dict[str, DataFrame]:
-    return {n: read_table(spark, base, n) for n in names}
-
-
 def load_catalog(spark: SparkSession, folder: str, schemas: Mapping | None = None
                  ) -> dict[str, DataFrame]:
     """Every ``*.csv`` file of a folder as a table named by its file stem.

@@ -166,7 +166,7 @@ def _cells_batches(batches):
             except Exception as exc:  # a page the parser cannot read goes to rejects
                 for k, v in (("page_id", pid), ("table_index", None), ("row_index", None),
                              ("column_index", None), ("header", None), ("value", None),
-                             ("error", repr(exc)[:500])):
+                             ("error", repr(exc))):
                     out[k].append(v)
                 continue
             for ti, rows in enumerate(tables):
@@ -225,7 +225,11 @@ def data_links(html: str, base: str, limit: int = MAX_LINKS):
     for href in links:
         for suf in DATA_SUFFIXES:
             if href.endswith(suf):
-                out.append((urljoin(base, href), suf[1:]))
+                try:
+                    link = urljoin(base, href)
+                except ValueError:  # no valid reference: kept as it is written
+                    link = href
+                out.append((link, suf[1:]))
                 break
         if len(out) == limit:
             break

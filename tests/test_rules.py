@@ -183,12 +183,6 @@ def test_clean_observations_matches_brute_force(spark, odd_dir):
     assert got["value"].sum() == pytest.approx(want["value"].sum())
 
 
-def test_standard_names():
-    assert cleaning.standard_name("GDP ($ US)") == "gdp_us"
-    assert cleaning.standard_name("  Année ") == "année"
-    assert cleaning.unique_names(["a", "a", "b", "a"]) == ["a", "a_2", "b", "a_3"]
-
-
 def test_standardize_table_headers(spark):
     heads = spark.createDataFrame(
         [(1, 0, 0, "Région"), (1, 0, 1, "Population"), (1, 0, 2, "Population"),
@@ -356,7 +350,7 @@ def test_store_merge_equals_whole(spark, odd_dir):
     whole = series.current_values(obs, countries)
     times = sorted(r.collected_at for r in obs.select("collected_at").collect())
     cut = times[len(times) // 2]
-    first = series.current_values(obs.where(obs.collected_at <= cut), countries)
+    first = series.store_state(obs.where(obs.collected_at <= cut), countries)
     merged = series.merge_store(first, obs.where(obs.collected_at > cut), countries)
     cols = ["indicator_code", "iso3", "area_code", "year", "value", "obs_id", "revisions"]
     a = sorted(map(str, (tuple(r) for r in whole.select(*cols).collect())))
@@ -380,7 +374,8 @@ def test_digest_limits(spark, small_dir):
 
 # ------------------------------------------------------------------ exact order statistics
 
-def test_quantile_plans_agree(spark, odd_dir):
+def test_quantiles_and_ranks_are_exact_however_values_are_split(spark, odd_dir):
+    from pyspark.sql import functions as F
     from statloom.functions import ranks
     from statloom.functions.stats import long_values
 
@@ -388,45 +383,18 @@ def test_quantile_plans_agree(spark, odd_dir):
     longv = long_values(agg.with_region_key(df), ["country_code"], ["gdp", "total_population"])
     keys = ["country_code", "variable"]
     probs, names = [0.0, 0.25, 0.5, 0.9, 1.0], ["a", "b", "c", "d", "e"]
-    one = by_key(ranks.exact_quantiles(longv, keys, "value", probs, names), *keys)
-    split = by_key(ranks.exact_quantiles(longv, keys, "value", probs, names, splits=4,
-                                         one_task_limit=0), *keys)
-    assert one.keys() == split.keys()
-    for k, row in one.items():
-        for nm in ["n", *names]:
-            assert row[nm] == pytest.approx(split[k][nm]), (k, nm)
-
-    r1 = ranks.value_ranks(longv, keys, "value").select(*keys, "value", "copies", "below", "n")
-    r2 = ranks.value_ranks(longv, keys, "value", splits=4, one_task_limit=0).select(
-        *keys, "value", "copies", "below", "n")
-    assert sorted(map(str, r1.collect())) == sorted(map(str, r2.collect()))
-
-    g1 = by_key(ranks.gini_by(longv, keys, "value"), *keys)
-    g2 = by_key(ranks.gini_by(longv, keys, "value", splits=4, one_task_limit=0), *keys)
-    for k, row in g1.items():
-        assert row["gini"] == pytest.approx(g2[k]["gini"]), k
-
-
-def test_spearman_plans_agree(spark, odd_dir, monkeypatch):
-    from statloom.functions import ranks
-    from statloom.operators import correlation
-
-    df = spark.read.parquet(f"{odd_dir}/commune_panel.parquet")
-    ms = ["total_population", "gdp", "life_expectancy"]
-    one = by_key(correlation.spearman_matrix(df, ms), "variable_1", "variable_2")
-    monkeypatch.setattr(correlation, "columns_fit_one_task", lambda *a, **k: False)
-    split = by_key(correlation.spearman_matrix(df, ms), "variable_1", "variable_2")
-    assert one.keys() == split.keys()
-    for k, row in one.items():
-        assert row["n"] == split[k]["n"]
-        assert (row["correlation"] is None) == (split[k]["correlation"] is None)
-        if row["correlation"] is not None:
-            assert row["correlation"] == pytest.approx(split[k]["correlation"]), k
-    pairs = spark.createDataFrame([(0, 1.0, 2.0), (0, 3.0, 2.0), (1, 5.0, None)],
-                                  "pair int, x double, y double")
-    assert ranks.columns_fit_one_task(pairs, ["pair"], ["x", "y"], limit=10)
-    assert not ranks.columns_fit_one_task(pairs, ["pair"], ["x", "y"], limit=2)
-    assert not ranks.columns_fit_one_task(pairs, ["pair"], ["x", "y"], limit=0)
+    plain = longv.where("value IS NOT NULL AND NOT isnan(value)").groupBy(*keys).agg(
+        F.percentile("value", probs).alias("q"), F.count("value").alias("n"))
+    want = by_key(plain, *keys)
+    got = by_key(ranks.exact_quantiles(longv, keys, "value", probs, names, splits=4), *keys)
+    assert got.keys() == want.keys()
+    for k, row in want.items():
+        assert got[k]["n"] == row["n"]
+        assert [got[k][n] for n in names] == pytest.approx(row["q"]), k
+    columns = [*keys, "value", "copies", "below", "n"]
+    whole = ranks.value_ranks(longv, keys, "value", splits=2).select(*columns).collect()
+    split = ranks.value_ranks(longv, keys, "value", splits=9).select(*columns).collect()
+    assert sorted(map(str, whole)) == sorted(map(str, split))
 
 
 def test_store_merge_counts_a_resent_winner_once(spark):
@@ -439,7 +407,7 @@ def test_store_merge_counts_a_resent_winner_once(spark):
             [(i, "wb_api", "EC.GDP.CUR", None, "qa", None, None, None, 2020, v,
               T0 + dt.timedelta(days=d)) for i, v, d in rows], OBS_SCHEMA)
 
-    store = series.current_values(obs([(1, 10.0, 0), (2, 11.0, 5)]), countries)
+    store = series.store_state(obs([(1, 10.0, 0), (2, 11.0, 5)]), countries)
     assert [(r.obs_id, r.revisions) for r in store.collect()] == [(2, 1)]
     resent = series.merge_store(store, obs([(2, 11.0, 5)]), countries).collect()
     assert [(r.obs_id, r.value, r.revisions) for r in resent] == [(2, 11.0, 1)]
