@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 SEQUENCE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # Distinct words a task remembers before it starts afresh.
 REMEMBERED = 400_000
+# Words encoded in one go, and the control character that stands between them.
+TOGETHER, DIVIDER = 200, "\x01"
+# Marks that may end a word. Those that end special tokens such as <|endoftext|> are not among them.
+MARKS = ".,;:!?\"')]}*#$%&+-=/~_"
 
 
 class WordEncoder:
     """Token ids of whole texts, each distinct word being encoded once.
 
-    For tokenizers that drop white space and never join words across it, such as
-    BPE with word ends: a text's ids are then those of its words, in order.
+    For tokenizers that drop white space and join neither words across it nor
+    letters with the marks after them, such as BPE with word ends: a text's ids
+    are then those of its words, in order, and a word with marks at its end has
+    the ids of the bare word and those of the marks.
     """
 
     def __init__(self, path: str):
@@ -35,15 +41,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.divider = self._ids([DIVIDER])[0][0]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words many at a time, with a divider between them whose id shows where each ends."""
+        groups = [words[i:i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        for group, ids in zip(groups, self._ids([f" {DIVIDER} ".join(g) for g in groups])):
+            dividers = np.flatnonzero(ids == self.divider)
+            if len(dividers) == len(group) - 1:
+                data, ends = ids.tobytes(), (4 * dividers).tolist()
+                self.known.update((word, data[a:b]) for word, a, b in
+                                  zip(group, [0, *(e + 4 for e in ends)], [*ends, len(data)]))
+            else:  # A word has the divider itself.
+                self.known.update(zip(group, (i.tobytes() for i in self._ids(group))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = set().union(*split) - self.known.keys()
+        bare = {word: stem for word in new if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalnum()}
+        parts = {*bare.values(), *(word[len(stem):] for word, stem in bare.items())}
+        self._learn(list((new - bare.keys() | parts) - self.known.keys()))
+        self.known.update((word, self.known[stem] + self.known[word[len(stem):]]) for word, stem in bare.items())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
