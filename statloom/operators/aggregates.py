@@ -9,13 +9,13 @@ distributed exact quantiles of ``statloom.functions.ranks``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions import sqltext as _q
-from statloom.functions.columns import (col, double_columns, norm_key, safe_div,
+from statloom.functions.columns import (col, double_columns, nan_to_null, norm_key, safe_div,
                                         threshold_label, valid_year)
 from statloom.functions.ranks import exact_quantiles, gini_by
 from statloom.functions.stats import long_values, sample_std, stacked
@@ -60,6 +60,38 @@ def spatial_aggregate(panel: DataFrame, keys: Sequence[str] = ("country_code", "
                    {"sum": lambda c: F.coalesce(F.sum(c), F.lit(0.0))})
 
 
+ROLLUPS = {"mean": F.avg, "sum": lambda c: F.coalesce(F.sum(c), F.lit(0.0)), "min": F.min, "max": F.max,
+           "count": F.count, "std": sample_std}
+DEFAULT_CHOICE = {"total_population": "sum", "gdp": "sum", "surface_area_km2": "max", "total_teachers": "count",
+                  "life_expectancy": "mean", "access_electricity": "median"}
+
+
+def _rollup(df: DataFrame, keys: Sequence[str], choice: Mapping[str, str]) -> DataFrame:
+    names = {m: f"{m}_{how}" for m, how in choice.items()}
+    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *[
+        ROLLUPS[how](nan_to_null(col(m).cast("double"))).alias(names[m])
+        for m, how in choice.items() if how != "median"])
+    for m in (m for m, how in choice.items() if how == "median"):
+        out = out.join(exact_quantiles(df, keys, m, [0.5], [names[m]]).drop("n"), list(keys), "left")
+    return out.select(*keys, *names.values())
+
+
+def rollup_by_choice(panel: DataFrame, choice: Mapping[str, str] | None = None) -> DataFrame:
+    """The panel by year and by region, with an aggregate chosen for each measure.
+
+    ``choice`` maps measures to mean, sum, min, max, median, count or std; names
+    that are no columns are ignored. Rows of ``level`` year cover valid years,
+    those of ``level`` region all years. A sum or count of nothing is 0, any
+    other aggregate of nothing null.
+    """
+    known = {m: how for m, how in (choice or DEFAULT_CHOICE).items() if m in panel.columns}
+    years = _rollup(with_valid_year(panel), ["year"], known)
+    regions = _rollup(with_region_key(panel), ["country_code", "region"], known)
+    both = years.withColumn("level", F.lit("year")).unionByName(
+        regions.withColumn("level", F.lit("region")), allowMissingColumns=True)
+    return both.select("level", "year", "country_code", "region", *[f"{m}_{how}" for m, how in known.items()])
+
+
 MULTI_LEVEL_KEYS = ("country_code", "region", "department", "commune")
 
 
@@ -339,6 +371,18 @@ SELECT country_code, region, variable, coalesce(sum(value), 0) AS sum FROM
 WHERE region IS NOT NULL GROUP BY ALL
 """
 
+_CHOSEN_SQL = """coalesce(sum(total_population), 0) AS total_population_sum, coalesce(sum(gdp), 0) AS gdp_sum,
+  max(surface_area_km2) AS surface_area_km2_max, count(total_teachers) AS total_teachers_count,
+  avg(life_expectancy) AS life_expectancy_mean, quantile_cont(access_electricity, 0.5) AS access_electricity_median"""
+ROLLUP_BY_CHOICE_SQL = f"""
+SELECT 'year' AS level, year, NULL AS country_code, NULL AS region, {_CHOSEN_SQL}
+FROM commune_panel WHERE {_q.VALID_YEAR} GROUP BY year
+UNION ALL
+SELECT 'region', NULL, country_code, region, {_CHOSEN_SQL}
+FROM (SELECT * REPLACE ({_q.key('region')} AS region) FROM commune_panel)
+WHERE region IS NOT NULL GROUP BY country_code, region
+"""
+
 SPATIAL_DISTRIBUTION_SQL = f"""
 SELECT country_code, region, variable, count(value) AS count, avg(value) AS mean,
        quantile_cont(value, 0.5) AS median, stddev_samp(value) AS std, min(value) AS min,

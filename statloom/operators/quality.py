@@ -296,6 +296,25 @@ def iqr_anomalies(df: DataFrame, measures: Sequence[str] | None = None,
                     .alias("percentage"), "q1", "q3", "lower_bound", "upper_bound"))
 
 
+def outlier_rows(df: DataFrame, keep: Sequence[str], measures: Sequence[str] | None = None,
+                 multiplier: float = IQR_MULTIPLIER) -> DataFrame:
+    """Every cell strictly outside its measure's interquartile fences, with the columns ``keep`` of its row.
+
+    One row per cell, so a row with several outlying cells comes up several
+    times. All fences travel as a single row, so no table row is shuffled.
+    """
+    ms = list(measures) if measures else double_columns(df)
+    fences = (iqr_fences(long_values(df, [], ms), ["variable"], multiplier=multiplier, min_count=IQR_MIN_VALUES)
+              .agg(F.map_from_entries(F.collect_list(F.struct(
+                  "variable", F.struct("lower_bound", "upper_bound")))).alias("_fences")))
+    cells = F.array(*[F.struct(F.lit(m).alias("variable"), nan_to_null(col(m).cast("double")).alias("value"),
+                               F.col("_fences")[m]["lower_bound"].alias("lower_bound"),
+                               F.col("_fences")[m]["upper_bound"].alias("upper_bound")) for m in ms])
+    return (df.join(F.broadcast(fences), how="inner", on=F.lit(True))
+            .select(*[col(c) for c in keep], F.inline(cells))
+            .where("value < lower_bound OR value > upper_bound"))
+
+
 def inconsistencies(df: DataFrame, dataset: str, lo: int = 1900, hi: int = 2025) -> DataFrame:
     """Negative counts in count-like columns and impossible years in year-like ones."""
     checks = []
@@ -425,6 +444,16 @@ SELECT * FROM (
   WHERE n >= 4)
 WHERE count > 0""" for m in _q.PANEL_MEASURES)
 
+OUTLIER_ROWS_SQL = f"""
+WITH cells AS (SELECT * FROM {_q.unpivot("commune_panel")} WHERE NOT isnan(value)),
+fences AS (SELECT variable, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+           FROM cells GROUP BY variable HAVING count(*) >= 4)
+SELECT country_code, year, region, department, commune, commune_code, variable, value,
+       q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
+FROM cells JOIN fences USING (variable)
+WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+"""
+
 RUN_METRICS_SQL = """
 WITH r AS (
   SELECT operation, success, items,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions import sqltext as _q
-from statloom.functions.columns import col, nan_to_null, pct_change, trim_ws
+from statloom.functions.columns import col, nan_to_null, parse_number, pct_change, trim_ws
 from statloom.operators.cleaning import filter_indicator_rows
 
 # Themes of indicator rows by source.
@@ -212,6 +212,47 @@ def pivot_indicators(store: DataFrame, codes: Sequence[str], keys=("iso3", "year
         .alias(indicator_column(c)) for c in codes])
 
 
+def source_agreement(obs: DataFrame, countries: DataFrame) -> DataFrame:
+    """How far apart the sources are that state a value for the same series-year.
+
+    A source states its latest value (by ``collected_at``, then ``obs_id``).
+    Series-years that one source states give no row. ``gap_pct`` is the gap in
+    percent of the larger absolute value, 0 where both are 0.
+    """
+    rows = harmonize_country_codes(obs, countries).where(
+        "iso3 IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)")
+    stated = rows.groupBy(*SERIES_KEYS, "source").agg(
+        F.max(F.struct("collected_at", "obs_id", "value"))["value"].alias("value"))
+    larger = F.greatest(F.abs("lowest"), F.abs("highest"))
+    return (stated.groupBy(*SERIES_KEYS).agg(
+                F.count("source").alias("sources"), F.min("value").alias("lowest"), F.max("value").alias("highest"),
+                F.min(F.struct("value", "source"))["source"].alias("lowest_source"),
+                F.min(F.struct(-F.col("value"), "source"))["source"].alias("highest_source"))
+            .where("sources > 1")
+            .withColumn("gap_pct", F.when(larger == 0, 0.0).otherwise(
+                100 * (F.col("highest") - F.col("lowest")) / F.nullif(larger, F.lit(0.0)))))
+
+
+LINE_COLUMNS = ("line_id", "edition", "iso3", "country", "year")
+
+
+def country_slice(lines: DataFrame, countries: DataFrame, codes: Sequence[str] = ("QM",)) -> DataFrame:
+    """Chosen countries of a wide indicator file, one row per line and indicator column.
+
+    ``codes`` and the file's codes may be two- or three-letter, in any case or
+    padding. Cells that state no number give a null value and keep their row.
+    """
+    wanted = harmonize_country_codes(lines.sparkSession.createDataFrame([(c,) for c in codes], "code string"),
+                                     countries, "code").select("iso3").distinct()
+    kept = (harmonize_country_codes(lines.withColumnRenamed("iso3", "code"), countries, "code")
+            .join(wanted, "iso3", "left_semi"))
+    cells = kept.unpivot(["line_id", "edition", "iso3", "year"], [c for c in lines.columns if c not in LINE_COLUMNS],
+                         "column", "cell")
+    return cells.select("line_id", "edition", F.lit("undp_file").alias("source"), "iso3", "year",
+                        F.upper(F.translate("column", "_", ".")).alias("indicator_code"),
+                        parse_number(col("cell")).alias("value"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the series operators above return, used by tests.
 
@@ -234,6 +275,26 @@ SELECT indicator_code, iso3, area_code, year,
 FROM h GROUP BY ALL
 """
 
+SOURCE_AGREEMENT_SQL = f"""
+WITH s AS (SELECT indicator_code, iso3, area_code, year, source, arg_max(value, (collected_at, obs_id)) AS value
+           FROM observations o JOIN {_LOOKUP} l ON upper({_q.trim('o.country_code')}) = l.code
+           WHERE year IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL)
+SELECT indicator_code, iso3, area_code, year, count(*) AS sources, min(value) AS lowest, max(value) AS highest,
+       arg_min(source, (value, source)) AS lowest_source, arg_min(source, (-value, source)) AS highest_source,
+       CASE WHEN greatest(abs(min(value)), abs(max(value))) = 0 THEN 0
+            ELSE 100 * (max(value) - min(value)) / greatest(abs(min(value)), abs(max(value))) END AS gap_pct
+FROM s GROUP BY ALL HAVING count(*) > 1
+"""
+
+COUNTRY_SLICE_SQL = f"""
+SELECT line_id, edition, 'undp_file' AS source, l.iso3, year, upper(replace(name, '_', '.')) AS indicator_code,
+       TRY_CAST({_q.trim('cell')} AS DOUBLE) AS value
+FROM (SELECT * FROM wide_indicator_file UNPIVOT INCLUDE NULLS (cell FOR name IN
+      (COLUMNS(* EXCLUDE (line_id, edition, iso3, country, year))))) w
+JOIN {_LOOKUP} l ON upper({_q.trim('w.iso3')}) = l.code
+WHERE l.iso3 IN (SELECT iso3 FROM country_codes WHERE iso2 = 'QM')
+"""
+
 SERIES_BREAKS_SQL = f"""
 WITH s AS ({CURRENT_VALUES_SQL}),
 l AS (SELECT indicator_code, iso3, area_code, year,

@@ -23,6 +23,7 @@ from statloom.sources import payloads as pl
 from statloom.sources import web
 from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, COUNTRY_CODES,
                                     INDICATOR_CATALOG, OBSERVATIONS, PLACES, RUN_LOG, WEB_PAGES,
+                                    WIDE_INDICATOR_FILE,
                                     read_table, write_table)
 
 PROFILE_TABLES = (OBSERVATIONS, PLACES, COMMUNE_PANEL)
@@ -59,6 +60,10 @@ def spatial_aggregate(spark: SparkSession, base: str) -> DataFrame:
     return agg.spatial_aggregate(panel(spark, base))
 
 
+def rollup_by_choice(spark: SparkSession, base: str, choice: dict[str, str] | None = None) -> DataFrame:
+    return agg.rollup_by_choice(panel(spark, base), choice)
+
+
 def multi_level_aggregate(spark: SparkSession, base: str) -> DataFrame:
     return agg.multi_level_aggregate(panel(spark, base))
 
@@ -369,6 +374,11 @@ def iqr_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return quality.iqr_anomalies(panel(spark, base))
 
 
+def outlier_rows(spark: SparkSession, base: str) -> DataFrame:
+    return quality.outlier_rows(panel(spark, base), ["country_code", "year", "region", "department", "commune",
+                                                     "commune_code"])
+
+
 def inconsistencies(spark: SparkSession, base: str) -> DataFrame:
     return quality.inconsistencies(panel(spark, base), COMMUNE_PANEL)
 
@@ -430,6 +440,15 @@ def series_breaks(spark: SparkSession, base: str) -> DataFrame:
     return series.series_breaks(current_values(spark, base))
 
 
+def source_agreement(spark: SparkSession, base: str) -> DataFrame:
+    return series.source_agreement(observations(spark, base), read_table(spark, base, COUNTRY_CODES))
+
+
+def country_slice(spark: SparkSession, base: str, codes: tuple[str, ...] = ("QM",)) -> DataFrame:
+    return series.country_slice(read_table(spark, base, WIDE_INDICATOR_FILE),
+                                read_table(spark, base, COUNTRY_CODES), codes)
+
+
 def growth_rates(spark: SparkSession, base: str) -> DataFrame:
     return series.growth_rates(observations(spark, base))
 

@@ -20,6 +20,7 @@ COMMUNE_PANEL = "commune_panel"
 RUN_LOG = "run_log"
 API_PAYLOADS = "api_payloads"
 WEB_PAGES = "web_pages"
+WIDE_INDICATOR_FILE = "wide_indicator_file"
 COUNTRY_CODES = "country_codes"
 INDICATOR_CATALOG = "indicator_catalog"
 
