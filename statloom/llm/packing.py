@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEQUENCE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-# Distinct words a task remembers before it starts afresh.
+# Distinct words a Python worker remembers before it starts afresh.
 REMEMBERED = 400_000
 # Words encoded in one go, and the control character that stands between them.
 TOGETHER, DIVIDER = 200, "\x01"
@@ -71,6 +71,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps its words from one task to the next."""
+    return WordEncoder(path)
+
+
 def binary_pieces(tokens: int, longest: int) -> list[int]:
     """Power-of-two lengths, longest first, that add up to ``tokens``."""
     full, rest = divmod(tokens, longest)
@@ -79,7 +85,7 @@ def binary_pieces(tokens: int, longest: int) -> list[int]:
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, longest: int,
                   texts_at_once: int = 500) -> Iterator[pa.RecordBatch]:
-    encoder, last = WordEncoder(tokenizer), np.array([end], "<u4").tobytes()
+    encoder, last = word_encoder(tokenizer), np.array([end], "<u4").tobytes()
     for whole in batches:
         for at in range(0, whole.num_rows, texts_at_once):
             batch = whole.slice(at, texts_at_once)
