@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.staging import staged
@@ -22,6 +22,9 @@ from statloom.llm.staging import staged
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 SHORTEST, LONGEST = 3, 5
+# Bits of the filter that keeps texts without a label out of the join with labels. Its size is
+# bounded: with very many labels it lets more texts through.
+FILTER_BITS = 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,6 +113,22 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
+def _possibly_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all documents that have a label, and of few others.
+
+    Every labelled id sets one bit. The bits, packed into at most a million words, are
+    broadcast, so that texts without a label are dropped where they are read.
+    """
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(1 << FILTER_BITS))
+
+    words = (known.select(bit("_labelled").alias("bit")).groupBy(F.expr("bit DIV 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")))
+    return (docs.select("doc_id", "text", bit("doc_id").alias("bit"))
+            .join(F.broadcast(words), F.expr("bit DIV 64 = word")).where("getbit(bits, int(bit % 64)) = 1")
+            .select("doc_id", "text"))
+
+
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, features: int = 4096,
           least_errors: float = 4.0, rounds: int = 60, ridge: float = 1e-5) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
@@ -121,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, feature
     """
     known = labels.where("toxic IN (0, 1)").select(F.col("doc_id").alias("_labelled"),
                                                    F.col("toxic").cast("int").alias("label"))
-    labelled = staged(docs.join(known, docs.doc_id == known._labelled)
+    labelled = staged(_possibly_labelled(docs, known).join(known, F.col("doc_id") == F.col("_labelled"))
                       .select("text", "label", "_labelled"), "labelled-texts")
     ratios = _log_ratios(labelled, features, least_errors)
     share = min(1.0, sample_rows / max(1, labelled.count()))

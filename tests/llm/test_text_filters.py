@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from statloom.llm.decontamination import find_items
 from statloom.llm.packing import binary_pieces, pack
-from statloom.llm.toxicity import score, train
+from statloom.llm.toxicity import _possibly_labelled, score, train
 
 PLAIN = "river stone walks under the green bridge while many birds sing about rain and bread".split()
 
@@ -94,3 +94,10 @@ def test_packed_sequences_give_back_the_tokens(spark):
         assert ids == plain.encode(text or "", add_special_tokens=False).ids + [2]
         assert all(r.length == len(r.ids) // 4 and r.doc_tokens == len(ids) for r in own)
     assert pack(docs.limit(0), path).count() == 0
+
+
+def test_texts_without_a_label_are_dropped_before_the_join(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'t' AS text", "1 AS bit")
+    known = spark.range(0, 20_000, 10).selectExpr("int(id) AS _labelled").union(spark.sql("SELECT int(null)"))
+    kept = {r.doc_id for r in _possibly_labelled(docs, known).collect()}
+    assert set(range(0, 20_000, 10)) <= kept and len(kept) < 2_050
