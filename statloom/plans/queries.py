@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import clean_str, col, double_columns, norm_key
 from statloom.operators import aggregates as agg
-from statloom.operators import cleaning, correlation, indicators, measures, quality, series
+from statloom.operators import cleaning, correlation, forecast, indicators, measures, quality, series
 from statloom.plans import findings, star
 from statloom.session import new_run_dir
 from statloom.sources import payloads as pl
-from statloom.sources import web
+from statloom.sources import files, web
 from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, COUNTRY_CODES,
-                                    INDICATOR_CATALOG, OBSERVATIONS, PLACES, RUN_LOG, WEB_PAGES,
+                                    INDICATOR_CATALOG, LANDED_FILES, OBSERVATIONS, PLACES, RUN_LOG, WEB_PAGES,
                                     WIDE_INDICATOR_FILE,
                                     read_table, write_table)
 
@@ -200,6 +200,11 @@ def gdp_index(spark: SparkSession, base: str) -> DataFrame:
     return indicators.gdp_index(panel(spark, base))
 
 
+def forecast_communes(spark: SparkSession, base: str) -> DataFrame:
+    """Population and GDP of every commune for the five years after its latest one."""
+    return forecast.forecast(panel(spark, base), "commune_code", ["total_population", "gdp"])
+
+
 def age_ratios(spark: SparkSession, base: str) -> DataFrame:
     return indicators.age_ratios(panel(spark, base))
 
@@ -585,6 +590,19 @@ def scrape_web_tables(spark: SparkSession, base: str, out: str | None = None,
     return spark.read.parquet(f"{out}/cells")
 
 
+def read_tabular_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Cells of downloaded CSV files and workbooks; writes them and the unusable files.
+
+    The files are parsed once, into a table that both results are read from.
+    """
+    out = out or new_run_dir(spark, "tabular_files")
+    write_table(files.file_cells(read_table(spark, base, LANDED_FILES)), f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    write_table(parsed.where("reason IS NULL").drop("reason"), f"{out}/cells")
+    write_table(parsed.where("reason IS NOT NULL").select("file_id", "url", "reason"), f"{out}/rejects")
+    return spark.read.parquet(f"{out}/cells")
+
+
 def _header_cells(spark, base):
     cells, _ = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), _now())
     return cells

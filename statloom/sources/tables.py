@@ -7,12 +7,19 @@ of DataFrames keyed by file stem. Outputs are Parquet, CSV or JSON Lines.
 
 from __future__ import annotations
 
-import os
+import logging
+import re
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions.columns import col, nan_to_null
+
+log = logging.getLogger(__name__)
+
 # Tables of the indicator workload, as found in an input folder.
 OBSERVATIONS = "observations"
 PLACES = "places"
@@ -20,6 +27,7 @@ COMMUNE_PANEL = "commune_panel"
 RUN_LOG = "run_log"
 API_PAYLOADS = "api_payloads"
 WEB_PAGES = "web_pages"
+LANDED_FILES = "landed_files"
 WIDE_INDICATOR_FILE = "wide_indicator_file"
 COUNTRY_CODES = "country_codes"
 INDICATOR_CATALOG = "indicator_catalog"
@@ -30,36 +38,66 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def load_catalog(spark: SparkSession, folder: str, schemas: Mapping | None = None
-                 ) -> dict[str, DataFrame]:
-    """Every ``*.csv`` file of a folder as a table named by its file stem.
+# Texts come back as they were saved: quotes are doubled, line breaks and outer
+# white space stay.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def save_layer(tables: Mapping[str, DataFrame], folder: str, collector: str, as_of) -> None:
+    """Write each table as a CSV dataset with its collection time and collector.
+
+    Empty text and NaN become null.
+    """
+    for name, df in tables.items():
+        floats = [f.name for f in df.schema if f.dataType.typeName() in ("double", "float")]
+        plain = df.withColumns({c: nan_to_null(col(c)) for c in floats})
+        (stamp_provenance(plain, collector, as_of).write.options(**CSV_OPTIONS, quoteAll=True, emptyValue="")
+         .csv(f"{folder}/{name}.csv"))
+
+
+def _unusable(lines: DataFrame) -> str | None:
+    """Why a dataset can't be loaded, if it can't."""
+    found = lines.agg(F.count("value").alias("lines"), F.count_if(~F.is_valid_utf8("value")).alias("bad")).first()
+    return "empty" if not found.lines else "not UTF-8 text" if found.bad else None
+
 
-    Types are inferred unless ``schemas`` gives one for the stem. Empty files
-    are skipped. Listing the folder is the only driver-side work; the files are
-    read by the executors.
+def load_catalog(spark: SparkSession, folder: str, schemas: Mapping | None = None) -> dict[str, DataFrame]:
+    """Every ``*.csv`` dataset of a folder, a file or a folder of part files, by its stem.
+
+    Columns are text unless ``schemas`` has a schema for the stem. Empty datasets and
+    those that aren't UTF-8 text are logged and left out. Only names reach the
+    driver; the folder may be on any storage that Spark reads.
     """
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)).inputFiles()
+    names = {unquote(m[1]) for path in listed if (m := re.search(r"/([^/]+)\.csv(/[^/]+)?$", path, re.I))}
     out: dict[str, DataFrame] = {}
-    for entry in sorted(os.listdir(folder)):
-        path = os.path.join(folder, entry)
-        if not entry.lower().endswith(".csv") or os.path.getsize(path) == 0:
+    for name in sorted(names):
+        path = f"{folder}/{name}.csv"
+        if reason := _unusable(spark.read.text(path)):
+            log.warning("%s is left out: %s", path, reason)
             continue
-        stem = entry[: -len(".csv")]
-        reader = spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8")
-        if schemas and stem in schemas:
-            reader = reader.schema(schemas[stem])
-        else:
-            reader = reader.option("inferSchema", True)
-        out[stem] = reader.csv(path)
+        reader = spark.read.options(**CSV_OPTIONS, multiLine=True)
+        out[name] = (reader.schema(schemas[name]) if schemas and name in schemas else reader).csv(path)
     return out
 
 
 def load_layers(spark: SparkSession, layers: Mapping[str, str]) -> dict[str, DataFrame]:
     """``load_catalog`` over several folders, names prefixed by their layer."""
-    out: dict[str, DataFrame] = {}
-    for prefix, folder in layers.items():
-        for stem, df in load_catalog(spark, folder).items():
-            out[f"{prefix}_{stem}"] = df
-    return out
+    return {f"{layer}_{name}": df for layer, folder in layers.items()
+            for name, df in load_catalog(spark, folder).items()}
+
+
+def filled_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: position, rows and non-null cells, in one pass a table."""
+    frames = []
+    for name, df in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(col(c)).alias(f"n{i}")
+                                                           for i, c in enumerate(df.columns)])
+        cells = [F.struct(F.lit(c).alias("column"), F.lit(i).alias("position"), F.col("rows"),
+                          F.col(f"n{i}").alias("non_null")) for i, c in enumerate(df.columns)]
+        frames.append(counts.select(F.lit(name).alias("dataset"), F.inline(F.array(*cells))))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def stamp_provenance(df: DataFrame, collector: str, as_of) -> DataFrame:
