@@ -338,9 +338,13 @@ def distribution_summary(panel: DataFrame, keys: Sequence[str] = ("country_code"
     hi_all = F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx"))
     rng = rng.select("variable", lo_all.alias("_lo"), hi_all.alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    binned = long_df.join(rng, "variable", "inner").select(
-        "variable", F.least(F.floor((F.col("value") - F.col("_lo")) / width) + 1,
-                            F.lit(bins)).cast("int").alias("bin"))
+    # One row per measure column, so the values stay where they are. The quotient can round
+    # across an edge; the edges as they are returned decide.
+    near = F.least(F.floor((F.col("value") - F.col("_lo")) / width) + 1, F.lit(bins))
+    binned = long_df.join(F.broadcast(rng), "variable").withColumn("bin", near).select(
+        "variable", (F.col("bin") - (F.col("value") < F.col("_lo") + (F.col("bin") - 1) * width).cast("int")
+                     + ((F.col("bin") < bins) & (F.col("value") >= F.col("_lo") + F.col("bin") * width)).cast("int"))
+        .cast("int").alias("bin"))
     counts = binned.groupBy("variable", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select("variable", "_lo", "_hi",
                       F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

@@ -41,21 +41,26 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def _row_key(df: DataFrame):
-    """Columns to compare whole rows with; maps are compared as sorted entries."""
+    """Columns to compare whole rows with: sorted entries for maps, and digests for
+    long texts, so that landed bodies are never shuffled."""
     out = []
     for f in df.schema.fields:
         c = col(f.name)
         if isinstance(f.dataType, T.MapType):
             c = F.array_sort(F.map_entries(c))
+        elif isinstance(f.dataType, T.StringType):
+            c = F.when(F.octet_length(c) > DIGEST_ABOVE, F.sha2(c, 256)).otherwise(c)
         out.append(c.alias(f.name))
     return out
 
 
 COPIES = "_copies"
+# Texts of more bytes than a digest has are compared by their digests.
+DIGEST_ABOVE = 64
 
 
 def row_copies(df: DataFrame) -> DataFrame:
-    """Distinct rows with how many times each occurs, nulls equal to nulls.
+    """Distinct rows (see ``_row_key``) with how many times each occurs, nulls equal to nulls.
 
     Statistics that need both per-row facts and the duplicate count are sums
     over this table weighted by the copies, so the input is scanned once and
@@ -287,7 +292,8 @@ def iqr_anomalies(df: DataFrame, measures: Sequence[str] | None = None,
     fences = iqr_fences(longv, ["variable"], multiplier=multiplier, min_count=IQR_MIN_VALUES)
     rows = df.agg(F.count(F.lit(1)).alias("_rows"))
     outside = (F.col("value") < F.col("lower_bound")) | (F.col("value") > F.col("upper_bound"))
-    counts = (longv.join(fences.select("variable", "lower_bound", "upper_bound"), "variable")
+    # One row per measure column, so the values stay where they are.
+    counts = (longv.join(F.broadcast(fences.select("variable", "lower_bound", "upper_bound")), "variable")
               .groupBy("variable").agg(F.count_if(outside).alias("count")))
     return (fences.join(counts, "variable").join(F.broadcast(rows), how="inner", on=F.lit(True))
             .where(F.col("count") > 0)

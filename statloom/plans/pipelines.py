@@ -103,7 +103,8 @@ def _ingest_places(spark, payloads, out) -> int:
 
 
 def _ingest_web(spark, base, out, started) -> int:
-    cells, rejects = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), started)
+    write_table(web.page_cells(read_table(spark, base, WEB_PAGES)), f"{out}/raw/web_parsed")
+    cells, rejects = web.split_cells(spark.read.parquet(f"{out}/raw/web_parsed"), started)
     write_table(cells, f"{out}/raw/web_tables")
     write_table(rejects, f"{out}/rejects/web_tables")
     return spark.read.parquet(f"{out}/raw/web_tables").count()

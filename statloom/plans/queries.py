@@ -584,7 +584,8 @@ def scrape_web_tables(spark: SparkSession, base: str, out: str | None = None,
                       started: dt.datetime | None = None) -> DataFrame:
     """Extract page tables as long cells; writes the cells and failed pages."""
     out = out or new_run_dir(spark, "web_tables")
-    cells, rejects = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), started or _now())
+    write_table(web.page_cells(read_table(spark, base, WEB_PAGES)), f"{out}/parsed")
+    cells, rejects = web.split_cells(spark.read.parquet(f"{out}/parsed"), started or _now())
     write_table(cells, f"{out}/cells")
     write_table(rejects, f"{out}/rejects")
     return spark.read.parquet(f"{out}/cells")
@@ -604,8 +605,7 @@ def read_tabular_files(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def _header_cells(spark, base):
-    cells, _ = web.scrape_web_tables(read_table(spark, base, WEB_PAGES), _now())
-    return cells
+    return web.page_cells(read_table(spark, base, WEB_PAGES)).where(F.col("error").isNull())
 
 
 def standardize_table_headers(spark: SparkSession, base: str) -> DataFrame:

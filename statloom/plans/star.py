@@ -157,9 +157,9 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame], first_year: int | Non
               category: str | None = None, path: Sequence[str] = GEO_PATH) -> DataFrame:
     """Long fact rows linked to their dimensions, sliced by year, area and category.
 
-    Each row becomes one row per numeric measure with a value; the time
-    dimension is joined by year, the indicator dimension by name and the
-    geography by the row's full normalised path (its deepest node).
+    The time dimension is joined by year and the geography by the row's full
+    normalised path (its deepest node). Only then does each row become one row
+    per numeric measure with a value, and the indicator dimension joins by name.
     """
     p = list(path)
     measures = [c for c in numeric_columns(fact) if c != "year"]
@@ -171,17 +171,11 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame], first_year: int | Non
     rows = rows.select("data_source", col("year").cast("int").alias("year"),
                        *[norm_key(col(c)).alias(c) for c in p],
                        *[col(m).cast("double").alias(m) for m in measures])
-    long_rows = rows.unpivot(["data_source", "year", *p], measures, "indicator_name", "value") \
-        .where(F.col("value").isNotNull())
     geo = dims["geo_nodes"].where(F.col("depth") == len(p)).select(
         *[F.col(c).alias(f"_g{i}") for i, c in enumerate(p)], "geo_id")
     cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_g{i}") for i, c in enumerate(p)])
     ind = dims["indicators"].select("indicator_name", "indicator_id", "category")
-    out = (long_rows.join(dims["time"].select("year", "year_id"), "year", "left")
-           .join(ind, "indicator_name", "inner")
-           .join(geo, cond, "left"))
-    if category is not None:
-        out = out.where(F.col("category") == category)
+    placed = rows.join(dims["time"].select("year", "year_id"), "year", "left").join(geo, cond, "left")
     if geo_id is not None:
         # Keep rows whose deepest node lies under the chosen node: compare the
         # node's path prefix with the row's path.
@@ -189,7 +183,11 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame], first_year: int | Non
             *[F.col(c).alias(f"_n{i}") for i, c in enumerate(p)], "depth")
         under = reduce(lambda a, b: a & b, [
             F.col(f"_n{i}").isNull() | (F.col(c) == F.col(f"_n{i}")) for i, c in enumerate(p)])
-        out = out.join(F.broadcast(node), under & F.col("geo_id").isNotNull(), "inner")
+        placed = placed.join(F.broadcast(node), under & F.col("geo_id").isNotNull(), "inner")
+    out = (placed.unpivot(["data_source", "year_id", "geo_id"], measures, "indicator_name", "value")
+           .where(F.col("value").isNotNull()).join(ind, "indicator_name"))
+    if category is not None:
+        out = out.where(F.col("category") == category)
     return out.select("data_source", "year_id", "geo_id", "indicator_id", "category", "value")
 
 

@@ -151,65 +151,46 @@ def table_cells(rows):
     return out
 
 
-CELL_SCHEMA = ("page_id bigint, table_index int, row_index int, column_index int, "
-               "header string, value string, error string")
+CELL_SCHEMA = ("page_id bigint, url string, source_name string, table_index int, row_index int, "
+               "column_index int, header string, value string, error string")
+_CELL_ARROW = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("source_name", pa.string()),
+                         ("table_index", pa.int32()), ("row_index", pa.int32()),
+                         ("column_index", pa.int32()), ("header", pa.string()),
+                         ("value", pa.string()), ("error", pa.string())])
+
+
+def _page_rows(page: tuple, html: str) -> list[tuple]:
+    try:
+        tables, _ = parse_page(html)
+    except Exception as exc:  # a page the parser cannot read goes to rejects
+        return [(*page, None, None, None, None, None, repr(exc))]
+    return [(*page, ti, ri, ci, head.strip() if head is not None else None, val, None)
+            for ti, rows in enumerate(tables) for ri, ci, head, val in table_cells(rows) or ()]
 
 
 def _cells_batches(batches):
     for b in batches:
-        cols = b.to_pydict()
-        out = {k: [] for k in ("page_id", "table_index", "row_index", "column_index", "header",
-                               "value", "error")}
-        for pid, html in zip(cols["page_id"], cols["html"]):
-            try:
-                tables, _ = parse_page(html)
-            except Exception as exc:  # a page the parser cannot read goes to rejects
-                for k, v in (("page_id", pid), ("table_index", None), ("row_index", None),
-                             ("column_index", None), ("header", None), ("value", None),
-                             ("error", repr(exc))):
-                    out[k].append(v)
-                continue
-            for ti, rows in enumerate(tables):
-                cells = table_cells(rows)
-                if not cells:
-                    continue
-                for ri, ci, head, val in cells:
-                    out["page_id"].append(pid)
-                    out["table_index"].append(ti)
-                    out["row_index"].append(ri)
-                    out["column_index"].append(ci)
-                    out["header"].append(head.strip() if head is not None else None)
-                    out["value"].append(val)
-                    out["error"].append(None)
-        yield pa.RecordBatch.from_pydict(out, schema=_CELL_ARROW)
-
-
-_CELL_ARROW = pa.schema([("page_id", pa.int64()), ("table_index", pa.int32()),
-                         ("row_index", pa.int32()), ("column_index", pa.int32()),
-                         ("header", pa.string()), ("value", pa.string()),
-                         ("error", pa.string())])
+        rows = [row for *page, html in zip(*(c.to_pylist() for c in b.columns))
+                for row in _page_rows(tuple(page), html)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _CELL_ARROW)],
+                                             schema=_CELL_ARROW)
 
 
 def page_cells(pages: DataFrame) -> DataFrame:
     """Raw cell rows of every page, plus one error row per page that fails."""
-    return pages.select("page_id", "html").mapInArrow(_cells_batches, CELL_SCHEMA)
+    return pages.select("page_id", "url", "source_name", "html").mapInArrow(_cells_batches, CELL_SCHEMA)
 
 
-def scrape_web_tables(pages: DataFrame, extraction_date: dt.datetime
-                      ) -> tuple[DataFrame, DataFrame]:
-    """Long cells of the first ten tables of each page, and pages that failed.
+def split_cells(cells: DataFrame, extraction_date: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Cells of the readable pages, and the pages that failed, from ``page_cells``.
 
-    The parse runs once per page; its output is joined back to the page's URL
-    and source by page id, which both sides are partitioned on.
+    A job that needs both writes the parsed cells first, so that pages are parsed once.
     """
-    cells = page_cells(pages)
-    meta = pages.select("page_id", "url", "source_name")
-    good = (cells.where(F.col("error").isNull()).join(meta, "page_id", "inner")
-            .select("page_id", "url", "source_name", "table_index", "row_index", "column_index",
-                    "header", "value",
-                    F.lit(extraction_date).cast("timestamp_ntz").alias("extraction_date")))
-    rejects = cells.where(F.col("error").isNotNull()).select("page_id", F.col("error")
-                                                            .alias("reason"))
+    good = cells.where(F.col("error").isNull()).select(
+        "page_id", "url", "source_name", "table_index", "row_index", "column_index", "header", "value",
+        F.lit(extraction_date).cast("timestamp_ntz").alias("extraction_date"))
+    rejects = cells.where(F.col("error").isNotNull()).select("page_id", F.col("error").alias("reason"))
     return good, rejects
 
 

@@ -286,7 +286,7 @@ PAGE = """<html><body>
 def test_scrape_web_tables(spark):
     pages = spark.createDataFrame([(1, "https://stats.example.org/pub/p.html", "nso", PAGE, T0)],
                                   PAGE_SCHEMA)
-    cells, _ = web.scrape_web_tables(pages, T0)
+    cells, _ = web.split_cells(web.page_cells(pages), T0)
     got = {(r.table_index, r.row_index, r.column_index): (r.header, r.value)
            for r in cells.collect()}
     assert got == {
