@@ -32,6 +32,22 @@ def code_lookup(countries: DataFrame) -> DataFrame:
     return c3.unionByName(c2)
 
 
+# Order of the columns of a wide indicator panel; other codes follow by name.
+INDICATOR_ORDER = """
+DM.POP.TOTL DM.POP.GROW DM.POP.0014 DM.POP.65UP DM.DEN.KM2 DM.URB.SHR DM.FRT.RATE EC.GDP.CUR
+EC.GDP.PCAP EC.GDP.GROW EC.CPI.INFL EC.POV.HCR EC.INC.GINI EC.DEBT.GDP EC.EXP.GDP ED.ENR.PRIM
+ED.ENR.SECD ED.LIT.ADLT ED.PTR.PRIM ED.EXP.GDP HL.LIFE.EXP HL.MRT.INF HL.MRT.U5 HL.HOSP.BED
+HL.IMM.MEAS HL.HIV.PREV IN.ELC.ACCS IN.WAT.ACCS IN.ROAD.PAV IN.NET.USER IN.MOB.SUBS GV.HDI.IDX
+GV.GOV.EFF EN.FOR.AREA EN.CO2.PCAP AG.LND.ARBL
+""".split()
+
+
+def in_column_order(codes: Sequence[str]) -> list[str]:
+    """Indicator codes in the order of their columns, whatever order they come in."""
+    known = [c for c in INDICATOR_ORDER if c in codes]
+    return known + sorted(set(codes) - set(known))
+
+
 def harmonize_country_codes(df: DataFrame, countries: DataFrame, code_col: str = "country_code"
                             ) -> DataFrame:
     """Add ``iso3`` and ``lookup_name`` for codes given as iso2 or iso3 in any case
@@ -199,6 +215,19 @@ def indicator_column(code: str) -> str:
     return code.lower().replace(".", "_")
 
 
+def latest_responses(rows: DataFrame, payloads: DataFrame, countries: DataFrame) -> DataFrame:
+    """One national value per indicator, country and year from parsed responses.
+
+    The response that was fetched last wins, then the one with the largest
+    payload_id, then its largest value. Rows of unknown countries are left out.
+    """
+    fetched = payloads.select(col("payload_id"), "fetched_at")
+    known = harmonize_country_codes(rows, countries).where("iso3 IS NOT NULL").join(fetched, "payload_id")
+    return (known.groupBy("indicator_code", "iso3", "year")
+            .agg(F.max(F.struct("fetched_at", "payload_id", "value")).alias("last"))
+            .select("indicator_code", "iso3", "year", F.lit(None).cast("string").alias("area_code"), "last.value"))
+
+
 def pivot_indicators(store: DataFrame, codes: Sequence[str], keys=("iso3", "year"),
                      min_year: int = 1900, max_year: int = 2026) -> DataFrame:
     """National current values as a wide panel, one column per indicator code.

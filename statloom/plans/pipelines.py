@@ -21,7 +21,7 @@ from statloom.plans import findings, queries, star
 from statloom.session import new_run_dir
 from statloom.sources import payloads as pl
 from statloom.sources import web
-from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, OBSERVATIONS, PLACES, RUN_LOG,
+from statloom.sources.tables import (API_PAYLOADS, COMMUNE_PANEL, COUNTRY_CODES, OBSERVATIONS, PLACES, RUN_LOG,
                                     WEB_PAGES, export_csv_with_bom, read_table, write_table)
 from statloom.streaming import jobs as streams
 
@@ -159,10 +159,30 @@ def _write(df: DataFrame, out: str, name: str) -> str:
 def publish_star(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Build the fact table, its dimensions and findings; write Parquet and
     export every non-empty table as CSV with a byte-order mark."""
-    out = out or new_run_dir(spark, "star")
-    write_table(queries.fact_table(spark, base), f"{out}/fact_table")
-    fact = spark.read.parquet(f"{out}/fact_table")
+    return _publish(queries.fact_table(spark, base), read_table(spark, base, COMMUNE_PANEL),
+                    out or new_run_dir(spark, "star"))
+
+
+def refresh_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Collect, analyse and publish in one run; returns the fact table.
+
+    The national values come from the landed responses that the ingest job has
+    just cleaned. A source that fails leaves its values out and stops nothing else.
+    """
+    out = out or new_run_dir(spark, "refresh")
+    rows = ingest_run(spark, base, f"{out}/ingest")
+    analysis_run(spark, base, f"{out}/analysis")
+    current = series.latest_responses(rows, read_table(spark, base, API_PAYLOADS),
+                                      read_table(spark, base, COUNTRY_CODES))
+    national = series.pivot_indicators(current, queries.catalog_codes(spark, base))
     panel = read_table(spark, base, COMMUNE_PANEL)
+    return _publish(queries.join_panels(panel, national), panel, f"{out}/star")
+
+
+def _publish(facts: DataFrame, panel: DataFrame, out: str) -> DataFrame:
+    spark = facts.sparkSession
+    write_table(facts, f"{out}/fact_table")
+    fact = spark.read.parquet(f"{out}/fact_table")
     tables = {
         "dim_time": star.dim_time(fact),
         "dim_geography": star.dim_geography(panel),

@@ -480,11 +480,9 @@ def union_sources(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_codes(spark: SparkSession, base: str) -> list[str]:
-    """Indicator codes of the catalog in table order (a small, fixed table)."""
-    cat = read_table(spark, base, INDICATOR_CATALOG)
-    rows = cat.select("indicator_code", F.monotonically_increasing_id().alias("_pos")) \
-        .orderBy("_pos").collect()
-    return [r.indicator_code for r in rows]
+    """Indicator codes of the catalog (a small, fixed table) in column order."""
+    rows = read_table(spark, base, INDICATOR_CATALOG).select("indicator_code").collect()
+    return series.in_column_order([r.indicator_code for r in rows])
 
 
 def pivot_indicators(spark: SparkSession, base: str) -> DataFrame:
@@ -494,9 +492,13 @@ def pivot_indicators(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ star schema
 
 def fact_table(spark: SparkSession, base: str) -> DataFrame:
-    pivot = pivot_indicators(spark, base).withColumnRenamed("iso3", "country_code")
-    return star.fact_table({"commune_panel": panel(spark, base),
-                            "national_indicators": pivot})
+    return join_panels(panel(spark, base), pivot_indicators(spark, base))
+
+
+def join_panels(communes: DataFrame, national: DataFrame) -> DataFrame:
+    """The fact table of the commune panel and a wide national panel."""
+    return star.fact_table({"commune_panel": communes,
+                            "national_indicators": national.withColumnRenamed("iso3", "country_code")})
 
 
 def dim_time(spark: SparkSession, base: str) -> DataFrame:

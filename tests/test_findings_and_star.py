@@ -158,3 +158,24 @@ def test_long_texts_are_compared_by_digest(spark):
     df = spark.createDataFrame([(1, long), (1, long), (1, long + "y"), (1, None), (1, None), (1, "")], "a int, t string")
     got = quality.dataset_summary({"t": df}).first()
     assert (got["rows"], got.duplicate_rows, got.has_nulls) == (6, 2, True)
+
+
+def test_the_last_response_wins_and_columns_keep_their_order(spark):
+    rows = [(1, "EC.GDP.CUR", "qa", 2020, 5.0), (2, "EC.GDP.CUR", "QAA", 2020, 3.0), (3, "EC.GDP.CUR", "QAA", 2020, 1.0),
+            (3, "EC.GDP.CUR", "QAA", 2020, 2.0), (1, "DM.POP.TOTL", "QAA", 2021, 4.0), (3, "EC.GDP.CUR", "??", 2020, 9.0)]
+    parsed = spark.createDataFrame(rows, "payload_id long, indicator_code string, country_code string, year int, value double")
+    payloads = spark.createDataFrame([(i, STARTED + dt.timedelta(days=d)) for i, d in ((1, 0), (2, 1), (3, 1))],
+                                     "payload_id long, fetched_at timestamp_ntz")
+    countries = spark.createDataFrame([("QA", "QAA", "Aland")], "iso2 string, iso3 string, country_name string")
+    wide = series.pivot_indicators(series.latest_responses(parsed, payloads, countries),
+                                   series.in_column_order(["X.NEW", "EC.GDP.CUR", "DM.POP.TOTL"]))
+    assert wide.columns == ["iso3", "year", "dm_pop_totl", "ec_gdp_cur", "x_new"]
+    assert sorted(map(tuple, wide.collect())) == [("QAA", 2020, None, 2.0, None), ("QAA", 2021, 4.0, None, None)]
+
+
+def test_refresh_publishes_what_was_collected(spark, odd_dir, scratch):
+    fact = pipelines.refresh_run(spark, odd_dir, scratch)
+    sources = {r.data_source: r["count"] for r in fact.groupBy("data_source").count().collect()}
+    assert sources["commune_panel"] == spark.read.parquet(f"{odd_dir}/commune_panel.parquet").count()
+    assert sources["national_indicators"] > 0
+    assert {"ingest", "analysis", "star"} <= set(os.listdir(scratch)) and os.path.isdir(f"{scratch}/star/export/fact_table")
