@@ -9,8 +9,9 @@ they reach the wanted length.
 
 Only positions chosen by content are sorted first: of the short names inside
 every window of the wanted length, the smallest. Equal windows choose equal
-names, so a window whose chosen name is unique cannot repeat either. All
-consecutive windows that choose the same position form a run.
+names, so a window whose chosen name is unique cannot repeat either.
+Consecutive windows that choose the same name form runs, each short enough that
+its first and last window together cover all of its bytes.
 """
 
 from __future__ import annotations
@@ -64,6 +65,10 @@ def runs(text: bytes, short: int, wanted: int) -> tuple[np.ndarray, ...]:
         least = np.minimum(least[:-offset], least[offset:])
         length += offset
     start = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    # Where text repeats itself, one name can stay the smallest for longer than two windows reach.
+    pieces = -(-np.diff(np.append(start, len(least))) // wanted)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = np.repeat(start, pieces) + nth * wanted
     windows = np.diff(np.append(start, len(least)))
     whole = _pair(full[start], full[start + windows - 1]) + windows.astype(np.uint64)
     return least[start], whole, start, windows

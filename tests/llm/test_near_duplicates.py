@@ -128,3 +128,12 @@ def test_text_keeps_whole_characters(spark):
                                   (4, "ê" + "x" * 60)], "doc_id long, text string")
     got = {r.doc_id: r.kept for r in remove_repeats(docs, as_text=True).collect()}
     assert got == {1: "é" * 10 + "x" * 60, 2: "ab", 3: None, 4: "ê"}
+
+
+def test_what_differs_between_equal_separators_stays(spark):
+    signs = [chr(c) for c in range(33, 127) if chr(c) not in "78"]
+    docs = spark.createDataFrame([(2 * i + n, f"{sign * 50} {7 + n} {sign * 50}".encode())
+                                  for i, sign in enumerate(signs) for n in (0, 1)], "doc_id long, text binary")
+    later = remove_repeats(docs).where("doc_id % 2 = 1").collect()
+    # The spaces go: 49 signs and a space are a passage that the earlier text has too.
+    assert {bytes(r.kept) for r in later} == {b"8"}
