@@ -2,8 +2,8 @@
 
 A text's features are the character n-grams it has, hashed to a fixed number of
 slots. Naive Bayes log-count ratios, taken over all labelled texts, scale the
-features; only the slots with the largest ratios beyond the noise are used. A
-logistic model on them is then fitted on a bounded sample of labelled texts.
+features; slots whose ratio is within the noise are dropped. A logistic model on
+the scaled features is then fitted on a bounded sample of labelled texts.
 """
 
 from __future__ import annotations
@@ -70,42 +70,44 @@ def _slot_batches(batches: Iterator[pa.RecordBatch], used: np.ndarray) -> Iterat
                                          ["slots", "label"])
 
 
-def _log_ratios(labelled: DataFrame, features: int, least_errors: float) -> np.ndarray:
-    """Log ratio of a slot's share among toxic and clean texts; 0 for slots not used.
+def _log_ratios(labelled: DataFrame, totals: dict[int, int], least_errors: float) -> np.ndarray:
+    """Log ratio of a slot's share among toxic and clean texts; 0 where it may be chance.
 
     At most one row per slot reaches the driver.
     """
-    totals = {r.label: r.n for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     counts = (labelled.select("text", "label").mapInArrow(_count_batches, "slot long, clean long, toxic long")
               .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
               .toPandas())
     toxic, clean = np.ones(SLOTS), np.ones(SLOTS)
     toxic[counts["slot"]] += counts["toxic"]
     clean[counts["slot"]] += counts["clean"]
-    ratios = np.log(toxic / (totals.get(1, 0) + 2)) - np.log(clean / (totals.get(0, 0) + 2))
+    ratios = np.log(toxic / (totals[1] + 2)) - np.log(clean / (totals[0] + 2))
     ratios[np.abs(ratios) < least_errors * np.sqrt(1 / toxic + 1 / clean)] = 0
-    ratios[np.argsort(-np.abs(ratios), kind="stable")[features:]] = 0
     return ratios
 
 
-def _fit(slots: np.ndarray, sizes: np.ndarray, labels: np.ndarray, ratios: np.ndarray, rounds: int,
-         ridge: float) -> tuple[np.ndarray, float]:
+def _fit(texts: pa.Table, ratios: np.ndarray, rounds: int, ridge: float) -> tuple[np.ndarray, float]:
     """Logistic regression on ratio-scaled features by full gradients with adaptive steps.
 
-    ``slots`` holds the texts' slots one after the other, ``sizes`` their numbers.
+    Gradients are summed over a thousand texts at a time, so that little is in memory beside the slots.
     """
-    row, scale = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), ratios[slots]
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    weights, intercept = np.zeros(SLOTS), float(np.log(share / (1 - share)))
+    parts = [(b.column(0).flatten().to_numpy(), np.append(0, np.cumsum(b.column(0).value_lengths().to_numpy())),
+              b.column(1).to_numpy()) for b in texts.to_batches(max_chunksize=1000)]
+    n, toxic = texts.num_rows, sum(int(labels.sum()) for _, _, labels in parts)
+    weights, intercept = np.zeros(SLOTS), float(np.log((toxic + 1) / (n - toxic + 1)))
     seen, seen_intercept = np.full(SLOTS, 1e-8), 1e-8
-    for _ in range(rounds if len(labels) else 0):
-        margin = np.bincount(row, weights[slots] * scale, minlength=len(sizes)) + intercept
-        error = (_sigmoid(margin) - labels) / len(labels)
-        slope = np.bincount(slots, error[row] * scale, minlength=SLOTS) + ridge * weights
+    for _ in range(rounds if n else 0):
+        scaled, slope, off = weights * ratios, np.zeros(SLOTS), 0.0
+        for slots, ends, labels in parts:
+            margin = np.diff(np.append(0, np.cumsum(scaled[slots]))[ends]) + intercept
+            error = (_sigmoid(margin) - labels) / n
+            slope += np.bincount(slots, np.repeat(error, np.diff(ends)), minlength=SLOTS)
+            off += error.sum()
+        slope = slope * ratios + ridge * weights
         seen += slope ** 2
         weights -= 0.3 * slope / np.sqrt(seen)
-        seen_intercept += error.sum() ** 2
-        intercept -= 0.3 * error.sum() / np.sqrt(seen_intercept)
+        seen_intercept += off ** 2
+        intercept -= 0.3 * off / np.sqrt(seen_intercept)
     return weights * ratios, float(intercept)
 
 
@@ -129,27 +131,30 @@ def _possibly_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
             .select("doc_id", "text"))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, features: int = 4096,
-          least_errors: float = 4.0, rounds: int = 60, ridge: float = 1e-5) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, rounds: int = 80,
+          ridge: float = 1e-5, least_errors: float = 3.0) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
 
     The log-count ratios use every labelled text. The logistic model is fitted on
     the driver with about ``sample_rows`` of them at most, picked by a hash of doc_id,
-    each as those of its slots that are among the ``features`` with the largest
-    ratios, of those at least ``least_errors`` standard errors from zero. Without labelled texts every text scores one half.
+    each as all of its slots whose ratio is at least ``least_errors`` standard
+    errors from zero. Without labelled texts of both kinds, or without such slots,
+    no slot has a weight and every text gets the same score: the share of toxic
+    ones, or one half if there is no label.
     """
     known = labels.where("toxic IN (0, 1)").select(F.col("doc_id").alias("_labelled"),
                                                    F.col("toxic").cast("int").alias("label"))
     labelled = staged(_possibly_labelled(docs, known).join(known, F.col("doc_id") == F.col("_labelled"))
                       .select("text", "label", "_labelled"), "labelled-texts")
-    ratios = _log_ratios(labelled, features, least_errors)
-    share = min(1.0, sample_rows / max(1, labelled.count()))
+    totals = {0: 0, 1: 0} | {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    ratios = _log_ratios(labelled, totals, least_errors) if all(totals.values()) else np.zeros(SLOTS)
+    if not ratios.any():
+        return ToxicityModel(ratios, float(np.log((totals[1] + 1) / (totals[0] + 1))))
+    share = min(1.0, sample_rows / sum(totals.values()))
     picked = labelled.where(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = picked.select("text", "label").mapInArrow(
+    texts = picked.select("text", "label").mapInArrow(
         partial(_slot_batches, used=ratios != 0), "slots array<int>, label int").toArrow()
-    slots = rows.column("slots").combine_chunks()
-    return ToxicityModel(*_fit(slots.flatten().to_numpy(), slots.value_lengths().to_numpy(),
-                               rows.column("label").to_numpy(), ratios, rounds, ridge))
+    return ToxicityModel(*_fit(texts, ratios, rounds, ridge))
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,18 @@ def test_scores_separate_texts_that_were_not_trained_on(spark):
     assert scores[1] == scores[2] == scores[3] < .5 < scores[4] <= 1
 
 
+def test_an_insult_in_few_labelled_texts_counts(spark):
+    # The insults are invented words that stand for abusive ones.
+    draw = random.Random(2)
+    texts = [" ".join(draw.choices(PLAIN, k=40)) for _ in range(100)]
+    rows = [(i, f"{t} {['zorgblat', 'quixfump'][i % 2]}" if i < 10 else t, int(i < 10)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    new = spark.createDataFrame([(1, "a zorgblat walks"), (2, "you quixfump"), (3, "a stone walks")],
+                                "doc_id long, text string")
+    scores = {r.doc_id: r.toxicity >= .5 for r in score(new, train(docs, docs)).collect()}
+    assert scores == {1: True, 2: True, 3: False}
+
+
 def test_training_without_labels_gives_even_scores(spark):
     docs = spark.createDataFrame([(1, "x y z")], "doc_id long, text string")
     model = train(docs, docs.selectExpr("doc_id", "cast(null AS int) AS toxic"))
