@@ -24,8 +24,10 @@ PASSAGE_BYTES = 120
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier scores below one half."""
+    """Documents that the classifier scores below one half; all, if the labels taught it nothing."""
     model = train(docs, read_table(spark, folder, "labels").where(~held_out()))
+    if not model.weights.any():
+        return docs
     return score(docs, model).where("toxicity < 0.5").select(*docs.columns)
 
 

@@ -36,3 +36,10 @@ def test_stages_take_out_what_they_are_for(spark, tmp_path):
     assert cut[3].n_chars == len(cut[3].text) and cut[6].text == texts[6]
     clean = stages["decontamination"](spark, docs, str(tmp_path))
     assert {r.doc_id for r in clean.collect()} == {0, 1, 2, 3, 5, 6}
+
+
+@pytest.mark.parametrize("labels", [[], [(i, None) for i in range(50)], [(i, 1) for i in range(50)]])
+def test_labels_that_teach_nothing_remove_no_document(spark, tmp_path, labels):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 50
