@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import neighbours, sharding, url_rules
+from statloom.llm import collocations, divergence, neighbours, quality_rules, sharding, url_rules
 from statloom.llm.decontamination import find_items
 from statloom.llm.packing import pack
 from statloom.llm.repeats import remove_repeats
@@ -86,3 +86,19 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.audit(read_table(spark, folder, "documents"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return collocations.mine(read_table(spark, folder, "documents"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether its characters and words look like its language."""
+    return quality_rules.judge(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
