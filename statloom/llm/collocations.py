@@ -2,7 +2,7 @@
 
 A phrase can only be frequent if its shorter parts are. So candidates grow word
 by word: each reading of the texts counts phrases with frequent parts by 64-bit
-digests, which at worst lets some rare phrases through. The candidates are then
+digests, which lets few rare phrases through. The candidates are then
 counted exactly: double-array tries of them are broadcast, all words of many
 texts advance through a trie at once, and Spark adds up what the tasks counted.
 """
@@ -136,13 +136,15 @@ def _digest_batches(batches: Iterator[pa.RecordBatch], size: int, known: np.ndar
 
 
 def _phrase_batches(batches: Iterator[pa.RecordBatch], most: int, known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Language, digest and bytes of all phrases whose digest is known, once per chunk of texts."""
+    """Language, digest and bytes of all phrases whose digest is known, once per task."""
+    seen = np.empty(0, np.uint64)
     for chunk in chunks(batches, 1):
         words = Words(chunk.column(1), KINDS)
         text = _with_spaces(words)
         for size, (start, keys) in enumerate(_keys(words, chunk.column(0), most), 1):
             digests, first = np.unique(keys[start], return_index=True)
-            kept = in_filter(digests, known)
+            kept = in_filter(digests, known) & ~np.isin(digests, seen)
+            seen = np.append(seen, digests[kept])
             digests, start = digests[kept], start[first[kept]]
             last = start + size - 1
             yield pa.RecordBatch.from_arrays(
@@ -168,7 +170,7 @@ def candidates(texts: DataFrame, most: int, least: int) -> DataFrame:
                               .select("digest"), "frequent-digests"))
         known = known | bit_filter(digests[-1], "digest", FILTER_BITS)
     return (texts.mapInArrow(partial(_phrase_batches, most=most, known=known), "lang string, digest long, phrase binary")
-            .join(reduce(DataFrame.union, digests), "digest", "left_semi").select("lang", "phrase").distinct())
+            .distinct().join(reduce(DataFrame.union, digests), "digest", "left_semi").select("lang", "phrase"))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -228,7 +230,8 @@ def mine(docs: DataFrame, most_words: int = 3, least: int = 10, top: int = 2000,
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), ended("text").alias("text"))
     everything = texts.select("lang", F.lit(b"").alias("phrase")).distinct()
-    counts = staged(count_phrases(texts, candidates(texts, most_words, least).union(everything)).where(
+    phrases = staged(candidates(texts, most_words, least).union(everything), "candidates")
+    counts = staged(count_phrases(texts, phrases).where(
         (F.col("n") >= least) | (F.col("phrase") == b"")).withColumn("phrase", F.col("phrase").cast("string")), "counts")
 
     words = F.split("phrase", " ")

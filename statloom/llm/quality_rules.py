@@ -8,7 +8,7 @@ DataFrame operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +45,12 @@ def _repeated_words(words: Column) -> Column:
                                                   (s["n"] + F.least(F.lit(WINDOW), at - s["last"])).alias("n")),
                            lambda s: s["n"])
 
-    def of_hashes(hashes: Column) -> Column:
-        windows = F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, WINDOW)))
-        sorted_windows = F.sort_array(F.transform(starts, lambda i: F.struct(
-            F.slice(words, i, WINDOW).alias("words"), i.alias("at"))))
-        # Few texts repeat a window; hashes find out which without comparing words.
-        return F.when(F.size(F.array_distinct(windows)) < F.size(starts), _let(sorted_windows, covered)).otherwise(0)
-
-    return F.when(F.size(words) >= WINDOW, _let(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)).otherwise(0)
+    # Few texts repeat a window. Equal windows have equal hashes of four of their words, so
+    # where all these hashes differ, no windows have to be compared.
+    hashes = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in (2, 5, WINDOW - 1)]))
+    windows = F.sort_array(F.transform(starts, lambda i: F.struct(F.slice(words, i, WINDOW).alias("words"), i.alias("at"))))
+    return F.when((F.size(words) < WINDOW) | (F.size(F.array_distinct(hashes)) == F.size(words)), 0).otherwise(
+        _let(windows, covered))
 
 
 def plain_counts(text: Column) -> Column:
@@ -66,10 +64,12 @@ def plain_counts(text: Column) -> Column:
         _repeated_words(words).cast("long").alias("n_repeat_words")))
 
 
-def class_counts(text: Column) -> Column:
-    """Characters of each class, as an array of doubles."""
-    sizes = [F.length(text) - F.length(F.regexp_replace(text, c, "")) for c in CLASSES]
-    return F.array(*sizes, F.length(text) - sum(sizes)).cast("array<double>")
+def class_counts(text: Column, classes: Sequence[str] = CLASSES) -> Column:
+    """Characters of each class and all others, as an array; every class is looked for in what the last one left."""
+    if not classes:
+        return F.array(F.length(text))
+    return _let(F.regexp_replace(text, classes[0], ""), lambda rest: F.concat(
+        F.array(F.length(text) - F.length(rest)), class_counts(rest, classes[1:])))
 
 
 def plain_words(text: Column) -> Column:
@@ -82,31 +82,31 @@ def divergence(counts: Column, reference: Column) -> Column:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
+    def shares(values: Column) -> Column:
+        return _let(values, lambda found: _let(total(found), lambda size: F.transform(
+            found, lambda n: F.try_divide(n.cast("double"), size))))
+
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    def distance(sums: Column) -> Column:
-        parts = F.zip_with(counts, reference, lambda p, q: _let(
-            F.struct(F.try_divide(p, sums["p"]).alias("p"), F.try_divide(q, sums["q"]).alias("q")),
-            lambda s: part(s["p"], s["q"]) + part(s["q"], s["p"])))
-        return F.sqrt(F.greatest(F.lit(0.0), total(parts) / 2))
-
-    return _let(F.struct(total(counts).alias("p"), total(reference).alias("q")), distance)
+    parts = F.zip_with(shares(counts), shares(reference), lambda p, q: part(p, q) + part(q, p))
+    return F.sqrt(F.greatest(F.lit(0.0), total(parts) / 2))
 
 
 def languages(texts: DataFrame) -> DataFrame:
     """Per ``lang``: characters of each class, common words, and occurrences of these and of all others."""
-    sizes = texts.groupBy("lang").agg(
-        F.array(*[F.sum(class_counts(F.col("text"))[i]) for i in range(len(CLASSES) + 1)]).alias("classes"),
-        F.sum(F.size(plain_words(F.col("text")))).alias("words"))
+    counted = texts.select("lang", class_counts(F.col("text")).alias("n"))
+    classes = counted.groupBy("lang").agg(F.array(*[F.sum(F.col("n")[i]) for i in range(len(CLASSES) + 1)])
+                                          .alias("classes"))
     words = (texts.select("lang", F.explode(plain_words(F.col("text"))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
-    common = (words.join(sizes.select("lang", "words"), "lang").where(F.col("n") >= COMMON_SHARE * F.col("words"))
-              .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common")))
+    total = words.groupBy("lang").agg(F.sum("n").alias("words"))
+    common = (words.join(total, "lang").where(F.col("n") >= COMMON_SHARE * F.col("words"))
+              .groupBy("lang", "words").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common")))
     rest = F.col("words") - F.aggregate("common", F.lit(0).cast("long"), lambda a, w: a + w["n"])
-    return sizes.join(common, "lang", "left").select(
-        "lang", "classes", "words", F.coalesce("common.word", F.array()).alias("common"),
-        F.array_append("common.n", rest).cast("array<double>").alias("common_n"))
+    return classes.join(common, "lang").select(
+        "lang", "classes", "words", F.col("common.word").alias("common"),
+        F.array_append("common.n", rest).alias("common_n"))
 
 
 def judge(docs: DataFrame, least_words: int = 50, least_reference: int = 10_000, most_class: float = 0.15,
@@ -135,8 +135,7 @@ def judge(docs: DataFrame, least_words: int = 50, least_reference: int = 10_000,
 
     def common_counts(words: Column) -> Column:
         found = F.transform("common", lambda w: F.size(words) - F.size(F.array_remove(words, w)))
-        rest = F.size(words) - F.aggregate(found, F.lit(0), lambda a, n: a + n)
-        return F.array_append(found, rest).cast("array<double>")
+        return _let(found, lambda n: F.array_append(n, F.size(words) - F.aggregate(n, F.lit(0), lambda a, x: a + x)))
 
     judged = texts.join(known, "lang", "left").select(
         "row", F.inline(F.array(plain_counts(F.col("text")))),
