@@ -137,14 +137,15 @@ def _digest_batches(batches: Iterator[pa.RecordBatch], size: int, known: np.ndar
 
 def _phrase_batches(batches: Iterator[pa.RecordBatch], most: int, known: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Language, digest and bytes of all phrases whose digest is known, once per task."""
-    seen = np.empty(0, np.uint64)
+    listed = [np.empty(0, np.uint64)] * most
     for chunk in chunks(batches, 1):
         words = Words(chunk.column(1), KINDS)
         text = _with_spaces(words)
         for size, (start, keys) in enumerate(_keys(words, chunk.column(0), most), 1):
             digests, first = np.unique(keys[start], return_index=True)
-            kept = in_filter(digests, known) & ~np.isin(digests, seen)
-            seen = np.append(seen, digests[kept])
+            before = listed[size - 1]
+            kept = in_filter(digests, known) & (np.append(before, ~digests[-1:])[np.searchsorted(before, digests)] != digests)
+            listed[size - 1] = np.sort(np.append(before, digests[kept]), kind="stable")
             digests, start = digests[kept], start[first[kept]]
             last = start + size - 1
             yield pa.RecordBatch.from_arrays(
