@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions import sqltext as _q
-from statloom.functions.columns import col, nan_to_null, parse_number, pct_change, trim_ws
+from statloom.functions.columns import (MAX_FILTER_YEAR, MIN_YEAR, col, nan_to_null, parse_number, pct_change,
+                                        trim_ws)
 from statloom.operators.cleaning import filter_indicator_rows
 
 # Themes of indicator rows by source.
 THEME_SOURCES = {"economic": ("wb_api", "imf_api"), "health": ("who_api",)}
-SERIES_KEYS = ("indicator_code", "iso3", "area_code", "year")
+SERIES = ("indicator_code", "iso3", "area_code")
+SERIES_KEYS = (*SERIES, "year")
 STORE_COLUMNS = [*SERIES_KEYS, "value", "obs_id", "collected_at", "revisions"]
 BREAK_PCT = 50.0
 
@@ -131,6 +133,26 @@ def series_breaks(store: DataFrame, threshold: float = BREAK_PCT) -> DataFrame:
     return out.where(F.abs(F.col("change")) > threshold)
 
 
+def fill_gaps(store: DataFrame, first_year: int = MIN_YEAR, last_year: int = MAX_FILTER_YEAR) -> DataFrame:
+    """The missing years inside every series, with values on a straight line between their neighbours.
+
+    ``store`` has one current value per series and year; rows without a usable
+    value or a plausible year count as missing. ``gap_first`` and ``gap_last`` are
+    the first and last year of the run that a missing year belongs to.
+    """
+    value = nan_to_null(F.col("value"))
+    known = store.where(value.isNotNull() & F.col("year").between(first_year, last_year))
+    following = Window.partitionBy(*SERIES).orderBy("year")
+    after = known.select(*SERIES, "year", "value", F.lead("year").over(following).alias("next_year"),
+                         F.lead("value").over(following).alias("next_value")).where("next_year > year + 1")
+    slope = (F.col("next_value") - F.col("value")) / (F.col("next_year") - F.col("year"))
+    missing = F.explode(F.sequence(F.col("year") + 1, F.col("next_year") - 1))
+    return after.select("*", missing.alias("missing")).select(
+        *SERIES, F.col("missing").alias("year"), (F.col("year") + 1).alias("gap_first"),
+        (F.col("next_year") - 1).alias("gap_last"),
+        (F.col("value") + slope * (F.col("missing") - F.col("year"))).alias("value"))
+
+
 def growth_rates(obs: DataFrame) -> DataFrame:
     """Row-to-row percent change of each series and its compound annual growth.
 

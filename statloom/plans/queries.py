@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from statloom.functions.columns import clean_str, col, double_columns, norm_key
 from statloom.operators import aggregates as agg
 from statloom.operators import cleaning, correlation, forecast, indicators, measures, quality, series
+from statloom.operators import places as settlements
 from statloom.plans import findings, star
 from statloom.session import new_run_dir
 from statloom.sources import payloads as pl
@@ -50,6 +51,16 @@ def _tables(spark, base, names):
     return {n: read_table(spark, base, n) for n in names}
 
 
+def places_by_department(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every settlement with the nearest department of its country; writes totals per department."""
+    out = out or new_run_dir(spark, "places_by_department")
+    valid = cleaning.filter_geo_rows(places(spark, base)).dropDuplicates(["osm_id"])
+    write_table(settlements.nearest_departments(valid), f"{out}/settlements")
+    assigned = spark.read.parquet(f"{out}/settlements")
+    write_table(settlements.department_totals(assigned), f"{out}/departments")
+    return assigned.drop("population")
+
+
 # ------------------------------------------------------------------ aggregates
 
 def temporal_aggregate(spark: SparkSession, base: str) -> DataFrame:
@@ -445,6 +456,11 @@ def series_breaks(spark: SparkSession, base: str) -> DataFrame:
     return series.series_breaks(current_values(spark, base))
 
 
+def fill_series_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Missing years inside every indicator series, filled along a straight line."""
+    return series.fill_gaps(current_values(spark, base))
+
+
 def source_agreement(spark: SparkSession, base: str) -> DataFrame:
     return series.source_agreement(observations(spark, base), read_table(spark, base, COUNTRY_CODES))
 

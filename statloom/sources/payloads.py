@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import WS_CLASS, clean_str, parse_number, parse_whole
+from statloom.session import new_run_dir
+from statloom.sources.tables import rewritten
 
 WB, IMF, WHO = "wb_api", "imf_api", "who_api"
 OSM_PLACES, OSM_ADMIN = "osm_places", "osm_admin"
@@ -62,7 +64,12 @@ def whole_json(body: Column) -> Column:
 
 
 def parsed_json(body: Column) -> Column:
-    """The body as a variant; null unless the whole of it is one JSON value."""
+    """The body as a variant; null unless the whole of it is one JSON value.
+
+    JSON allows an object to repeat a key; the last value counts. Spark refuses that
+    unless the session says otherwise, so the active session is told to allow it.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.when(whole_json(body), F.try_parse_json(body))
 
 
@@ -230,45 +237,37 @@ def parse_place_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def flatten_json(payloads: DataFrame, id_col: str = "payload_id", body: str = "body",
-                 keep=("source_name",), max_depth: int = 8) -> DataFrame:
+                 keep=("source_name",)) -> DataFrame:
     """Flatten JSON bodies to one row per leaf: (id, row_index, column, value).
 
     ``column`` is the dotted path of the leaf, as a column name of a
     flattened table would be; a top-level list gives one ``row_index`` per
     element; inner lists stay whole as JSON text. This long form is the
     flattened table without a data-dependent schema: widen it for chosen
-    columns with ``widen``. Objects nested deeper than ``max_depth`` stay
-    JSON text.
+    columns with ``widen``. Bodies are parsed once; the members of every level
+    of objects are then written and read back, however deep the objects go.
     """
-    keep = [k for k in keep if k in payloads.columns]
-    v = parsed_json(F.col(body))
-    # A body that is not JSON gives one null node and so no leaf; filtering
-    # on the parsed value instead would be pushed down and parse it twice.
-    parsed = payloads.select(id_col, *keep, v.alias("_v"))
-    top = parsed.select(id_col, *keep, F.posexplode(F.when(
+    out = new_run_dir(payloads.sparkSession, "flattened")
+    ids = [id_col, *[k for k in keep if k in payloads.columns], "row_index"]
+    parsed = payloads.select(*ids[:-1], parsed_json(F.col(body)).alias("_v"))
+    # A body that is not JSON gives one null node and so no leaf.
+    level = parsed.select(*ids[:-1], F.posexplode(F.when(
         _is_array(F.col("_v")), F.try_variant_get("_v", "$", "array<variant>"))
-        .otherwise(F.array(F.col("_v")))).alias("row_index", "node"))
-    frontier = top.withColumn("column", F.lit(None).cast("string"))
-    leaves = []
-    for depth in range(max_depth + 1):
-        obj = _is_object(F.col("node"))
-        last = depth == max_depth
-        leaf = frontier if last else frontier.where(~obj)
-        leaves.append(leaf.select(id_col, *keep, "row_index", "column",
-                                  F.schema_of_variant("node").alias("value_type"),
-                                  F.when(_is_array(F.col("node")) | _is_object(F.col("node")),
-                                         F.to_json(F.col("node")))
-                                  .otherwise(_get(F.col("node"), "$")).alias("value")))
-        if last:
-            break
-        kids = frontier.where(obj).select(
-            id_col, *keep, "row_index", "column",
-            F.explode(F.try_variant_get("node", "$", "map<string,variant>")).alias("k", "node"))
-        frontier = kids.select(id_col, *keep, "row_index", F.when(
-            F.col("column").isNull(), F.col("k")).otherwise(
-            F.concat_ws(".", F.col("column"), F.col("k"))).alias("column"), "node")
-    return reduce(lambda a, b: a.unionByName(b), leaves).where(F.col("column").isNotNull()
-                                                               | F.col("value").isNotNull())
+        .otherwise(F.array(F.col("_v")))).alias("row_index", "node")).withColumn("column", F.lit(None).cast("string"))
+    levels, is_object = [], True
+    while is_object:
+        path = f"{out}/level={len(levels)}"
+        level = rewritten(level.withColumn("is_object", _is_object(F.col("node"))), path)
+        levels.append(level.where("NOT is_object"))
+        is_object = not level.where("is_object").isEmpty()
+        level = level.where("is_object").select(*ids, "column", F.explode(
+            F.try_variant_get("node", "$", "map<string,variant>")).alias("k", "node")).select(
+            *ids, "node", F.concat_ws(".", "column", "k").alias("column"))
+    node = F.col("node")
+    text = F.when(_is_array(node), F.to_json(node)).otherwise(_get(node, "$"))
+    return (reduce(DataFrame.unionByName, levels)
+            .select(*ids, "column", F.schema_of_variant(node).alias("value_type"), text.alias("value"))
+            .where(F.col("column").isNotNull() | F.col("value").isNotNull()))
 
 
 def widen(flat: DataFrame, columns, id_cols=("payload_id", "row_index")) -> DataFrame:

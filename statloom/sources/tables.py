@@ -112,7 +112,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     if fmt == "parquet":
         w.parquet(path)
     elif fmt == "csv":
-        w.option("header", True).csv(path)
+        w.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         w.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
     else:
@@ -120,6 +120,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+def rewritten(df: DataFrame, path: str) -> DataFrame:
+    """The rows of ``df`` written as Parquet and read back, so that later steps start from files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 BOM = "\ufeff"
 
 
@@ -131,5 +137,5 @@ def export_csv_with_bom(df: DataFrame, path: str) -> str:
     """
     cols = df.columns
     renamed = df.toDF(*([BOM + cols[0]] + cols[1:])) if cols else df
-    renamed.write.mode("overwrite").option("header", True).csv(path)
+    renamed.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path

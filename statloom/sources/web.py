@@ -10,6 +10,7 @@ parse (filters, joins, type inference) is back in Spark.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -29,12 +30,23 @@ MAX_LINKS = 5
 DATA_SUFFIXES = (".csv", ".xls", ".xlsx")
 # Tags whose text is not visible.
 _HIDDEN = {"script", "style", "template", "noscript"}
+# Most columns and rows that one cell may span, as browsers have it.
+MAX_COLUMNS, MAX_ROWS = 1000, 65534
+
+
+def _span(attrs: list[tuple[str, str | None]], name: str, most: int) -> int:
+    """How many columns or rows a cell spans; 1 if it says nothing usable. No rows at all means all that follow."""
+    stated = re.match(r"\s*\+?(\d+)", dict(reversed(attrs)).get(name) or "")
+    size = min(int(stated[1][:9]), most) if stated else 1
+    return size or (most if name == "rowspan" else 1)
 
 
 class _PageParser(HTMLParser):
     """Collects tables (as rows of cell texts) and anchor hrefs in document order.
 
-    Tables may nest; a cell's text belongs to the innermost open table.
+    Tables may nest; a cell's text belongs to the innermost open table. A cell that
+    spans columns or rows stands in every place it covers, inside its section of the
+    table; cells that come later take the next free places.
     Unclosed ``tr``, ``td`` and ``th`` elements are closed by the next row,
     cell or the end of their table.
     """
@@ -52,14 +64,26 @@ class _PageParser(HTMLParser):
 
     def _close_cell(self, t):
         if t["cell"] is not None:
-            text = "".join(t["cell"]).strip()
-            t["row"].append(text if text else None)
+            text = "".join(t["cell"]).strip() or None
+            columns, rows = t["span"]
+            at = 0
+            for _ in range(columns):
+                while at in t["row"]:
+                    at += 1
+                t["row"][at] = text
+                if rows > 1:
+                    t["below"][at] = (text, rows - 1)
             t["cell"] = None
 
+    def _open_row(self, t):
+        """A new row starts with the cells that reach down into it."""
+        t["row"] = {at: text for at, (text, _) in t["below"].items()}
+        t["below"] = {at: (text, rows - 1) for at, (text, rows) in t["below"].items() if rows > 1}
+
     def _close_row(self, t):
         self._close_cell(t)
         if t["row"] is not None:
-            t["rows"].append(t["row"])
+            t["rows"].append([t["row"].get(at) for at in range(max(t["row"], default=-1) + 1)])
             t["row"] = None
 
     def handle_starttag(self, tag, attrs):
@@ -75,19 +99,22 @@ class _PageParser(HTMLParser):
             idx = len(self.tables)
             rows: list = []
             self.tables.append(rows)
-            self.stack.append({"rows": rows, "row": None, "cell": None, "index": idx})
+            self.stack.append({"rows": rows, "row": None, "cell": None, "span": (1, 1), "below": {}, "index": idx})
             return
         t = self._cur()
         if t is None:
             return
         if tag == "tr":
             self._close_row(t)
-            t["row"] = []
+            self._open_row(t)
+        elif tag in ("thead", "tbody", "tfoot"):
+            self._close_row(t)
+            t["below"] = {}
         elif tag in ("td", "th"):
             self._close_cell(t)
             if t["row"] is None:
-                t["row"] = []
-            t["cell"] = []
+                self._open_row(t)
+            t["cell"], t["span"] = [], (_span(attrs, "colspan", MAX_COLUMNS), _span(attrs, "rowspan", MAX_ROWS))
         elif tag == "br" and t["cell"] is not None:
             t["cell"].append(" ")
 
