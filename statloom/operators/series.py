@@ -287,14 +287,14 @@ def source_agreement(obs: DataFrame, countries: DataFrame) -> DataFrame:
 LINE_COLUMNS = ("line_id", "edition", "iso3", "country", "year")
 
 
-def country_slice(lines: DataFrame, countries: DataFrame, codes: Sequence[str] = ("QM",)) -> DataFrame:
+def country_slice(lines: DataFrame, countries: DataFrame, codes: Sequence[str] | None = ("QM",)) -> DataFrame:
     """Chosen countries of a wide indicator file, one row per line and indicator column.
 
-    ``codes`` and the file's codes may be two- or three-letter, in any case or
+    Without ``codes`` all known countries are chosen. ``codes`` and the file's codes may be two- or three-letter, in any case or
     padding. Cells that state no number give a null value and keep their row.
     """
-    wanted = harmonize_country_codes(lines.sparkSession.createDataFrame([(c,) for c in codes], "code string"),
-                                     countries, "code").select("iso3").distinct()
+    wanted = countries.select("iso3") if codes is None else harmonize_country_codes(
+        lines.sparkSession.createDataFrame([(c,) for c in codes], "code string"), countries, "code").select("iso3")
     kept = (harmonize_country_codes(lines.withColumnRenamed("iso3", "code"), countries, "code")
             .join(wanted, "iso3", "left_semi"))
     cells = kept.unpivot(["line_id", "edition", "iso3", "year"], [c for c in lines.columns if c not in LINE_COLUMNS],

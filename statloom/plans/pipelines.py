@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,30 +32,48 @@ log = logging.getLogger(__name__)
 INGEST_COLUMNS = ["payload_id", "source", "theme", "data_source", "indicator_code",
                   "indicator_name", "country_code", "country_name", "year", "value"]
 
+# Columns of parsed indicator rows, whatever source they come from.
+RAW_SCHEMA = ("payload_id bigint, source string, indicator_code string, indicator_name string, country_code string, "
+              "country_name string, year int, value double")
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def ingest_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Parse all landed sources, validate, clean, filter, summarise and consolidate."""
+def _indicator_rows(payloads: DataFrame, out: str) -> DataFrame:
+    rows, rejects = pl.parse_indicator_payloads(payloads)
+    write_table(rejects, f"{out}/rejects/indicators", mode="append")
+    return rows
+
+
+def ingest_run(spark: SparkSession, base: str, out: str | None = None,
+               own: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+    """Parse all landed sources, validate, clean, filter, summarise and consolidate.
+
+    ``own`` adds parsers by source name, or replaces those of the library. A parser
+    turns its source's payloads into rows with the columns of ``RAW_SCHEMA``. Each
+    source is written by itself, so one that fails leaves the others' rows in place.
+    """
     started = _now()
     out = out or new_run_dir(spark, "ingest")
     payloads = read_table(spark, base, API_PAYLOADS)
     logs = []
 
-    rows, rejects = pl.parse_indicator_payloads(payloads)
-    rows = rows.select(*pl.INDICATOR_COLUMNS)
-    try:
-        # Raw parsed tables, one folder per source; none if no payload is usable.
-        rows.write.mode("overwrite").partitionBy("source").parquet(f"{out}/raw/indicators")
-        write_table(rejects, f"{out}/rejects/indicators")
-        raw = spark.read.schema(rows.schema).parquet(f"{out}/raw/indicators").select(*rows.columns)
-        logs.append(queries._log_rows(spark, raw, pl.INDICATOR_SOURCES, started, "ingest:"))
-    except Exception as exc:  # places and web tables are still read
-        log.warning("indicator sources failed: %s", exc)
-        raw = spark.createDataFrame([], rows.schema)
-        logs += [_log_row(spark, f"ingest:{s}", started, 0, False, str(exc)) for s in pl.INDICATOR_SOURCES]
+    parsers = {s: partial(_indicator_rows, out=out) for s in pl.INDICATOR_SOURCES} | dict(own or {})
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    for name, parse in parsers.items():
+        t0, path, items, error = _now(), f"{out}/raw/indicators/source={name}", 0, None
+        try:
+            rows = parse(payloads.where(F.col("source_name") == name)).withColumn("source", F.lit(name))
+            write_table(rows.select(*[F.col(f.name).cast(f.dataType) for f in raw.schema]), path)
+            rows = spark.read.schema(raw.schema).parquet(path)
+            items, raw = rows.count(), raw.union(rows)
+            error = None if items else "no usable payloads"
+        except Exception as exc:  # one failing source must not stop the run
+            log.warning("source %s failed: %s", name, exc)
+            error = str(exc)
+        logs.append(_log_row(spark, f"ingest:{name}", t0, items, error is None, error))
 
     for name, step in (("places", lambda: _ingest_places(spark, payloads, out)),
                        ("web_tables", lambda: _ingest_web(spark, base, out, started))):

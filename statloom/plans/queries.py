@@ -18,6 +18,7 @@ from statloom.functions.columns import clean_str, col, double_columns, norm_key
 from statloom.operators import aggregates as agg
 from statloom.operators import cleaning, correlation, forecast, indicators, measures, quality, series
 from statloom.operators import places as settlements
+from statloom.operators.cleaning_rules import CleaningRules
 from statloom.plans import findings, star
 from statloom.session import new_run_dir
 from statloom.sources import payloads as pl
@@ -321,6 +322,23 @@ def clean_observations(spark: SparkSession, base: str, out: str | None = None) -
     return spark.read.parquet(f"{out}/observations")
 
 
+def clean_new_editions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Clean a file's later editions by the rules of its earlier ones; writes rules, cells and a report.
+
+    The earlier editions are those up to half the largest number.
+    """
+    out = out or new_run_dir(spark, "clean_new_editions")
+    lines = read_table(spark, base, WIDE_INDICATOR_FILE)
+    half = (lines.agg(F.max("edition")).first()[0] or 0) / 2
+    texts = cleaning.string_columns(lines)
+    CleaningRules.fit(lines.where(F.col("edition") <= half), texts).save(spark, f"{out}/rules")
+    rules = CleaningRules.load(spark, f"{out}/rules")
+    write_table(rules.transform_cells(lines.where(F.col("edition") > half), ["line_id"]), f"{out}/cells")
+    cells = spark.read.parquet(f"{out}/cells")
+    write_table(rules.report(cells), f"{out}/report")
+    return cells
+
+
 def cleaning_summary(spark: SparkSession, base: str) -> DataFrame:
     raw = observations(spark, base)
     return cleaning.cleaning_summary(raw, cleaning.clean_observations(raw))
@@ -465,7 +483,7 @@ def source_agreement(spark: SparkSession, base: str) -> DataFrame:
     return series.source_agreement(observations(spark, base), read_table(spark, base, COUNTRY_CODES))
 
 
-def country_slice(spark: SparkSession, base: str, codes: tuple[str, ...] = ("QM",)) -> DataFrame:
+def country_slice(spark: SparkSession, base: str, codes: tuple[str, ...] | None = ("QM",)) -> DataFrame:
     return series.country_slice(read_table(spark, base, WIDE_INDICATOR_FILE),
                                 read_table(spark, base, COUNTRY_CODES), codes)
 
@@ -622,6 +640,37 @@ def read_tabular_files(spark: SparkSession, base: str, out: str | None = None) -
     return spark.read.parquet(f"{out}/cells")
 
 
+def read_mixed_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Values of fetched CSV, workbook and JSON files; writes them and the unusable files."""
+    out = out or new_run_dir(spark, "mixed_files")
+    write_table(files.file_records(read_table(spark, base, LANDED_FILES)), f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    write_table(parsed.where("reason IS NULL").drop("reason"), f"{out}/records")
+    write_table(parsed.where("reason IS NOT NULL").select("file_id", F.col("source").alias("url"), "reason"),
+                f"{out}/rejects")
+    return spark.read.parquet(f"{out}/records")
+
+
+def collect_linked_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Cells of the files behind every page's links; writes them and the links without a usable file.
+
+    Only files that a link stands for are parsed, each once.
+    """
+    out = out or new_run_dir(spark, "linked_files")
+    pages, landed = read_table(spark, base, WEB_PAGES), read_table(spark, base, LANDED_FILES)
+    write_table(files.fetched_links(web.collect_data_links(pages), pages, landed), f"{out}/links")
+    links = spark.read.parquet(f"{out}/links")
+    write_table(files.file_cells(landed.join(links, "file_id", "left_semi")), f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    write_table(links.join(parsed.where("reason IS NULL"), "file_id").select(
+        "page_id", "source_name", "position", "link", "file_id", "sheet", "row_index", "column_index", "header", "value"),
+        f"{out}/cells")
+    unusable = parsed.where("reason IS NOT NULL").select("file_id", "reason")
+    write_table(links.join(unusable, "file_id", "left").where("file_id IS NULL OR reason IS NOT NULL").select(
+        "page_id", "link", F.coalesce("reason", F.lit("never fetched")).alias("reason")), f"{out}/rejects")
+    return spark.read.parquet(f"{out}/cells")
+
+
 def _header_cells(spark, base):
     return web.page_cells(read_table(spark, base, WEB_PAGES)).where(F.col("error").isNull())
 

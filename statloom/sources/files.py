@@ -1,4 +1,4 @@
-"""Downloaded CSV files and workbooks as long cells.
+"""Downloaded CSV files, workbooks and JSON files as long tables.
 
 The content decides the format, never the name. Workbooks are zip archives of
 XML, which Python's standard library reads inside ``mapInArrow``.
@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import WHITESPACE
@@ -26,6 +28,11 @@ CELL_SCHEMA = ("file_id bigint, url string, sheet string, row_index int, column_
 CELL_ARROW = pa.schema([("file_id", pa.int64()), ("url", pa.string()), ("sheet", pa.string()),
                         ("row_index", pa.int32()), ("column_index", pa.int32()), ("header", pa.string()),
                         ("value", pa.string()), ("reason", pa.string())])
+RECORD_SCHEMA = ("file_id bigint, source string, format string, sheet string, record int, position int, "
+                 "field string, value string, reason string")
+RECORD_ARROW = pa.schema([("file_id", pa.int64()), ("source", pa.string()), ("format", pa.string()),
+                          ("sheet", pa.string()), ("record", pa.int32()), ("position", pa.int32()),
+                          ("field", pa.string()), ("value", pa.string()), ("reason", pa.string())])
 # Cells sent on at once.
 CELLS_AT_ONCE = 50_000
 
@@ -115,21 +122,83 @@ def _file_cells(kind: str, content: bytes) -> list[tuple]:
     return [(name, *cell) for name, rows in sheets for cell in _sheet_cells(rows)]
 
 
-def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Number(str):
+    """A number as it is written."""
+
+
+class _Members(list):
+    """Keys and values of an object, in order and with repeated keys."""
+
+
+def _json_text(value) -> str:
+    """A value's JSON text without white space between its parts."""
+    if isinstance(value, _Members):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_json_text(v)}" for k, v in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
+def _json_fields(record: _Members) -> dict[str | None, str]:
+    """Text of every value by its dotted name; of equal names the last counts."""
+    fields, open_members = {}, [("", iter(record))]
+    while open_members:
+        path, members = open_members[-1]
+        key, value = next(members, (None, None))
+        if key is None:
+            open_members.pop()
+        elif isinstance(value, _Members):
+            open_members.append((f"{path}{key}.", iter(value)))
+        else:
+            text = "" if value is None else value if isinstance(value, str) else _json_text(value)
+            fields[f"{path}{key}".strip(WHITESPACE) or None] = text.strip(WHITESPACE)
+    return fields
+
+
+def _json_records(content: bytes) -> Iterator[tuple[int, str | None, str]]:
+    """Record, field and text of every value that isn't blank."""
+    found = json.loads(content.decode("utf-8-sig"), object_pairs_hook=_Members, parse_int=_Number, parse_float=_Number)
+    for record, item in enumerate([found] if isinstance(found, _Members) else found):
+        if isinstance(item, _Members):
+            yield from ((record, field, text) for field, text in _json_fields(item).items() if text)
+
+
+def _file_records(kind: str, content: bytes) -> list[tuple]:
+    """Format, sheet, record, position, field and value of every cell or JSON value."""
+    if kind == "json":
+        return [(kind, None, record, None, field, text) for record, field, text in _json_records(content)]
+    return [(kind, *cell) for cell in _file_cells(kind, content)]
+
+
+def _file_batches(batches: Iterator[pa.RecordBatch], read: Callable[[str, bytes], list[tuple]], kinds: tuple[str, ...],
+                  schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """What ``read`` finds in the files of the given kinds, and a row with a reason for every other file."""
     for batch in batches:
         for file_id, url, kind, content in zip(*batch.columns):
-            source = (file_id.as_py(), url.as_py())
-            if kind.as_py() not in ("workbook", "csv"):
-                rows = [(*source, None, None, None, None, None, kind.as_py())]
+            source, nothing = (file_id.as_py(), url.as_py()), (None,) * (len(schema) - 3)
+            if kind.as_py() not in kinds:
+                rows = [(*source, *nothing, kind.as_py())]
             else:
                 try:
-                    rows = [(*source, *cell, None) for cell in _file_cells(kind.as_py(), content.as_py())]
+                    rows = [(*source, *cell, None) for cell in read(kind.as_py(), content.as_py())]
                 except Exception as error:  # A damaged file is rejected and the others go on.
-                    rows = [(*source, None, None, None, None, None, repr(error))]
+                    rows = [(*source, *nothing, repr(error))]
             for at in range(0, len(rows), CELLS_AT_ONCE):
                 columns = zip(*rows[at:at + CELLS_AT_ONCE])
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, CELL_ARROW)],
-                                                 schema=CELL_ARROW)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _with_kind(files: DataFrame) -> DataFrame:
+    """``file_id``, ``url``, ``kind`` and ``content`` of every file; the kind is a format or why there is none."""
+    text = F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
+    found = content_class(text)
+    found = F.when(found.isin("csv", "unknown"), "csv").when(
+        (found == "json") & ~text.rlike(r"^\s*[\[{]"), "a single JSON value").otherwise(found)
+    kind = (F.when(F.col("content").isNull(), "empty")
+            .when(F.substring("content", 1, 4) == F.lit(b"PK\x03\x04"), "workbook")
+            .when(~F.is_valid_utf8(F.col("content").cast("string")), "neither a workbook nor UTF-8 text")
+            .otherwise(found))
+    return files.select("file_id", "url", kind.alias("kind"), "content")
 
 
 def file_cells(files: DataFrame) -> DataFrame:
@@ -139,10 +208,34 @@ def file_cells(files: DataFrame) -> DataFrame:
     archive are read as workbooks; other UTF-8 text that is neither blank, JSON
     nor a web page is read as comma-separated.
     """
-    text = F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
-    found = content_class(text)
-    kind = (F.when(F.col("content").isNull(), "empty")
-            .when(F.substring("content", 1, 4) == F.lit(b"PK\x03\x04"), "workbook")
-            .when(~F.is_valid_utf8(F.col("content").cast("string")), "neither a workbook nor UTF-8 text")
-            .otherwise(F.when(found.isin("csv", "unknown"), "csv").otherwise(found)))
-    return files.select("file_id", "url", kind.alias("kind"), "content").mapInArrow(_cell_batches, CELL_SCHEMA)
+    return _with_kind(files).mapInArrow(
+        partial(_file_batches, read=_file_cells, kinds=("workbook", "csv"), schema=CELL_ARROW), CELL_SCHEMA)
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """Values of every readable file, JSON included, and one row with a ``reason`` for every other.
+
+    A cell's ``record`` is its row, its ``position`` its column and its ``field`` the
+    header. A JSON object is one record and a list of them has a record each;
+    objects within give dotted fields, and a list within is one value, its text.
+    """
+    return _with_kind(files).mapInArrow(
+        partial(_file_batches, read=_file_records, kinds=("workbook", "csv", "json"), schema=RECORD_ARROW), RECORD_SCHEMA)
+
+
+def fetched_links(links: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
+    """Links of pages with the file that stood behind each when its page was visited.
+
+    That is the earliest fetch of exactly this URL that is not older than the
+    page's, the smallest ``file_id`` if there are several; ``file_id`` is null for links
+    that were never fetched. Each fetch covers the time since the one before it, so
+    a link meets one fetch, and a link that most pages share can be split up.
+    """
+    before = Window.partitionBy("url").orderBy("fetched_at")
+    fetches = (files.groupBy("url", "fetched_at").agg(F.min("file_id").alias("file_id"))
+               .select(F.col("url").alias("link"), "file_id", F.col("fetched_at").alias("until"),
+                       F.lag("fetched_at").over(before).alias("since")))
+    visits = links.join(pages.select("page_id", "source_name", "fetched_at"), "page_id")
+    current = (visits["link"] == fetches["link"]) & (F.col("fetched_at") <= F.col("until")) & (
+        F.col("since").isNull() | (F.col("fetched_at") > F.col("since")))
+    return visits.join(fetches, current, "left").select("page_id", "source_name", "position", visits["link"], "file_id")
