@@ -3,7 +3,7 @@
 ``F.percentile`` is exact but keeps every distinct value of a group in one
 aggregation buffer, and a window ``partitionBy(group).orderBy(value)`` sorts a
 whole group in one task. Both fail when a single key holds a large share of
-the data. The functions here instead
+the data. Ranks here instead
 
 1. draw ``splits`` approximate boundaries per group with ``percentile_approx``
    (a bounded-size sketch, merged map-side),
@@ -14,7 +14,7 @@ the data. The functions here instead
    ``(group, range)``, adding the range's offset from a small per-range table.
 
 The result is exact: a boundary only decides which task a value goes to, never
-its rank.
+its rank. Quantiles need no ranks but those around the wanted positions.
 """
 
 from __future__ import annotations
@@ -24,7 +24,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.session import new_run_dir
+from statloom.sources.tables import rewritten
+
 DEFAULT_SPLITS = 64
+# Share of a group's rows on either side of a quantile that are looked at one by one.
+MARGIN = 0.0005
 # Constant group used when a statistic runs over the whole table.
 ALL = "__all_rows"
 
@@ -77,61 +82,54 @@ def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], names: Sequence[str] | None = None,
-                    splits: int = DEFAULT_SPLITS) -> DataFrame:
+                    margin: float = MARGIN) -> DataFrame:
     """Quantiles by linear interpolation between order statistics.
 
     Same definition as NumPy's default and SQL ``percentile``/``quantile_cont``:
     position ``p * (n - 1)`` in the sorted non-null values. One row per group
     with a non-null value; columns are the group columns, ``n`` and one column
     per probability (named by ``names``, default ``q<index>``).
+
+    Nothing is ranked but the values around each wanted position: a sketch
+    brackets the position by ``margin`` of the group's rows on either side, rows
+    below the bracket are only counted, and rows above it are dropped. The small
+    table of brackets is written, so that Spark knows its size when it joins.
     """
     g = list(group_cols)
     drop_all = not g
     if drop_all:
         df, g = df.withColumn(ALL, F.lit(0)), [ALL]
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    ranked = value_ranks(df, g, value_col, splits)
-    groups = ranked.groupBy(*g).agg(F.first("n").alias("n"))
-    # Target order statistics per group: lower and upper neighbour of each position.
-    targets = groups.select(*_keys(g), "n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
-    ])).alias("t")).select(*_keys(g), "n", "t.qi", "t.p")
-    targets = (targets
-               .withColumn("pos", F.col("p") * (F.col("n") - 1))
-               .withColumn("lo", F.floor("pos"))
-               .withColumn("hi", F.ceil("pos"))
-               .withColumn("frac", F.col("pos") - F.col("lo"))
-               .select(*_keys(g), "qi", "frac",
-                       F.explode(F.array(
-                           F.struct(F.lit(0).alias("side"), F.col("lo").alias("r")),
-                           F.struct(F.lit(1).alias("side"), F.col("hi").alias("r")))).alias("s"))
-               .select(*_keys(g), "qi", "frac", "s.side", "s.r"))
-    # Find each target's value range from the small per-range table first, so
-    # the join with the ranked values is keyed by (group, range), not group alone.
-    ranges = (ranked.groupBy(*g, "range_id")
-              .agg(F.min("below").alias("r_lo"),
-                   F.max(F.col("below") + F.col("copies")).alias("r_hi")))
-    ranges = ranges.select(*[F.col(c).alias(f"_rg_{i}") for i, c in enumerate(g)],
-                           "range_id", "r_lo", "r_hi")
-    cond = [F.col(c).eqNullSafe(F.col(f"_rg_{i}")) for i, c in enumerate(g)] + [
-        F.col("r") >= F.col("r_lo"), F.col("r") < F.col("r_hi")]
-    located = targets.join(ranges, cond, "inner").select(*_keys(g), "qi", "frac", "side", "r",
-                                                         "range_id")
-    values = ranked.select(*[F.col(c).alias(f"_vg_{i}") for i, c in enumerate(g)],
-                           F.col("range_id").alias("_v_range"), "value", "below", "copies")
-    cond2 = [F.col(c).eqNullSafe(F.col(f"_vg_{i}")) for i, c in enumerate(g)] + [
-        F.col("range_id") == F.col("_v_range"),
-        F.col("r") >= F.col("below"), F.col("r") < F.col("below") + F.col("copies")]
-    picked = located.join(values, cond2, "inner").select(*_keys(g), "qi", "frac", "side",
-                                                         "value")
-    per_q = (picked.groupBy(*g, "qi")
-             .agg(F.first("frac").alias("frac"),
-                  F.max(F.when(F.col("side") == 0, F.col("value"))).alias("x_lo"),
-                  F.max(F.when(F.col("side") == 1, F.col("value"))).alias("x_hi"))
-             .withColumn("q", F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * F.col("frac")))
-    wide = per_q.groupBy(*g).agg(*[
-        F.max(F.when(F.col("qi") == i, F.col("q"))).alias(nm) for i, nm in enumerate(names)])
-    out = groups.join(wide, g, "inner")
+    vals = _values(df, g, value_col)
+    edges = [min(1.0, max(0.0, p + side * margin)) for p in probs for side in (-1, 1)]
+    sketch = vals.groupBy(*g).agg(F.count("value").alias("n"),
+                                  F.percentile_approx("value", edges, int(3 / margin)).alias("edges"))
+    # A margin of fewer than three rows could miss a position's neighbour: small groups keep all values.
+    brackets = F.array(*[F.struct(
+        F.lit(i).alias("quantile"), (F.lit(float(p)) * (F.col("n") - 1)).alias("position"),
+        F.when(F.col("n") * margin >= 3, F.col("edges")[2 * i]).otherwise(float("-inf")).alias("low"),
+        F.when(F.col("n") * margin >= 3, F.col("edges")[2 * i + 1]).otherwise(float("inf")).alias("high"))
+        for i, p in enumerate(probs)])
+    sketch = rewritten(sketch.select(*_keys(g), "n", brackets.alias("brackets")),
+                       new_run_dir(df.sparkSession, "quantile-brackets"))
+    bracket = [*_keys(g), F.col("n"), F.col("quantile"), F.col("position")]
+    counted = (vals.join(sketch, g).select(*_keys(g), "n", "value", F.inline("brackets")).where("value <= high")
+               .groupBy(*bracket, F.when(F.col("value") >= F.col("low"), F.col("value")).alias("value"))
+               .agg(F.count(F.lit(1)).alias("copies")))
+    upward = Window.partitionBy(*bracket).orderBy(F.asc_nulls_first("value")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("upto", F.sum("copies").over(upward))
+
+    def at(position: Column) -> Column:
+        held = (F.col("upto") - F.col("copies") <= position) & (position < F.col("upto"))
+        return F.max(F.when(held, F.col("value")))
+
+    found = ranked.groupBy(*bracket).agg(at(F.floor("position")).alias("lower"), at(F.ceil("position")).alias("upper"))
+    between = F.col("lower") + (F.col("upper") - F.col("lower")) * (F.col("position") - F.floor("position"))
+    missed = F.raise_error(F.lit("a quantile lies outside its bracket; use a larger margin")).cast("double")
+    out = (found.withColumn("value", F.when(between.isNotNull(), between).otherwise(missed))
+           .groupBy(*g, "n").agg(*[F.max(F.when(F.col("quantile") == i, F.col("value"))).alias(name)
+                                   for i, name in enumerate(names)]))
     return out.drop(ALL) if drop_all else out
 
 

@@ -386,17 +386,31 @@ def test_quantiles_and_ranks_are_exact_however_values_are_split(spark, odd_dir):
     plain = longv.where("value IS NOT NULL AND NOT isnan(value)").groupBy(*keys).agg(
         F.percentile("value", probs).alias("q"), F.count("value").alias("n"))
     want = by_key(plain, *keys)
-    got = by_key(ranks.exact_quantiles(longv, keys, "value", probs, names, splits=4), *keys)
-    assert got.keys() == want.keys()
-    for k, row in want.items():
-        assert got[k]["n"] == row["n"]
-        assert [got[k][n] for n in names] == pytest.approx(row["q"]), k
+    for margin in (0.3, 0.1, 0.02, ranks.MARGIN):
+        got = by_key(ranks.exact_quantiles(longv, keys, "value", probs, names, margin=margin), *keys)
+        assert got.keys() == want.keys()
+        for k, row in want.items():
+            assert got[k]["n"] == row["n"]
+            assert [got[k][n] for n in names] == pytest.approx(row["q"]), k
     columns = [*keys, "value", "copies", "below", "n"]
     whole = ranks.value_ranks(longv, keys, "value", splits=2).select(*columns).collect()
     split = ranks.value_ranks(longv, keys, "value", splits=9).select(*columns).collect()
     assert sorted(map(str, whole)) == sorted(map(str, split))
 
 
+def test_quantiles_of_large_groups_with_many_equal_values(spark):
+    from pyspark.sql import functions as F
+    from statloom.functions import ranks
+
+    rows = spark.range(0, 60_000, 1, 7).select(
+        (F.col("id") % 5 == 0).alias("g"), F.when(F.col("id") % 3 == 0, 1.0).otherwise(
+            F.pmod(F.xxhash64("id"), F.lit(9000)) / 7).alias("v"))
+    probs = [0.001, 0.25, 0.3333, 0.5, 0.9999]
+    want = {r.g: r.q for r in rows.groupBy("g").agg(F.percentile("v", probs).alias("q")).collect()}
+    got = ranks.exact_quantiles(rows, ["g"], "v", probs).collect()
+    assert {r.g: list(r[2:]) for r in got} == {g: pytest.approx(q) for g, q in want.items()}
+
+
 def test_store_merge_counts_a_resent_winner_once(spark):
     countries = spark.createDataFrame([("QAA", "QA", "Qaland", "zone", "low")],
                                       "iso3 string, iso2 string, country_name string, "
