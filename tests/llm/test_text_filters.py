@@ -6,9 +6,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from statloom.llm.decontamination import find_items
+from statloom.llm.decontamination import Tokens, Vocabulary, compare, find_items, split
 from statloom.llm.packing import binary_pieces, pack
 from statloom.llm.toxicity import _possibly_labelled, score, train
 
@@ -83,6 +84,50 @@ def test_values_must_agree(spark):
     assert [r.doc_id for r in got] == [1]
 
 
+SHOP = "A shop sells 12 pens. Maria buys 3 of them. Omar buys 4 more. How many pens are left?"
+OLDER = "Who is older, Tom Hanks, Brad Pitt, Will Smith or Al Pacino?"
+SERIES = "2, 4, 6, 8, 10, 12"
+
+
+def test_names_open_sentences_and_have_several_words(spark):
+    items = [("shop", SHOP), ("older", OLDER), ("series", SERIES)]
+    changed = SHOP.replace("Maria", "Lena").replace("Omar", "Ivo").replace("12", "20")
+    around = ["Some text before. ", " And the text goes on, as it does."]
+    docs = [(1, changed.join(around)), (2, changed.replace("Lena", "Anna Lee").join(around)), (3, SHOP.join(around)),
+            (4, "we asked who is older, John Smith or the baker of the town, and nobody knew"),
+            (5, SERIES.join(around)), (6, "The marks were 3, 5, 7, 8, 11, 12 and 4 in the end."), (7, OLDER.join(around)),
+            (8, "A shop sells pens. Maria buys some of them. How many people are there?"),
+            (9, "word " * 20_000 + SHOP.replace("3 of them", "3 of all of them"))]
+    got = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                     spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {
+        (1, "shop", True), (2, "shop", True), (3, "shop", False), (5, "series", False), (7, "older", False),
+        (9, "shop", False)}
+
+
+def test_items_found_equal_those_of_comparing_everything(spark):
+    """The plain version compares every document with every item at every place."""
+    draw, real = random.Random(4), "of the many old red boats that lie in a port how far can one sail with".split()
+    items = [" ".join(draw.choices(real + ["Ann", "7", "9", "km"], k=draw.randrange(3, 25))) for _ in range(30)]
+    docs = []
+    for i in range(60):
+        words = draw.choice(items).split()
+        for _ in range(draw.randrange(4)):
+            words[draw.randrange(len(words))] = draw.choice(real + ["Bo", "8"])
+        docs.append((i, " ".join(draw.choices(real, k=5) + words + draw.choices(real, k=5))))
+    got = {(r.doc_id, r.item_id) for r in find_items(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(str(i), t) for i, t in enumerate(items)], "item_id string, text string")).collect()}
+    vocabulary, wanted = Vocabulary(), set()
+    for number, item in enumerate(items):
+        tokens = Tokens(*split(pa.array([item])), vocabulary, literal=False)
+        literal = sum(c >= 4 for c in tokens.code) < 3
+        size = min(5, len(item.split()) if literal else len(tokens.code))
+        wanted |= {(i, str(number)) for i, text in docs
+                   if compare(text, item, size, literal, list(range(-2, 45)), .8, vocabulary)}
+    assert got == wanted and len(wanted) >= 20
+
+
 def test_binary_pieces_add_up():
     for n in (1, 2, 3, 4095, 4096, 4097, 12345):
         pieces = binary_pieces(n, 4096)
