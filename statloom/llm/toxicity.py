@@ -50,15 +50,16 @@ def gram_slots(text: str | None) -> np.ndarray:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of either label that have each slot, counted over all of a task's rows."""
-    counts = np.zeros((2, SLOTS), np.int64)
+    """Texts of either label that have each slot, counted over all of a task's rows; slot -1 has all texts."""
+    counts = np.zeros((2, SLOTS + 1), np.int64)
     for batch in batches:
         for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-            has = np.zeros(SLOTS, bool)
+            has = np.zeros(SLOTS + 1, bool)
             has[gram_slots(text.as_py())] = True
+            has[-1] = True
             counts[label] += has
     slots = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[0, slots]),
+    yield pa.RecordBatch.from_arrays([pa.array(np.where(slots < SLOTS, slots, -1)), pa.array(counts[0, slots]),
                                       pa.array(counts[1, slots])], ["slot", "clean", "toxic"])
 
 
@@ -70,19 +71,20 @@ def _slot_batches(batches: Iterator[pa.RecordBatch], used: np.ndarray) -> Iterat
                                          ["slots", "label"])
 
 
-def _log_ratios(labelled: DataFrame, totals: dict[int, int], least_errors: float) -> np.ndarray:
-    """Log ratio of a slot's share among toxic and clean texts; 0 where it may be chance.
+def _slot_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Clean and toxic texts with each slot, all of them last; at most one row per slot reaches the driver."""
+    rows = (labelled.mapInArrow(_count_batches, "slot long, clean long, toxic long")
+            .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
+    counts = np.zeros((2, SLOTS + 1), np.int64)
+    counts[:, rows["slot"]] = rows["clean"], rows["toxic"]
+    return counts[0], counts[1]
 
-    At most one row per slot reaches the driver.
-    """
-    counts = (labelled.select("text", "label").mapInArrow(_count_batches, "slot long, clean long, toxic long")
-              .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .toPandas())
-    toxic, clean = np.ones(SLOTS), np.ones(SLOTS)
-    toxic[counts["slot"]] += counts["toxic"]
-    clean[counts["slot"]] += counts["clean"]
-    ratios = np.log(toxic / (totals[1] + 2)) - np.log(clean / (totals[0] + 2))
-    ratios[np.abs(ratios) < least_errors * np.sqrt(1 / toxic + 1 / clean)] = 0
+
+def _log_ratios(clean: np.ndarray, toxic: np.ndarray, least_errors: float) -> np.ndarray:
+    """Log ratio of a slot's share among toxic and clean texts; 0 where it may be chance."""
+    in_toxic, in_clean = toxic[:-1] + 1, clean[:-1] + 1
+    ratios = np.log(in_toxic / (toxic[-1] + 2)) - np.log(in_clean / (clean[-1] + 2))
+    ratios[np.abs(ratios) < least_errors * np.sqrt(1 / in_toxic + 1 / in_clean)] = 0
     return ratios
 
 
@@ -131,30 +133,35 @@ def _possibly_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
             .select("doc_id", "text"))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, rounds: int = 80,
-          ridge: float = 1e-5, least_errors: float = 3.0) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, sample_slots: int = 10_000_000,
+          rounds: int = 80, ridge: float = 1e-5, least_errors: float = 3.0) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
 
     The log-count ratios use every labelled text. The logistic model is fitted on
-    the driver with about ``sample_rows`` of them at most, picked by a hash of doc_id,
-    each as all of its slots whose ratio is at least ``least_errors`` standard
-    errors from zero. Without labelled texts of both kinds, or without such slots,
-    no slot has a weight and every text gets the same score: the share of toxic
-    ones, or one half if there is no label.
+    the driver with a sample of them, picked by a hash of doc_id: about
+    ``sample_rows`` texts at most, and no more than have about ``sample_slots`` slots
+    between them. Each is fetched as all of its slots whose ratio is at least
+    ``least_errors`` standard errors from zero. Without labelled texts of both
+    kinds, or without such slots, no slot has a weight and every text gets the
+    same score: the share of toxic ones, or one half if there is no label.
     """
-    known = labels.where("toxic IN (0, 1)").select(F.col("doc_id").alias("_labelled"),
-                                                   F.col("toxic").cast("int").alias("label"))
-    labelled = staged(_possibly_labelled(docs, known).join(known, F.col("doc_id") == F.col("_labelled"))
-                      .select("text", "label", "_labelled"), "labelled-texts")
-    totals = {0: 0, 1: 0} | {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    ratios = _log_ratios(labelled, totals, least_errors) if all(totals.values()) else np.zeros(SLOTS)
+    # Written first, so that Spark knows how small the labels are and leaves the texts where they are.
+    known = staged(labels.where("toxic IN (0, 1)").select(
+        F.col("doc_id").alias("_labelled"), F.col("toxic").cast("int").alias("label")), "labels")
+
+    def texts(chosen: DataFrame) -> DataFrame:
+        return (_possibly_labelled(docs, chosen).join(chosen, F.col("doc_id") == F.col("_labelled"))
+                .select("text", "label"))
+
+    clean, toxic = _slot_counts(texts(known))
+    ratios = _log_ratios(clean, toxic, least_errors) if clean[-1] and toxic[-1] else np.zeros(SLOTS)
     if not ratios.any():
-        return ToxicityModel(ratios, float(np.log((totals[1] + 1) / (totals[0] + 1))))
-    share = min(1.0, sample_rows / sum(totals.values()))
-    picked = labelled.where(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 20)) < share * (1 << 20))
-    texts = picked.select("text", "label").mapInArrow(
-        partial(_slot_batches, used=ratios != 0), "slots array<int>, label int").toArrow()
-    return ToxicityModel(*_fit(texts, ratios, rounds, ridge))
+        return ToxicityModel(ratios, float(np.log((toxic[-1] + 1) / (clean[-1] + 1))))
+    slots = int((clean + toxic)[:-1][ratios != 0].sum())
+    share = min(1.0, sample_rows / int(clean[-1] + toxic[-1]), sample_slots / slots)
+    picked = staged(known.where(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 20)) < share * (1 << 20)), "sampled-labels")
+    sample = texts(picked).mapInArrow(partial(_slot_batches, used=ratios != 0), "slots array<int>, label int").toArrow()
+    return ToxicityModel(*_fit(sample, ratios, rounds, ridge))
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
