@@ -11,15 +11,17 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEQUENCE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # Distinct words a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 # Words encoded in one go, and the control character that stands between them.
 TOGETHER, DIVIDER = 200, "\x01"
 # Marks that may end a word. Those that end special tokens such as <|endoftext|> are not among them.
@@ -58,17 +60,29 @@ class WordEncoder:
             else:  # A word has the divider itself.
                 self.known.update(zip(group, (i.tobytes() for i in self._ids(group))))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words; only those not met before are encoded."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = set().union(*split) - self.known.keys()
+        new = [word for word in words if word not in self.known]
         bare = {word: stem for word in new if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalnum()}
         parts = {*bare.values(), *(word[len(stem):] for word, stem in bare.items())}
-        self._learn(list((new - bare.keys() | parts) - self.known.keys()))
+        whole = {word for word in new if word not in bare} | parts
+        self._learn([word for word in whole if word not in self.known])
         self.known.update((word, self.known[stem] + self.known[word[len(stem):]]) for word, stem in bare.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and how many each text has. A null text has none."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._ids_of(words.dictionary.to_pylist())
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        start, word = np.cumsum(length) - length, words.indices.to_numpy()
+        stop = np.cumsum(length[word])
+        place = np.arange(stop[-1] if len(stop) else 0) + np.repeat(start[word] - stop + length[word], length[word])
+        last = np.cumsum(split.value_lengths().to_numpy())
+        return np.frombuffer(b"".join(ids), "<u4")[place], np.diff(np.append(0, np.append(0, stop)[last]))
 
 
 @lru_cache(maxsize=1)
@@ -84,20 +98,22 @@ def binary_pieces(tokens: int, longest: int) -> list[int]:
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, longest: int,
-                  texts_at_once: int = 500) -> Iterator[pa.RecordBatch]:
-    encoder, last = word_encoder(tokenizer), np.array([end], "<u4").tobytes()
+                  texts_at_once: int = 1000) -> Iterator[pa.RecordBatch]:
+    encoder = word_encoder(tokenizer)
     for whole in batches:
         for at in range(0, whole.num_rows, texts_at_once):
             batch = whole.slice(at, texts_at_once)
-            rows: list[tuple] = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                ids += last
-                start, tokens = 0, len(ids) // 4
-                for length in binary_pieces(tokens, longest):
-                    rows.append((doc_id, start, length, tokens, ids[4 * start:4 * (start + length)]))
-                    start += length
+            ids, tokens = encoder.encode(batch.column(1))
+            ids, tokens = np.insert(ids, np.cumsum(tokens), end), tokens + 1
+            pieces = [binary_pieces(n, longest) for n in tokens.tolist()]
+            row = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+            length = np.fromiter(chain.from_iterable(pieces), np.int64, len(row))
+            edges = np.append(0, np.cumsum(length))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
+                [batch.column(0).take(pa.array(row)), pa.array(edges[:-1] - (np.cumsum(tokens) - tokens)[row]),
+                 pa.array(length), pa.array(tokens[row]),
+                 pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer((4 * edges).astype(np.int32)),
+                                                               pa.py_buffer(ids.astype("<u4"))])],
                 ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
