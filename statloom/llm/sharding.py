@@ -18,6 +18,8 @@ from statloom.llm.staging import staged
 BITS = 4
 # Parts of one curve cell, sorted separately, so that a crowded cell is not one task's work.
 PARTS = 64
+# Types whose values are placed by their rank; others are numbers.
+ORDERED_TYPES = ("string", "date", "timestamp", "timestamp_ntz", "boolean")
 
 
 def _gray(i: int) -> int:
@@ -71,12 +73,20 @@ def hilbert_index(coordinates: Sequence[Column], bits: int = BITS) -> Column:
     return F.aggregate(corners, start, step, lambda at: at["index"])
 
 
-def _measure(df: DataFrame, name: str) -> Column:
-    """A number that keeps the column's order: the first six bytes of a text."""
-    if dict(df.dtypes)[name] in ("string", "date", "timestamp", "timestamp_ntz", "boolean"):
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("string").cast("binary"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_cuts(df: DataFrame, name: str, ranges: int) -> list:
+    """The last value of each of ``ranges`` ranges of about equal row counts, in the column's order.
+
+    Distinct values are sorted in range partitions, so that no task sees all of them.
+    """
+    counted = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("v")).agg(F.count("*").alias("n"))
+    sorted_values = staged(counted.repartitionByRange("v").withColumn("part", F.spark_partition_id()), "sorted-values")
+    parts = sorted_values.groupBy("part").agg(F.sum("n").alias("rows"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("skip"),
+                           F.sum("rows").over(Window.partitionBy()).alias("total"))
+    upto = F.col("skip") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    placed = sorted_values.join(offsets, "part").select("v", F.floor(upto * ranges / F.col("total")).alias("range"))
+    return [r.v for r in placed.groupBy("range").agg(F.max("v").alias("v")).collect()]
 
 
 def cut_shards(df: DataFrame, dims: Sequence[str], order: Sequence[str], shards: int) -> DataFrame:
@@ -89,12 +99,14 @@ def cut_shards(df: DataFrame, dims: Sequence[str], order: Sequence[str], shards:
     shared checkpoint folder once.
     """
     rows = staged(df.drop("shard", "slot"), "to-shard")
-    measures = [F.coalesce(F.nanvl(_measure(rows, d), F.lit(None)), F.lit(float("-inf"))) for d in dims]
-    ranges = 1 << BITS
-    cuts = rows.select([F.percentile_approx(m, [i / ranges for i in range(1, ranges)], 1000).alias(f"c{i}")
-                        for i, m in enumerate(measures)]).first()
-    coordinates = [sum((F.when(m > c, 1).otherwise(0) for c in sorted(set(cuts[i] or []))), F.lit(0))
-                   for i, m in enumerate(measures)]
+    ranges, types = 1 << BITS, dict(rows.dtypes)
+    numbers = {d: F.coalesce(F.nanvl(F.col(d).cast("double"), F.lit(None)), F.lit(float("-inf")))
+               for d in dims if types[d] not in ORDERED_TYPES}
+    shares = [i / ranges for i in range(1, ranges)]
+    found = rows.agg(F.count("*"), *[F.percentile_approx(m, shares, 1000) for m in numbers.values()]).first()
+    cuts = dict(zip(numbers, found[1:])) | {d: _text_cuts(rows, d, ranges) for d in dims if d not in numbers}
+    coordinates = [sum((F.when(numbers.get(d, F.col(d)) > F.lit(c), 1).otherwise(0)
+                        for c in sorted(set(cuts[d] or []))[:ranges - 1]), F.lit(0)) for d in dims]
     part = F.pmod(F.xxhash64(*order), F.lit(PARTS)).cast("int")
     placed = staged(rows.withColumns({"_cell": hilbert_index(coordinates), "_part": part}), "on-curve")
 

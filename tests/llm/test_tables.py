@@ -103,3 +103,13 @@ def test_factor_one_finds_exactly_the_nearest(spark):
     assert sum(len(loose[q] & set(ids)) for q, ids in want.items()) >= .9 * sum(map(len, want.values()))
     assert search(df.limit(3), df.limit(3), k=5).count() == 6
     assert search(df.limit(0), df.limit(0), k=5).count() == 0
+
+
+def test_texts_that_begin_alike_lie_in_few_shards(spark):
+    """Twenty sources with a long common beginning; each shard should hold few of them."""
+    rows = [(i, f"https://www.example.org/library/part-{i * 7 % 20:02}" if i % 50 else None) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    found = cut_shards(docs, ["source"], ["doc_id"], 16).collect()
+    assert len(found) == len(rows)
+    held = [{r.source for r in found if r.shard == shard} for shard in range(16)]
+    assert max(map(len, held)) <= 4 and sum(map(len, held)) <= 45
