@@ -142,11 +142,12 @@ def _phrase_batches(batches: Iterator[pa.RecordBatch], most: int, known: np.ndar
         words = Words(chunk.column(1), KINDS)
         text = _with_spaces(words)
         for size, (start, keys) in enumerate(_keys(words, chunk.column(0), most), 1):
+            start = start[in_filter(keys[start], known)]
             digests, first = np.unique(keys[start], return_index=True)
             before = listed[size - 1]
-            kept = in_filter(digests, known) & (np.append(before, ~digests[-1:])[np.searchsorted(before, digests)] != digests)
-            listed[size - 1] = np.sort(np.append(before, digests[kept]), kind="stable")
-            digests, start = digests[kept], start[first[kept]]
+            new = np.append(before, ~digests[-1:])[np.searchsorted(before, digests)] != digests
+            listed[size - 1] = np.sort(np.append(before, digests[new]), kind="stable")
+            digests, start = digests[new], start[first[new]]
             last = start + size - 1
             yield pa.RecordBatch.from_arrays(
                 [chunk.column(0).take(pa.array(words.row[start])), pa.array(digests.view(np.int64)),

@@ -25,6 +25,8 @@ SHORTEST, LONGEST = 3, 5
 # Bits of the filter that keeps texts without a label out of the join with labels. Its size is
 # bounded: with very many labels it lets more texts through.
 FILTER_BITS = 26
+# Most labels that every executor gets a copy of, about 24 MB.
+BROADCAST_LABELS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,13 +147,15 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, sample_
     kinds, or without such slots, no slot has a weight and every text gets the
     same score: the share of toxic ones, or one half if there is no label.
     """
-    # Written first, so that Spark knows how small the labels are and leaves the texts where they are.
     known = staged(labels.where("toxic IN (0, 1)").select(
         F.col("doc_id").alias("_labelled"), F.col("toxic").cast("int").alias("label")), "labels")
 
+    few = known.count() <= BROADCAST_LABELS
+
     def texts(chosen: DataFrame) -> DataFrame:
-        return (_possibly_labelled(docs, chosen).join(chosen, F.col("doc_id") == F.col("_labelled"))
-                .select("text", "label"))
+        """Labelled texts; they stay where they are unless there are too many labels to send to them."""
+        own, chosen = (docs, F.broadcast(chosen)) if few else (_possibly_labelled(docs, chosen), chosen)
+        return own.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_labelled")).select("text", "label")
 
     clean, toxic = _slot_counts(texts(known))
     ratios = _log_ratios(clean, toxic, least_errors) if clean[-1] and toxic[-1] else np.zeros(SLOTS)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from statloom.llm import toxicity
 from statloom.llm.decontamination import Tokens, Vocabulary, compare, find_items, split
 from statloom.llm.packing import binary_pieces, pack
 from statloom.llm.toxicity import _possibly_labelled, score, train
@@ -47,6 +48,15 @@ def test_an_insult_in_few_labelled_texts_counts(spark):
     assert scores == {1: True, 2: True, 3: False}
 
 
+def test_models_are_alike_however_labels_reach_the_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"{PLAIN[i % 9]} {'zorgblat' if i % 4 == 0 else 'bread'}", int(i % 4 == 0))
+                                  for i in range(200)] + [(3, "bread", 0)], "doc_id long, text string, toxic int")
+    few = train(docs, docs.distinct())
+    monkeypatch.setattr(toxicity, "BROADCAST_LABELS", 10)
+    many = train(docs, docs.distinct())
+    assert few.weights.any() and np.allclose(few.weights, many.weights) and np.isclose(few.intercept, many.intercept)
+
+
 def test_training_without_labels_gives_even_scores(spark):
     docs = spark.createDataFrame([(1, "x y z")], "doc_id long, text string")
     model = train(docs, docs.selectExpr("doc_id", "cast(null AS int) AS toxic"))
