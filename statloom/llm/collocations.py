@@ -1,10 +1,11 @@
 """Phrases whose words stand together more often than their parts explain.
 
-A phrase can only be frequent if its shorter parts are. So candidates grow word
-by word: each reading of the texts counts phrases with frequent parts by 64-bit
-digests, which lets few rare phrases through. The candidates are then
-counted exactly: double-array tries of them are broadcast, all words of many
-texts advance through a trie at once, and Spark adds up what the tasks counted.
+A phrase can only be frequent if its shorter parts are. So frequent phrases grow
+word by word: each reading of the texts counts phrases with frequent parts by
+64-bit digests. One more reading finds the text of every frequent digest. Where
+several phrases share a digest, these few are counted again by their text:
+double-array tries of them are broadcast, all words of many texts advance through
+a trie at once, and Spark adds up what the tasks counted.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
 SPACE = np.uint8(32)
 # Bits of the filter of frequent digests that every task gets.
 FILTER_BITS = 27
-# Bytes of candidates in one trie. More candidates take more tries, and each reads the texts once.
+# Bytes of phrases in one trie. More phrases take more tries, and each reads the texts once.
 TRIE_BYTES = 24_000_000
+# Multiplier of the second digest, which tells phrases apart that share the first.
+SECOND = np.uint64(0xD6E8FEB86659FD93)
+# Parts of a language whose phrases are ranked on their own at first.
+PARTS = 64
 
 
 class Trie:
@@ -111,48 +116,70 @@ def _bases(parent: np.ndarray, symbol: np.ndarray, nodes: int) -> tuple[np.ndarr
     return base, size
 
 
-def _keys(words: Words, langs: pa.Array, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each number of words up to ``most``: where phrases begin, and a digest for every place."""
-    coded = langs.dictionary_encode()
+def _keys(words: Words, langs: pa.Array, most: int, digest: np.ndarray, bits: int = 64
+          ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each number of words from 0 to ``most``: where phrases begin, and a digest for every place.
+
+    ``digest`` is that of each word. The phrase without words begins at every word.
+    """
+    coded, cut = langs.dictionary_encode(), np.uint64(64 - bits)
     names = np.array([xxhash.xxh64_intdigest(lang) for lang in coded.dictionary.to_pylist()], np.uint64)
-    keys = mixed(words.digest ^ names[coded.indices.to_numpy()[words.row]])
+    keys = names[coded.indices.to_numpy()[words.row]]
+    yield np.arange(len(words)), keys >> cut << cut
+    keys = mixed(digest ^ keys)
     for size in range(1, most + 1):
-        yield np.flatnonzero(words.piece[size - 1:] == words.piece[:max(0, len(words) - size + 1)]), keys
-        keys = mixed(keys[:-1]) + words.digest[size:]
+        yield (np.flatnonzero(words.piece[size - 1:] == words.piece[:max(0, len(words) - size + 1)]),
+               keys >> cut << cut)
+        keys = mixed(keys[:-1]) + digest[size:]
+
 
+def _digest_batches(batches: Iterator[pa.RecordBatch], size: int, known: np.ndarray, bits: int
+                    ) -> Iterator[pa.RecordBatch]:
+    """Digests of phrases of ``size`` words, both of whose shorter parts are known, and how often they occur.
 
-def _digest_batches(batches: Iterator[pa.RecordBatch], size: int, known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Digests of phrases of ``size`` words, both of whose shorter parts are known, and how often they occur."""
+    Single words come with the phrase that has none.
+    """
     for chunk in chunks(batches, 1):
         words = Words(chunk.column(1), KINDS)
-        shorter = None
-        for n, (start, keys) in enumerate(_keys(words, chunk.column(0), size), 1):
+        for n, (start, keys) in enumerate(_keys(words, chunk.column(0), size, words.digest, bits)):
             if n == size - 1:
-                shorter = in_filter(keys, known)
-        if shorter is not None:
-            start = start[shorter[start] & shorter[start + 1]]
-        digests, times = np.unique(keys[start], return_counts=True)
+                shorter = keys
+        if size > 1:
+            shorter = in_filter(shorter, known)
+            found = keys[start[shorter[start] & shorter[start + 1]]]
+        else:
+            found = np.append(shorter, keys)
+        digests, times = np.unique(found, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(times)], ["digest", "n"])
 
 
-def _phrase_batches(batches: Iterator[pa.RecordBatch], most: int, known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Language, digest and bytes of all phrases whose digest is known, once per task."""
-    listed = [np.empty(0, np.uint64)] * most
+def _phrase_batches(batches: Iterator[pa.RecordBatch], most: int, known: np.ndarray, bits: int
+                    ) -> Iterator[pa.RecordBatch]:
+    """Language, digest and bytes of all phrases whose digest is known.
+
+    A task lists a digest once, and again wherever a second digest shows that another phrase shares it.
+    """
+    listed = [(np.empty(0, np.uint64), np.empty(0, np.uint64))] * (most + 1)
     for chunk in chunks(batches, 1):
         words = Words(chunk.column(1), KINDS)
-        text = _with_spaces(words)
-        for size, (start, keys) in enumerate(_keys(words, chunk.column(0), most), 1):
+        text, langs = _with_spaces(words), chunk.column(0)
+        second = _keys(words, langs, most, words.digests(SECOND))
+        for size, ((start, keys), (_, checks)) in enumerate(zip(_keys(words, langs, most, words.digest, bits), second)):
             start = start[in_filter(keys[start], known)]
-            digests, first = np.unique(keys[start], return_index=True)
-            before = listed[size - 1]
-            new = np.append(before, ~digests[-1:])[np.searchsorted(before, digests)] != digests
-            listed[size - 1] = np.sort(np.append(before, digests[new]), kind="stable")
-            digests, start = digests[new], start[first[new]]
+            digests, first, which = np.unique(keys[start], return_index=True, return_inverse=True)
+            before, texts = listed[size]
+            place = np.searchsorted(before, digests)
+            new = np.append(before, ~digests[-1:])[place] != digests
+            # What the task has listed for each digest, by its second digest.
+            known_text = np.where(new, checks[start[first]], np.append(texts, np.uint64(0))[place])
+            others = start[checks[start] != known_text[which]]
+            listed[size] = (np.insert(before, place[new], digests[new]), np.insert(texts, place[new], known_text[new]))
+            start = np.append(start[first[new]], others)
             last = start + size - 1
+            length = words.start[last] + words.length[last] - words.start[start] if size else 0 * start
             yield pa.RecordBatch.from_arrays(
-                [chunk.column(0).take(pa.array(words.row[start])), pa.array(digests.view(np.int64)),
-                 slices(text, words.start[start], words.start[last] + words.length[last] - words.start[start])],
-                ["lang", "digest", "phrase"])
+                [langs.take(pa.array(words.row[start])), pa.array(keys[start].view(np.int64)),
+                 slices(text, words.start[start], length)], ["lang", "digest", "phrase"])
 
 
 def _with_spaces(words: Words) -> np.ndarray:
@@ -163,18 +190,6 @@ def _with_spaces(words: Words) -> np.ndarray:
     return text
 
 
-def candidates(texts: DataFrame, most: int, least: int) -> DataFrame:
-    """``lang`` and ``phrase`` (bytes) of all phrases that may occur ``least`` times, and few others."""
-    known, digests = np.zeros(1 << (FILTER_BITS - 6), np.uint64), []
-    for size in range(1, most + 1):
-        counted = texts.mapInArrow(partial(_digest_batches, size=size, known=known), "digest long, n long")
-        digests.append(staged(counted.groupBy("digest").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                              .select("digest"), "frequent-digests"))
-        known = known | bit_filter(digests[-1], "digest", FILTER_BITS)
-    return (texts.mapInArrow(partial(_phrase_batches, most=most, known=known), "lang string, digest long, phrase binary")
-            .distinct().join(reduce(DataFrame.union, digests), "digest", "left_semi").select("lang", "phrase"))
-
-
 def _count_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Occurrences of every key of a trie in a task's texts."""
     trie, groups, ids = shared.value
@@ -214,11 +229,34 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     return numbered.join(reduce(DataFrame.union, counts), "id").select("lang", "phrase", "n")
 
 
+def frequent_phrases(texts: DataFrame, most: int, least: int, bits: int = 64) -> DataFrame:
+    """``lang``, ``phrase`` (bytes) and occurrences ``n`` of all phrases that occur ``least`` times.
+
+    The empty phrase occurs at every word. Digests have ``bits`` bits.
+    """
+    known, digests = np.zeros(1 << (FILTER_BITS - 6), np.uint64), []
+    for size in range(1, most + 1):
+        counted = texts.mapInArrow(partial(_digest_batches, size=size, known=known, bits=bits), "digest long, n long")
+        digests.append(staged(counted.groupBy("digest").agg(F.sum("n").alias("n")).where(F.col("n") >= least),
+                              "frequent-digests"))
+        known = known | bit_filter(digests[-1], "digest", FILTER_BITS)
+    listed = texts.mapInArrow(partial(_phrase_batches, most=most, known=known, bits=bits),
+                              "lang string, digest long, phrase binary").distinct()
+    found = staged(listed.join(reduce(DataFrame.union, digests), "digest"), "frequent-phrases")
+    shared = staged(found.groupBy("digest").count().where("count > 1").select("digest"), "shared-digests")
+    if shared.isEmpty():
+        return found.select("lang", "phrase", "n")
+    again = count_phrases(texts, found.join(shared, "digest", "left_semi").select("lang", "phrase").distinct())
+    alone = found.join(shared, "digest", "left_anti").select("lang", "phrase", "n")
+    return alone.union(again.where(F.col("n") >= least))
+
+
 def _part(words: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(words, start, length), " ")
 
 
-def mine(docs: DataFrame, most_words: int = 3, least: int = 10, top: int = 2000, covered: float = 0.5) -> DataFrame:
+def mine(docs: DataFrame, most_words: int = 3, least: int = 10, top: int = 2000, covered: float = 0.5,
+         bits: int = 64) -> DataFrame:
     """The strongest phrases of two to ``most_words`` words of each language.
 
     Reads ``text`` (null: empty) and ``lang`` (null: ``und``); repeated rows count
@@ -231,10 +269,8 @@ def mine(docs: DataFrame, most_words: int = 3, least: int = 10, top: int = 2000,
     table gives no rows.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), ended("text").alias("text"))
-    everything = texts.select("lang", F.lit(b"").alias("phrase")).distinct()
-    phrases = staged(candidates(texts, most_words, least).union(everything), "candidates")
-    counts = staged(count_phrases(texts, phrases).where(
-        (F.col("n") >= least) | (F.col("phrase") == b"")).withColumn("phrase", F.col("phrase").cast("string")), "counts")
+    counts = staged(frequent_phrases(texts, most_words, least, bits).select(
+        "lang", F.col("phrase").cast("string").alias("phrase"), "n"), "counts")
 
     words = F.split("phrase", " ")
     found = counts.select("lang", "phrase", F.col("n").alias("a"), words.alias("words")).where(F.size("words") > 1)
@@ -254,7 +290,11 @@ def mine(docs: DataFrame, most_words: int = 3, least: int = 10, top: int = 2000,
     score = F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * whole["a"] * whole["a"], whole["l"] * whole["r"])
     lowest = F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")
     scored = cut.groupBy("lang", "phrase", "a").agg(lowest).select("lang", "phrase", "a", "cut.*")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The first of each part of a language hold the first of all, so no task sorts a whole language.
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    for part in ([F.pmod(F.hash("phrase"), F.lit(PARTS))], []):
+        place = F.row_number().over(Window.partitionBy("lang", *part).orderBy(*order))
+        scored = scored.withColumn("rank", place).where(F.col("rank") <= top)
+    return (scored
             .join(counts.where("phrase = ''").select("lang", "n"), "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))

@@ -77,15 +77,15 @@ class Words:
         stop = np.flatnonzero(after[kept])
         self.start = np.append(0, stop[:-1] + 1)[:len(stop)]
         self.length = stop - self.start
-        self.digest = self._digests()
+        self.digest = self.digests(MIX)
 
     def __len__(self) -> int:
         return len(self.start)
 
-    def _digests(self) -> np.ndarray:
-        """A polynomial in the bytes, by blocks of words, so that a very long text takes little memory."""
+    def digests(self, base: np.uint64) -> np.ndarray:
+        """A polynomial in the bytes with powers of ``base``, by blocks of words, so that a very long text takes little memory."""
         out = np.empty(len(self), np.uint64)
-        powers = np.cumprod(np.full(int(self.length.max(initial=0)) + 1, MIX, np.uint64))
+        powers = np.cumprod(np.full(int(self.length.max(initial=0)) + 1, base, np.uint64))
         blocks = np.searchsorted(self.start, np.arange(0, len(self.data) + CHUNK_BYTES, CHUNK_BYTES))
         for a, b in zip(blocks, blocks[1:]):
             if a < b:

@@ -54,11 +54,11 @@ def rows():
                   (202, "to be " * 30_000, "en", None, None)]
 
 
-@pytest.mark.parametrize("trie_bytes, most", [(24_000_000, 3), (300, 4)])
-def test_phrases_equal_a_plain_count(spark, monkeypatch, trie_bytes, most):
-    """The second case needs many tries."""
+@pytest.mark.parametrize("trie_bytes, most, bits", [(24_000_000, 3, 64), (300, 4, 64), (20_000, 3, 5), (24_000_000, 3, 12)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, trie_bytes, most, bits):
+    """With few bits, phrases share digests and are counted by text; the third case needs many tries for that."""
     monkeypatch.setattr(collocations, "TRIE_BYTES", trie_bytes)
-    found = mine(spark.createDataFrame(rows(), SCHEMA), most_words=most, least=10, top=40).collect()
+    found = mine(spark.createDataFrame(rows(), SCHEMA), most_words=most, least=10, top=40, bits=bits).collect()
     assert len(found) == len(set(found))
     assert {tuple(r) for r in found} == plain(rows(), most, 10, 40)
 
@@ -81,3 +81,10 @@ def test_trie_finds_every_key():
 
 def test_no_documents_give_no_rows(spark):
     assert mine(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_texts_are_read_as_often_however_many_phrases_there_are(spark, monkeypatch):
+    """Room for few phrases in a trie must not lead to more readings."""
+    monkeypatch.setattr(collocations, "TRIE_BYTES", 1)
+    monkeypatch.setattr(collocations, "count_phrases", None)
+    assert mine(spark.createDataFrame(rows(), SCHEMA)).count()
