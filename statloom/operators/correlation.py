@@ -1,9 +1,9 @@
 """Correlation matrices in long form, one row per unordered pair of measures.
 
 Pearson uses co-moments (``regr_sxy``, ``regr_sxx``, ``regr_syy``) over each
-pair's complete rows, all pairs in one aggregate. Spearman ranks each pair's
-complete rows with the distributed exact ranks of ``statloom.functions.ranks``,
-so no pair is ever sorted in a single task.
+pair's complete rows, all pairs in one aggregate. Spearman ranks each measure
+once for all its pairs with the distributed exact ranks of
+``statloom.functions.ranks``, so no measure is ever sorted in a single task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from statloom.functions import sqltext as _q
 from statloom.functions.columns import col, double_columns, nan_to_null
 from statloom.functions.ranks import value_ranks
 from statloom.functions.stats import pair_correlation, pair_moments
+from statloom.session import new_run_dir
+from statloom.sources.tables import rewritten
 
 # Default threshold and the level from which a correlation counts as strong.
 STRONG_THRESHOLD = 0.7
@@ -66,17 +68,33 @@ def pearson_matrix(df: DataFrame, measures: Sequence[str] | None = None) -> Data
 
 
 def spearman_matrix(df: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
-    """Pearson over average ranks, ranked within each pair's complete rows."""
+    """Pearson over average ranks, ranked within each pair's complete rows.
+
+    For each value of a measure, the rows that also have a value of another measure
+    are counted, for all other measures at once. Their running sums are the ranks
+    within every pair, and each row then gets back the ranks of its values.
+    """
     ms = list(measures) if measures else double_columns(df)
-    per_pair, pairs = _pair_rows(df, ms)
-    avg_rank = F.col("below") + (F.col("copies") + 1) / 2.0
-    rx = value_ranks(per_pair, ["pair"], "x").select(
-        F.col("pair").alias("_px"), F.col("value").alias("_vx"), avg_rank.alias("rx"))
-    ry = value_ranks(per_pair, ["pair"], "y").select(
-        F.col("pair").alias("_py"), F.col("value").alias("_vy"), avg_rank.alias("ry"))
-    ranked = (per_pair
-              .join(rx, (F.col("pair") == F.col("_px")) & (F.col("x") == F.col("_vx")), "inner")
-              .join(ry, (F.col("pair") == F.col("_py")) & (F.col("y") == F.col("_vy")), "inner"))
+    pairs, has = measure_pairs(ms), [f"has{i}" for i in range(len(ms))]
+    rows = df.select(F.monotonically_increasing_id().alias("row"), *[
+        nan_to_null(col(m).cast("double")).alias(f"v{i}") for i, m in enumerate(ms)])
+    # The row numbers are written, so that every later step sees the same ones.
+    rows = rewritten(rows, new_run_dir(df.sparkSession, "numbered-rows"))
+    cells = rows.select("row", *[F.col(f"v{i}").isNotNull().cast("int").alias(h) for i, h in enumerate(has)],
+                        F.inline(F.array(*[F.struct(F.lit(i).alias("measure"), F.col(f"v{i}").alias("value"))
+                                           for i in range(len(ms))]))).where("value IS NOT NULL")
+    # Twice the average rank is a whole number, which takes less room.
+    ranks = value_ranks(cells, ["measure"], "value", weights=has).select(
+        "measure", "value", F.array(*[2 * F.col(f"below_{h}") + F.col(h) + 1 for h in has]).alias("ranks"))
+    # Both sides grow with the rows, so neither may be sent to every task.
+    placed = (cells.select("row", "measure", "value").join(ranks.hint("merge"), ["measure", "value"])
+              .repartition("row").groupBy("row")
+              .agg(*[F.max(F.when(F.col("measure") == i, F.col("ranks"))).alias(f"r{i}") for i in range(len(ms))]))
+    at = {m: i for i, m in enumerate(ms)}
+    ranked = placed.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("pair"), (F.col(f"r{at[a]}")[at[b]] / 2.0).alias("rx"),
+                 (F.col(f"r{at[b]}")[at[a]] / 2.0).alias("ry")) for k, (a, b) in enumerate(pairs)]))).where(
+        F.col("rx").isNotNull() & F.col("ry").isNotNull())
     got = ranked.groupBy("pair").agg(*pair_moments(F.col("rx"), F.col("ry"), "s_")).select(
         "pair", pair_correlation("s_").alias("correlation"), F.col("s_n").alias("n"))
     return _with_pair_names(df, got, pairs)

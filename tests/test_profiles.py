@@ -12,7 +12,8 @@ import math
 import numpy as np
 import pytest
 
-from statloom.operators import quality
+from statloom.functions.ranks import gini_by
+from statloom.operators import correlation, quality
 
 SCHEMA = "name string, year int, amount double, flag boolean, empty double"
 ROWS = [
@@ -190,3 +191,11 @@ def test_completeness_and_inconsistencies_match_brute_force(spark, odd_dir):
             if n:
                 want[(name, "invalid_years")] = n
     assert found == want and want
+
+
+def test_ranks_send_only_small_tables_to_every_task(spark):
+    """The boundaries between ranges go to the values, never the values to the boundaries."""
+    df = spark.range(2000).selectExpr("double(id % 37) AS a", "double(id % 11) AS b", "id % 3 AS g")
+    for out in (correlation.spearman_matrix(df), gini_by(df, ["g"], "a")):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "BuildLeft" not in plan and "BuildRight" in plan
