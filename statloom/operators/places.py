@@ -22,7 +22,9 @@ from statloom.sources.tables import rewritten
 EARTH_KM = 6371.0
 SETTLEMENT, DEPARTMENT = "place", "admin_4"
 # Each round's cubes are this many times as long as the last one's.
-GROWTH = 4
+GROWTH = 2
+# The first round's cubes have edges of 1 / 2^n for an n up to this one, about 50 metres.
+FINEST = 17
 
 
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -34,20 +36,30 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), square)))
 
 
-def _cube(edge: float) -> list[Column]:
+def _cube(edge: float | Column) -> list[Column]:
     lat, lon = F.radians("latitude"), F.radians("longitude")
     place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     return [F.floor(c / edge).alias(name) for name, c in place.items()]
 
 
+def _first_edge(departments: DataFrame) -> float:
+    """The longest edge at which a department shares its cube with one other at most, on average."""
+    each = departments.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(FINEST))))
+    shared = (each.groupBy("level", "country_code", *_cube(F.pow(F.lit(0.5), F.col("level")))).agg(F.count("*").alias("n"))
+              .groupBy("level").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("together"))
+              .where("together <= 2").agg(F.min("level")).first()[0])
+    return 0.5 ** (FINEST if shared is None else shared)
+
+
 def _neighbours(departments: DataFrame, edge: float) -> DataFrame:
-    """Every department once for each cube that it may be near to."""
+    """For each cube, the departments that may be near to places in it."""
     steps = F.array(*[F.struct(*[F.lit(s).alias(n) for s, n in zip(step, ("dx", "dy", "dz"))])
                       for step in itertools.product((-1, 0, 1), repeat=3)])
     return (departments.select("*", *_cube(edge), F.explode(steps).alias("step"))
             .select("country_code", *[(F.col(c) + F.col(f"step.d{c}")).alias(c) for c in "xyz"],
                     F.struct(F.col("osm_id").alias("department_id"), trim_ws(F.col("name")).alias("department"),
-                             F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("centre")))
+                             F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("centre"))
+            .groupBy("country_code", "x", "y", "z").agg(F.collect_list("centre").alias("centres")))
 
 
 def nearest_departments(places: DataFrame) -> DataFrame:
@@ -63,29 +75,33 @@ def nearest_departments(places: DataFrame) -> DataFrame:
     rows = places.where(F.col("data_type").isin(SETTLEMENT, DEPARTMENT)).select(
         "osm_id", "country_code", "name", "latitude", "longitude", "population", "data_type")
     rows = rewritten(rows, f"{out}/places")
-    departments = rows.where(F.col("data_type") == DEPARTMENT)
+    # Of departments with one centre, the smallest id is the nearest.
+    departments = (rows.where(F.col("data_type") == DEPARTMENT).groupBy("country_code", "latitude", "longitude")
+                   .agg(F.min(F.struct("osm_id", "name")).alias("first"))
+                   .select("country_code", "latitude", "longitude", "first.*"))
+    departments = rewritten(departments, f"{out}/centres")
     settlements = rows.where(F.col("data_type") == SETTLEMENT).drop("data_type", "name")
-    countries = departments.groupBy("country_code").agg(F.count("*").alias("n"))
-    most = countries.agg(F.max("n")).first()[0]
+    countries = departments.select("country_code").distinct()
     left = settlements.join(countries, "country_code", "left_semi")
     kept = ["osm_id", "country_code", "population"]
     found = [settlements.join(countries, "country_code", "left_anti").select(
         *kept, F.lit(None).cast("struct<distance_km:double,department_id:bigint,department:string>").alias("best"))]
-    # About as long as centres are apart if the country with most of them filled the globe.
-    edge, number = 1 / math.sqrt(most or 1), 0
-    while most:
-        away = distance_km(F.col("latitude"), F.col("longitude"), F.col("centre.lat"), F.col("centre.lon"))
-        best = F.min(F.struct(away.alias("distance_km"), "centre.department_id", "centre.department")).alias("best")
+    edge, number = _first_edge(departments), 0
+    # The distances of a settlement are compared where they are computed: pairs are neither shuffled nor sorted.
+    best = F.array_min(F.transform("centres", lambda c: F.struct(
+        distance_km(F.col("latitude"), F.col("longitude"), c["lat"], c["lon"]).alias("distance_km"),
+        c["department_id"].alias("department_id"), c["department"].alias("department"))))
+    while not left.isEmpty():
         tried = rewritten(left.select("*", *_cube(edge)).join(
             _neighbours(departments, edge), ["country_code", "x", "y", "z"], "left")
-            .groupBy(*left.columns).agg(F.when(F.count("centre") > 0, best).alias("best")), f"{out}/round-{number}")
+            .select(*left.columns, best.alias("best")), f"{out}/round-{number}")
         # Centres outside the cubes are farther than an edge, as a chord through the sphere.
         whole = edge >= 2
         reach = math.inf if whole else 2 * EARTH_KM * math.asin(edge / 2) * (1 - 1e-9)
         near = F.coalesce(F.col("best.distance_km") <= reach, F.lit(False))
         found.append(tried.where(near).select(*kept, "best"))
         left = tried.where(~near).drop("best")
-        if whole or left.isEmpty():
+        if whole:
             break
         edge, number = edge * GROWTH, number + 1
     return reduce(DataFrame.union, found).select(

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from statloom.operators import series
+from statloom.operators import places, series
 from statloom.operators.places import department_totals, nearest_departments
 from statloom.plans import queries
 from statloom.sources import payloads, web
@@ -121,3 +121,11 @@ def test_exported_text_equals_the_tables(spark, scratch):
     for name in ("plain", "marked"):
         back = spark.read.options(**CSV_OPTIONS, multiLine=True).schema("id int, name string").csv(f"{scratch}/{name}")
         assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_places_of_a_dense_area_meet_few_departments(spark):
+    """Cubes are as small as the departments are close, also if one country has them all in a small area."""
+    rows = [(i, "QAA", f"D{i}", 10 + i // 40 * 1e-3, 20 + i % 40 * 1e-3) for i in range(1600)]
+    centres = spark.createDataFrame(rows, "osm_id long, country_code string, name string, latitude double, longitude double")
+    cubes = places._neighbours(centres, places._first_edge(centres))
+    assert cubes.selectExpr("max(size(centres))").first()[0] <= 36
