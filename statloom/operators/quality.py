@@ -163,7 +163,7 @@ def _numeric_names(df: DataFrame) -> list[str]:
 def _profile(name: str, df: DataFrame, approx: bool = False, with_std: bool = False,
              mean_places: int = 2) -> DataFrame:
     """Per-column profile of one table as rows (dataset, column, ...), without
-    the exact median, which ``_exact_medians`` adds for several tables at once."""
+    the exact distinct counts and medians, which ``_profiles`` adds."""
     fields = df.schema.fields
     numeric = _numeric_names(df)
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -172,8 +172,6 @@ def _profile(name: str, df: DataFrame, approx: bool = False, with_std: bool = Fa
         aggs.append(F.count(c).alias(f"c{i}_nn"))
         if approx:
             aggs.append(F.approx_count_distinct(c, 0.02).alias(f"c{i}_d"))
-        else:
-            aggs.append(F.count_distinct(c).alias(f"c{i}_d"))
         if f.name in numeric:
             v = nan_to_null(c.cast("double")) if is_floating_type(f.dataType) else c.cast("double")
             aggs += [F.min(v).alias(f"c{i}_min"), F.max(v).alias(f"c{i}_max"),
@@ -191,7 +189,7 @@ def _profile(name: str, df: DataFrame, approx: bool = False, with_std: bool = Fa
         parts = [F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("data_type"),
                  F.col(f"c{i}_nn").alias("non_null"),
                  (F.col("_rows") - F.col(f"c{i}_nn")).alias("nulls"),
-                 F.col(f"c{i}_d").cast("long").alias("distinct"),
+                 (F.col(f"c{i}_d") if approx else F.lit(None)).cast("long").alias("distinct"),
                  (F.col(f"c{i}_min") if isnum else none).alias("min"),
                  (F.col(f"c{i}_max") if isnum else none).alias("max"),
                  (round_half_even(F.col(f"c{i}_mean"), mean_places) if isnum else none)
@@ -209,6 +207,25 @@ def _profile(name: str, df: DataFrame, approx: bool = False, with_std: bool = Fa
                        *(["std"] if with_std else []), "median")
 
 
+def _distinct_counts(name: str, df: DataFrame) -> DataFrame:
+    """Exact number of distinct non-null values of every column with one.
+
+    Each cell becomes a short row of its own with one field per type, so a value is
+    compared and shuffled without the other columns or their statistics.
+    """
+    keys = df.select(*_row_key(df))
+    types = list(dict.fromkeys(f.dataType for f in keys.schema.fields))
+    values = [f"v{j}" for j in range(len(types))]
+    cells = keys.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), *[
+            (col(f.name) if f.dataType == t else F.lit(None).cast(t)).alias(v) for v, t in zip(values, types)])
+        for i, f in enumerate(keys.schema.fields)])))
+    present = reduce(lambda a, b: a | b, [F.col(v).isNotNull() for v in values])
+    counts = cells.where(present).distinct().groupBy("position").agg(F.count(F.lit(1)).alias("_distinct"))
+    names = F.array(*[F.lit(c) for c in df.columns])
+    return counts.select(F.lit(name).alias("dataset"), F.get(names, F.col("position")).alias("column"), "_distinct")
+
+
 def _exact_medians(tables: Mapping[str, DataFrame]) -> DataFrame | None:
     """Exact median of every numeric column of every table, in one plan.
 
@@ -234,10 +251,12 @@ def _profiles(tables: Mapping[str, DataFrame], approx: bool = False, with_std: b
     prof = _union([_profile(n, df, approx, with_std, mean_places) for n, df in tables.items()])
     if approx:
         return prof
+    cols = prof.columns
+    prof = (prof.join(_union([_distinct_counts(n, df) for n, df in tables.items()]), ["dataset", "column"], "left")
+            .withColumn("distinct", F.coalesce("_distinct", F.lit(0).cast("long"))).select(*cols))
     med = _exact_medians(tables)
     if med is None:
         return prof
-    cols = prof.columns
     return (prof.join(med, ["dataset", "column"], "left")
             .withColumn("median", F.col("_median")).select(*cols))
 

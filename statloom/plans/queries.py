@@ -314,9 +314,7 @@ def clean_observations(spark: SparkSession, base: str, out: str | None = None) -
     out = out or new_run_dir(spark, "clean_observations")
     raw = observations(spark, base)
     write_table(cleaning.dedupe_text(raw), f"{out}/_deduped")
-    flagged_path = f"{out}/_flagged"
-    write_table(cleaning.flag_observations(spark.read.parquet(f"{out}/_deduped")), flagged_path)
-    flagged = spark.read.parquet(flagged_path)
+    flagged = cleaning.flag_observations(spark.read.parquet(f"{out}/_deduped"))
     write_table(cleaning.cleaned_rows(flagged), f"{out}/observations")
     write_table(cleaning.cleaning_summary(raw, flagged), f"{out}/cleaning_report")
     return spark.read.parquet(f"{out}/observations")

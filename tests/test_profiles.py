@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from statloom.functions.ranks import gini_by
-from statloom.operators import correlation, quality
+from statloom.operators import cleaning, correlation, quality
 
 SCHEMA = "name string, year int, amount double, flag boolean, empty double"
 ROWS = [
@@ -199,3 +199,13 @@ def test_ranks_send_only_small_tables_to_every_task(spark):
     for out in (correlation.spearman_matrix(df), gini_by(df, ["g"], "a")):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "BuildLeft" not in plan and "BuildRight" in plan
+
+
+def test_profiles_and_masking_move_no_whole_rows(spark):
+    """Each value is counted apart from its row's other columns, and fences go to the rows they mask."""
+    df = spark.range(400).selectExpr("string(id % 3) AS indicator_code", "double(id % 50) AS value", "string(id % 7) AS name")
+    profile = quality.column_profile(df)
+    assert "count(distinct" not in profile._jdf.queryExecution().analyzed().toString()
+    assert {r.column: r.distinct for r in profile.collect()} == {"indicator_code": 3, "value": 50, "name": 7}
+    masked = cleaning.mask_outliers(df)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in masked and "hashpartitioning" not in masked
