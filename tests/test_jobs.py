@@ -11,9 +11,11 @@ from __future__ import annotations
 import glob
 import math
 import os
+import threading
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from statloom.functions.columns import WHITESPACE
 from statloom.operators import cleaning
@@ -113,3 +115,20 @@ def test_publish_star_exports_non_empty_tables(spark, odd_dir, scratch):
         back = spark.read.option("header", True).option("multiLine", True) \
             .csv(f"{scratch}/export/{name}")
         assert back.count() == rows
+
+
+def test_collecting_and_analysing_run_side_by_side(spark, monkeypatch):
+    """Neither job waits for the other's end: each goes on only once both have begun."""
+    both = threading.Barrier(2, timeout=20)
+
+    class Met(Exception):
+        pass
+
+    def ingest(*_):
+        both.wait()
+        raise Met
+
+    monkeypatch.setattr(pipelines, "ingest_run", ingest)
+    monkeypatch.setattr(pipelines, "analysis_run", lambda *_: both.wait())
+    with pytest.raises(Met):
+        pipelines.refresh_run(spark, "unread", "unwritten")
