@@ -21,6 +21,7 @@ from statloom.functions.columns import (col, double_columns, first_match, is_flo
                                         round_half_even, valid_year)
 from statloom.functions.ranks import exact_quantiles
 from statloom.functions.stats import iqr_fences, long_values, sample_std
+from statloom.operators.cleaning import COPIES
 
 # Share of null cells above which a column is reported as mostly empty.
 HIGH_NULL_SHARE = 0.5
@@ -54,7 +55,6 @@ def _row_key(df: DataFrame):
     return out
 
 
-COPIES = "_copies"
 # Texts of more bytes than a digest has are compared by their digests.
 DIGEST_ABOVE = 64
 
@@ -80,34 +80,43 @@ def null_cells_expr(df: DataFrame):
                   [F.count_if(col(c).isNull()) for c in df.columns], F.lit(0).cast("long"))
 
 
-def _weighted_null_cells(columns) -> Column:
-    per_row = reduce(lambda a, b: a + b,
-                     [F.when(col(c).isNull(), F.lit(1)).otherwise(F.lit(0)) for c in columns],
-                     F.lit(0))
-    return F.sum(per_row * F.col(COPIES)).cast("long")
+def row_checks(df: DataFrame, year_col: str = "year", lo: int = 1900, hi: int = 2025) -> DataFrame:
+    """One row for a table: its rows, distinct rows, nulls per column (``_n0``, ...) and implausible years.
+
+    One pass over ``row_copies``, or over rows that ``counted_rows`` has counted, with
+    every count weighted by copies. ``dataset_summary`` and ``quality_issues`` both
+    start from this row; a job that needs both writes it and hands it to them.
+    """
+    cols = [c for c in df.columns if c != COPIES]
+    checks = [F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("_rows"),
+              F.count(F.lit(1)).alias("distinct_rows")]
+    checks += [_weighted(col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
+    if year_col in cols:
+        y = col(year_col)
+        checks.append(_weighted(y.isNotNull() & ~y.between(lo, hi)).alias("_bad_year"))
+    return (df if COPIES in df.columns else row_copies(df)).agg(*checks)
 
 
-def dataset_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+def dataset_summary(tables: Mapping[str, DataFrame], checks: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Per non-empty table: rows, columns, nulls, type counts and duplicate rows.
 
-    One pass per table over ``row_copies``: rows are the summed copies,
-    distinct rows the groups, null cells the copies-weighted nulls per row.
+    ``checks`` holds the tables' ``row_checks`` where they are known already.
     """
     frames = []
     for name, df in tables.items():
         ncols = len(df.columns)
         numeric = sum(1 for f in df.schema.fields if is_numeric_type(f.dataType))
         dates = sum(1 for f in df.schema.fields if is_temporal_type(f.dataType))
-        stats = row_copies(df).agg(F.sum(COPIES).cast("long").alias("rows"),
-                                   F.count(F.lit(1)).alias("distinct_rows"),
-                                   _weighted_null_cells(df.columns).alias("_nulls"))
-        frames.append(stats.where(F.col("rows").isNotNull()).select(
+        stats = (checks[name] if checks else row_checks(df)).select(
+            F.col("_rows").alias("rows"), "distinct_rows",
+            reduce(lambda a, b: a + b, [F.col(f"_n{i}") for i in range(ncols)], F.lit(0)).alias("_nulls"))
+        frames.append(stats.where(F.col("rows") > 0).select(
             F.lit(name).alias("dataset"), "rows", F.lit(ncols).alias("columns"),
             (F.col("_nulls") > 0).alias("has_nulls"),
             (F.lit(100.0) * F.col("_nulls") / (F.col("rows") * F.lit(ncols))).alias("null_pct"),
             F.lit(numeric).alias("numeric_columns"), F.lit(dates).alias("date_columns"),
             (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows")))
-    return _union(frames).where(F.col("rows") > 0)
+    return _union(frames)
 
 
 def completeness_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -125,22 +134,15 @@ def completeness_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def quality_issues(tables: Mapping[str, DataFrame], year_col: str = "year",
-                   lo: int = 1900, hi: int = 2025) -> DataFrame:
+                   lo: int = 1900, hi: int = 2025, checks: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Duplicate rows, mostly empty columns and implausible years, one row each.
 
-    One pass per table over ``row_copies``, every count weighted by copies.
+    ``checks`` holds the tables' ``row_checks`` where they are known already.
     """
     frames = []
     for name, df in tables.items():
         cols = df.columns
-        checks = [F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("_rows"),
-                  F.count(F.lit(1)).alias("distinct_rows")]
-        checks += [_weighted(col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
-        has_year = year_col in cols
-        if has_year:
-            y = col(year_col)
-            checks.append(_weighted(y.isNotNull() & ~y.between(lo, hi)).alias("_bad_year"))
-        stats = row_copies(df).agg(*checks)
+        stats = checks[name] if checks else row_checks(df, year_col, lo, hi)
         issues = [F.struct(F.lit("duplicate_rows").alias("issue"),
                            F.lit(None).cast("string").alias("column"),
                            (F.col("_rows") - F.col("distinct_rows")).alias("count"))]
@@ -148,7 +150,7 @@ def quality_issues(tables: Mapping[str, DataFrame], year_col: str = "year",
                             F.when(F.col(f"_n{i}") > F.lit(HIGH_NULL_SHARE) * F.col("_rows"),
                                    F.col(f"_n{i}")).alias("count"))
                    for i, c in enumerate(cols)]
-        if has_year:
+        if year_col in cols:
             issues.append(F.struct(F.lit("year_out_of_range").alias("issue"),
                                    F.lit(year_col).alias("column"),
                                    F.col("_bad_year").alias("count")))

@@ -308,12 +308,12 @@ def compact_table(spark: SparkSession, base: str) -> DataFrame:
 def clean_observations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Clean the long indicator rows; writes the cleaned table and a per-source report.
 
-    The deduplicated, trimmed rows are written first, so the outlier fences
-    and the masking read them rather than each repeating the ``distinct``.
+    The deduplicated, trimmed rows are written first with their copies, so the outlier
+    fences, the masking and the report read them rather than each repeating the ``distinct``.
     """
     out = out or new_run_dir(spark, "clean_observations")
     raw = observations(spark, base)
-    write_table(cleaning.dedupe_text(raw), f"{out}/_deduped")
+    write_table(cleaning.dedupe_text(cleaning.counted_rows(raw)), f"{out}/_deduped")
     flagged = cleaning.flag_observations(spark.read.parquet(f"{out}/_deduped"))
     write_table(cleaning.cleaned_rows(flagged), f"{out}/observations")
     write_table(cleaning.cleaning_summary(raw, flagged), f"{out}/cleaning_report")

@@ -12,11 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions.columns import col, first_match, is_numeric_type, norm_key
+from statloom.session import new_run_dir
+from statloom.sources.tables import rewritten
 
 # Exact column names mapped to the fact table's key names.
 KEY_ALIASES = {"annee": "year", "année": "year", "région": "region",
@@ -95,34 +97,28 @@ def dim_geography(panel: DataFrame, path: Sequence[str] = GEO_PATH) -> DataFrame
 def geo_nodes_with_path(panel: DataFrame, path: Sequence[str] = GEO_PATH) -> DataFrame:
     """``dim_geography`` with each node's full path, for joins and slicing.
 
-    A node's id is its parent's plus one plus the nodes under its earlier
-    siblings. Subtree sizes are summed from the deepest level up and ids given
-    from the top level down, so only siblings are ever ordered together.
+    A node's id is its parent's plus one plus the nodes under its earlier siblings, so
+    it is the sum of such steps from the top level down. All levels are numbered
+    together, and only siblings are ever ordered together. The distinct areas are
+    written, so that the panel is read once.
     """
     p = list(path)
-    paths = geo_paths(panel, p).distinct()
-    sizes: dict[int, DataFrame] = {}
-    for depth in range(len(p), 0, -1):
-        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in p[:depth]])
-        own = paths.where(present).select(*p[:depth]).distinct().withColumn("size", F.lit(1).cast("long"))
-        below = [sizes[depth + 1].select(*p[:depth], "size")] if depth < len(p) else []
-        sizes[depth] = reduce(DataFrame.unionByName, below, own).groupBy(*p[:depth]).agg(
-            F.sum("size").alias("size"))
-    levels: list[DataFrame] = []
-    for depth in range(1, len(p) + 1):
-        siblings = Window.partitionBy(*p[:depth - 1]).orderBy(p[depth - 1]).rowsBetween(
-            Window.unboundedPreceding, -1)
-        placed = sizes[depth].withColumn("_earlier", F.coalesce(F.sum("size").over(siblings), F.lit(0)))
-        if depth == 1:
-            placed = placed.withColumn("parent_id", F.lit(None).cast("long"))
-        else:
-            placed = placed.join(levels[-1].select(*p[:depth - 1], F.col("geo_id").alias("parent_id")),
-                                 p[:depth - 1])
-        levels.append(placed.select(
-            *p[:depth], *[F.lit(None).cast("string").alias(c) for c in p[depth:]],
-            F.lit(depth).alias("depth"), "parent_id",
-            (F.coalesce("parent_id", F.lit(0)) + 1 + F.col("_earlier")).alias("geo_id")))
-    return reduce(DataFrame.unionByName, levels)
+
+    def prefixes(area: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(area)), lambda depth: F.slice(area, F.lit(1), depth))
+
+    named = F.filter(prefixes(F.array(*p)), lambda area: F.forall(area, lambda name: name.isNotNull()))
+    areas = rewritten(geo_paths(panel, p).select(F.explode(named).alias("area")).distinct(),
+                      new_run_dir(panel.sparkSession, "areas"))
+    within = areas.select("area", F.explode(prefixes(F.col("area"))).alias("above"))
+    parent = F.slice("above", F.lit(1), F.size("above") - 1)
+    siblings = Window.partitionBy(parent).orderBy("above").rowsBetween(Window.unboundedPreceding, -1)
+    steps = within.groupBy("above").agg(F.count(F.lit(1)).alias("size")).select(
+        "above", (1 + F.coalesce(F.sum("size").over(siblings), F.lit(0))).alias("step"))
+    nodes = within.join(steps, "above").groupBy("area").agg(
+        F.sum("step").alias("geo_id"), F.sum(F.when(F.col("above") != F.col("area"), F.col("step"))).alias("parent_id"))
+    return nodes.select(*[F.get("area", F.lit(i)).alias(c) for i, c in enumerate(p)], F.size("area").alias("depth"),
+                        "parent_id", "geo_id")
 
 
 def indicator_rules(name):

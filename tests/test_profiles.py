@@ -14,6 +14,7 @@ import pytest
 
 from statloom.functions.ranks import gini_by
 from statloom.operators import cleaning, correlation, quality
+from statloom.plans import star
 
 SCHEMA = "name string, year int, amount double, flag boolean, empty double"
 ROWS = [
@@ -209,3 +210,31 @@ def test_profiles_and_masking_move_no_whole_rows(spark):
     assert {r.column: r.distinct for r in profile.collect()} == {"indicator_code": 3, "value": 50, "name": 7}
     masked = cleaning.mask_outliers(df)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in masked and "hashpartitioning" not in masked
+
+
+def test_counted_rows_serve_checks_cleaning_and_summary(spark):
+    """Rows that were counted once stand for the raw rows in every later step, nulls and repeats included."""
+    raw = spark.createDataFrame(
+        [("a", "x", 2000, 1.0)] * 3 + [(None, "x", 1850, -2.0), (" a ", "x", 2001, float("nan")), (" ", None, None, None)] * 2
+        + [("b", "x", 2002, 1e9), *[("b", "x", 2003, float(i)) for i in range(12)]],
+        "source string, indicator_code string, year int, value double")
+    counted = cleaning.counted_rows(raw)
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    want = rows(cleaning.cleaning_summary(raw, cleaning.flag_observations(cleaning.dedupe_text(raw))))
+    assert rows(cleaning.cleaning_summary(None, cleaning.flag_observations(cleaning.dedupe_text(counted)))) == want
+    assert len(want) == 3
+    checks = {"t": quality.row_checks(counted)}
+    assert rows(quality.quality_issues({"t": raw}, checks=checks)) == rows(quality.quality_issues({"t": raw})) != []
+    assert rows(quality.dataset_summary({"t": raw}, checks)) == rows(quality.dataset_summary({"t": raw})) != []
+
+
+def test_area_levels_do_not_each_read_the_panel(spark, scratch):
+    areas = [("x", "R", "D1", "C"), ("x", "R", "D2", "C"), ("x", None, "D", "C"), ("x", "R", "D1", "C")]
+    spark.createDataFrame(areas, "country_code string, region string, department string, commune string").write.parquet(f"{scratch}/panel")
+    nodes = star.dim_geography(spark.read.parquet(f"{scratch}/panel"))
+    assert f"{scratch}/panel" not in nodes._jdf.queryExecution().toString()
+    assert [tuple(r) for r in nodes.select("geo_id", "name").orderBy("geo_id").collect()] == [
+        (1, "x"), (2, "r"), (3, "d1"), (4, "c"), (5, "d2"), (6, "c")]
