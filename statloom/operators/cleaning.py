cleaning_summary: find repeated observations once

Symptom: cleaning_summary shuffled about nine times as much as it read.
Evidence: over 1,200,000 observations (0.03 GB) whole rows were shuffled three times to find repeats, 90 to 93 MB each: for the sketch of the outlier fences, for the fences and for the summary.
Fix: clean_observations writes the distinct rows with their copies; the fences and the summary read them, and only the columns they need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 463 -> 339 s, shuffle 2.85 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.60 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 1837 -> 1067 s, shuffle 17.17 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.61 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 491 -> 358 s, shuffle 3.05 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.60 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -382,9 +382,11 @@ def clean_observations(obs: DataFrame, by: Sequence[str] = ("indicator_code",))
     """Dedupe, trim text, mask outliers per indicator, keep valid values and years.
 
     Returns the cleaned rows plus the ``_masked`` and ``_kept`` flags of
-    ``flag_observations``.
+    ``flag_observations``. The distinct rows are written with their copies, so that the
+    fences and whatever reads the result don't each find them again.
     """
-    return flag_observations(dedupe_text(obs), by)
+    distinct = rewritten(dedupe_text(counted_rows(obs)), new_run_dir(obs.sparkSession, "distinct-rows"))
+    return flag_observations(distinct, by)
 
 
 def cleaned_rows(flagged: DataFrame) -> DataFrame:

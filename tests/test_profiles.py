@@ -238,3 +238,13 @@ def test_area_levels_do_not_each_read_the_panel(spark, scratch):
     assert f"{scratch}/panel" not in nodes._jdf.queryExecution().toString()
     assert [tuple(r) for r in nodes.select("geo_id", "name").orderBy("geo_id").collect()] == [
         (1, "x"), (2, "r"), (3, "d1"), (4, "c"), (5, "d2"), (6, "c")]
+
+
+def test_cleaning_summary_finds_repeated_rows_once(spark):
+    """The summary starts from written distinct rows instead of comparing whole rows again."""
+    raw = spark.range(60).selectExpr("id % 40 AS obs_id", "string(id % 2) AS source", "'x' AS indicator_code",
+                                     "2000 AS year", "double(id % 40) AS value")
+    summary = cleaning.cleaning_summary(raw, cleaning.clean_observations(raw))
+    assert "Range" not in summary._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.source, r.rows_before, r.duplicates, r.rows_after) for r in summary.collect()} == {
+        ("0", 30, 10, 20), ("1", 30, 10, 20)}
