spearman_matrix: count the values of a measure in one shuffle

Symptom: spearman_matrix counted and shuffled all values of all measures twice, once to size the value ranges and once to rank within them.
Evidence: over 165,610 rows (0.01 GB) the same 14 MB were shuffled by two stages; Spark could not share them because one side dropped a column and the other checked the range number for null. The sort within the ranges also carried the ranges' offsets along.
Fix: the range number is never null and the group size comes from the small table of ranges, so both steps read one shuffle; offsets are added after the sort. gini uses the same ranks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 694 -> 544 s, shuffle 1.11 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.18 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 2797 -> 2158 s, shuffle 5.14 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.04 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 676 -> 575 s, shuffle 1.11 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.18 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -63,29 +63,27 @@ def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
         df, g = df.withColumn(ALL, F.lit(0)), [ALL]
     vals = _values(df, g, value_col, weights)
     probs = [i / splits for i in range(1, splits)]
-    bounds = rewritten(vals.groupBy(*g).agg(
-        F.count("value").alias("n"),
-        F.percentile_approx("value", probs, 10 * splits).alias("bounds")),
+    bounds = rewritten(vals.groupBy(*g).agg(F.percentile_approx("value", probs, 10 * splits).alias("bounds")),
         new_run_dir(df.sparkSession, "rank-boundaries"))
-    counted = vals.join(bounds, g, "inner")
-    counted = (counted
-               .withColumn("range_id", F.size(F.filter("bounds", lambda b: b < F.col("value"))))
+    # Two steps read the counts. They share one shuffle as long as they need the same columns and
+    # checks: so the range number is known not to be null, and the group's size comes from the ranges.
+    range_id = F.coalesce(F.size(F.filter("bounds", lambda b: b < F.col("value"))), F.lit(0))
+    counted = (vals.join(bounds, g, "inner").withColumn("range_id", range_id)
                .groupBy(*g, "range_id", "value")
-               .agg(F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"),
-                    *[F.sum(w).alias(w) for w in weights]))
+               .agg(F.count(F.lit(1)).alias("copies"), *[F.sum(w).alias(w) for w in weights]))
     below = {"copies": "below"} | {w: f"below_{w}" for w in weights}
     per_range = counted.groupBy(*g, "range_id").agg(*[F.sum(c).alias(f"_{c}") for c in below])
     w_off = Window.partitionBy(*g).orderBy("range_id").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = per_range.select(*_keys(g), "range_id", *[
+    offsets = per_range.select(*_keys(g), "range_id", F.sum("_copies").over(Window.partitionBy(*g)).alias("n"), *[
         F.coalesce(F.sum(f"_{c}").over(w_off), F.lit(0)).alias(f"_{c}") for c in below])
     w_in = Window.partitionBy(*g, "range_id").orderBy("value").rowsBetween(
         Window.unboundedPreceding, -1)
-    ranked = (counted.join(offsets, g + ["range_id"], "inner")
-              .withColumns({name: F.col(f"_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0))
-                            for c, name in below.items()})
-              .drop(*[f"_{c}" for c in below]))
-    return ranked
+    # The offsets come after the numbering, whose shuffle would carry them along.
+    ranked = counted.withColumns({name: F.coalesce(F.sum(c).over(w_in), F.lit(0)) for c, name in below.items()})
+    return (ranked.join(offsets, g + ["range_id"], "inner")
+            .withColumns({name: F.col(name) + F.col(f"_{c}") for c, name in below.items()})
+            .drop(*[f"_{c}" for c in below]))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

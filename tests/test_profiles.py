@@ -8,11 +8,12 @@ cell for cell; the approximate profile must stay within its stated error.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
 
-from statloom.functions.ranks import gini_by
+from statloom.functions.ranks import gini_by, value_ranks
 from statloom.operators import cleaning, correlation, quality
 from statloom.plans import star
 
@@ -202,6 +203,21 @@ def test_ranks_send_only_small_tables_to_every_task(spark):
         assert "BuildLeft" not in plan and "BuildRight" in plan
 
 
+def test_ranks_count_values_once(spark):
+    """The sizes of the ranges and the ranks within them come from one shuffle of the counted values."""
+    df = spark.range(2000).selectExpr("id % 3 AS g", "IF(id % 10 = 0, NULL, double(id % 37)) AS a", "int(id % 2) AS w")
+    ranks = value_ranks(df, ["g"], "a", splits=4, weights=["w"])
+    rows = ranks.collect()
+    final = ranks._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(g#\w+, range_id#\w+, value#", final)) == 1
+    values = [(i % 3, i % 37, i % 2) for i in range(2000) if i % 10]
+    assert len(rows) == 3 * 37
+    for r in rows:
+        lower = [w for g, a, w in values if g == r.g and a < r.value]
+        assert (r.below, r.below_w) == (len(lower), sum(lower))
+        assert r.n == sum(g == r.g for g, _, _ in values)
+
+
 def test_profiles_and_masking_move_no_whole_rows(spark):
     """Each value is counted apart from its row's other columns, and fences go to the rows they mask."""
     df = spark.range(400).selectExpr("string(id % 3) AS indicator_code", "double(id % 50) AS value", "string(id % 7) AS name")
