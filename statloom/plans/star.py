@@ -115,7 +115,8 @@ def geo_nodes_with_path(panel: DataFrame, path: Sequence[str] = GEO_PATH) -> Dat
     siblings = Window.partitionBy(parent).orderBy("above").rowsBetween(Window.unboundedPreceding, -1)
     steps = within.groupBy("above").agg(F.count(F.lit(1)).alias("size")).select(
         "above", (1 + F.coalesce(F.sum("size").over(siblings), F.lit(0))).alias("step"))
-    nodes = within.join(steps, "above").groupBy("area").agg(
+    # Both sides grow with the areas, and Spark takes the unfolded one for as small as its file.
+    nodes = within.join(steps.hint("merge"), "above").groupBy("area").agg(
         F.sum("step").alias("geo_id"), F.sum(F.when(F.col("above") != F.col("area"), F.col("step"))).alias("parent_id"))
     return nodes.select(*[F.get("area", F.lit(i)).alias(c) for i, c in enumerate(p)], F.size("area").alias("depth"),
                         "parent_id", "geo_id")

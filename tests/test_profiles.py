@@ -252,6 +252,7 @@ def test_area_levels_do_not_each_read_the_panel(spark, scratch):
     spark.createDataFrame(areas, "country_code string, region string, department string, commune string").write.parquet(f"{scratch}/panel")
     nodes = star.dim_geography(spark.read.parquet(f"{scratch}/panel"))
     assert f"{scratch}/panel" not in nodes._jdf.queryExecution().toString()
+    assert "Broadcast" not in nodes._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in nodes.select("geo_id", "name").orderBy("geo_id").collect()] == [
         (1, "x"), (2, "r"), (3, "d1"), (4, "c"), (5, "d2"), (6, "c")]
 
